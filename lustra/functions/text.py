@@ -84,7 +84,7 @@ def parse_date(c: str | Column) -> Column:
     c = col_of(c)
     out = None
     for pattern, fmt in DATE_FORMATS:
-        parsed = F.try_to_date(c, F.lit(fmt))
+        parsed = F.try_to_date(c, fmt)
         out = F.when(c.rlike(pattern), parsed) if out is None else out.when(c.rlike(pattern), parsed)
     return out
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from lustra.plans import sales_anomalies as q
@@ -14,5 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
-    assert_same_rows(fn(spark, sf001), sql, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, folder, fn, sql):
+    d = os.path.join(data_root, folder)
+    assert_same_rows(fn(spark, d), sql, d)
