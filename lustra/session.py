@@ -29,11 +29,15 @@ def local_session(app: str = "lustra", cores: str = "*", shuffle_partitions: int
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
+    """The cluster's shared folder for job outputs and state.
+
+    ``spark.checkpoint.dir`` when set; otherwise a folder under the SQL
+    warehouse, which a cluster also places on shared storage.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
-    return d
+    if d:
+        return d
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_lustra_work")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
