@@ -43,3 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's outputs."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet to a fresh shared folder and read it back.
+
+    Cuts lineage before a result is reused by several passes, and survives
+    executor loss (unlike a local checkpoint or a cache).
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -6,10 +6,11 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from lustra.functions.text import WHITESPACE
 from lustra.plans import web_jobs as q
 
 FOLDERS = ["sf0.01", "odd"]
-WS = "\t\n\x0b\x0c\r \x85\xa0                　"
+WS = WHITESPACE
 
 
 def _text(s):
