@@ -1,0 +1,86 @@
+"""A persistent reply cache as a Parquet table.
+
+The key is the SHA-256 of the full request (client chain, prompt, system
+text, temperature, max_tokens and image bytes). Distinct missing keys are
+called once; their replies are appended to the cache before anything reuses
+them, so a retried or repeated job does not pay twice. When a key was
+written more than once, the latest write wins on read. Errors are not cached.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lustra.model import calls
+from lustra.model.client import ClientFactory, chain_name
+from lustra.session import scratch_path
+
+CACHE_SCHEMA = "key string, response string, input_tokens bigint, output_tokens bigint, created_at timestamp_ntz"
+
+
+def request_key(chain: str, prompt: Column, system: str, temperature: float, max_tokens: int, images: Column | None = None) -> Column:
+    img = F.sha2(images, 256) if images is not None else F.lit("")
+    body = F.to_json(
+        F.struct(
+            F.lit(chain).alias("chain"), prompt.alias("prompt"), F.lit(system).alias("system"),
+            F.lit(float(temperature)).alias("temperature"), F.lit(int(max_tokens)).alias("max_tokens"), img.alias("images"),
+        )
+    )
+    return F.sha2(body, 256)
+
+
+def read_cache(spark: SparkSession, path: str) -> DataFrame:
+    """One row per key, the latest write winning; empty when the cache does not exist yet."""
+    try:
+        raw = spark.read.schema(CACHE_SCHEMA).parquet(path)
+        raw.limit(0).collect()
+    except Exception as exc:  # a cache that was never written reads as empty
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], CACHE_SCHEMA)
+    latest = raw.groupBy("key").agg(F.max_by(F.struct("response", "input_tokens", "output_tokens", "created_at"), "created_at").alias("r"))
+    return latest.select("key", "r.response", "r.input_tokens", "r.output_tokens", "r.created_at")
+
+
+def cached_complete(
+    requests: DataFrame,
+    factory: ClientFactory,
+    cache_path: str,
+    keep: list[str],
+    prompt: str = "prompt",
+    system: str = "",
+    temperature: float = 0.0,
+    max_tokens: int = 4096,
+    threads: int = 4,
+) -> DataFrame:
+    """Like :func:`calls.complete`, answering cached keys from the cache.
+
+    Output rows carry ``key`` and ``cache_hit``; hits have zero latency and are
+    logged at zero cost.
+    """
+    spark = requests.sparkSession
+    chain = chain_name(factory())
+    keyed = requests.withColumn("key", request_key(chain, F.col(prompt), system, temperature, max_tokens))
+    cache = read_cache(spark, cache_path)
+    misses = keyed.select("key", prompt).dropDuplicates(["key"]).join(cache.select("key"), "key", "left_anti")
+    answered = calls.complete(misses, factory, ["key"], prompt, system, temperature, max_tokens, threads=threads)
+    # Persist new replies first: the appended part file is the only copy ever reused.
+    batch_path = scratch_path(spark, "model-calls")
+    answered.write.mode("errorifexists").parquet(batch_path)
+    answered = spark.read.parquet(batch_path)
+    fresh = answered.filter(F.col("_error").isNull()).select(
+        "key", F.col("reply").alias("response"), "input_tokens", "output_tokens", F.col("called_at").alias("created_at")
+    )
+    fresh.write.mode("append").parquet(cache_path)
+    called = answered.select(
+        "key", "reply", "provider", "model", "input_tokens", "output_tokens", "latency_ms", "called_at", "_error",
+        F.lit(False).alias("cache_hit"),
+    )
+    hits = cache.select(
+        "key", F.col("response").alias("reply"), F.lit(None).cast("string").alias("provider"), F.lit(None).cast("string").alias("model"),
+        "input_tokens", "output_tokens", F.lit(0.0).alias("latency_ms"), F.col("created_at").alias("called_at"),
+        F.lit(None).cast("string").alias("_error"), F.lit(True).alias("cache_hit"),
+    )
+    replies = called.unionByName(hits.join(called.select("key"), "key", "left_anti"))
+    return keyed.select(*keep, "key").join(replies, "key", "left")
