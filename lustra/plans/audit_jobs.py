@@ -117,7 +117,7 @@ def stage_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the audited rows.
+# Cross-check SQL (DuckDB dialect) for the audited rows.
 
 _WS = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
 

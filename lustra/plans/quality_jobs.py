@@ -10,7 +10,7 @@ from lustra.functions.text import WHITESPACE
 from lustra.operators import profile, quality
 from lustra.sources.tables import read_table
 
-# Reference time of the freshness score.
+# Time at which freshness is measured.
 AS_OF = dt.datetime(2026, 12, 31, 0, 0, 0)
 
 # Tables scanned by the quality dashboard.
@@ -80,7 +80,7 @@ def table_quality_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL, generated from the declared table schemas.
+# Cross-check SQL (DuckDB dialect), generated from the declared table schemas.
 # Kinds: s = string, n = 32/64-bit number, t = date or timestamp, o = other.
 
 TABLE_SCHEMAS = {

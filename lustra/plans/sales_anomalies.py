@@ -1,7 +1,7 @@
 """Anomaly jobs over the sales table (``transactions``).
 
 Sales rows are identified by ``transaction_id``, ``source_file`` and
-``received_at``; exact repeat rows give repeated findings. The reference SQL
+``received_at``; exact repeat rows give repeated findings. The SQL
 constants state each result in DuckDB's dialect over the same tables and are
 used by the tests as an independent check.
 """

@@ -10,7 +10,7 @@ CASES = [(q.sales_audit, q.SALES_AUDIT_SQL), (q.passenger_audit, q.PASSENGER_AUD
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_audit_rows_match_reference_sql(spark, data_root, folder, fn, sql):
+def test_audit_rows_match_duckdb_sql(spark, data_root, folder, fn, sql):
     d = os.path.join(data_root, folder)
     assert_same_rows(fn(spark, d), sql, d)
 

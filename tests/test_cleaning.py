@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_duckdb_sql(spark, sf001, fn, sql):
     assert_same_rows(fn(spark, sf001), sql, sf001)
 
 

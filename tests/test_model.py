@@ -168,7 +168,7 @@ def test_semantic_profile_lowers_scores_per_issue(spark, sf001):
         assert r["quality_score"] == max(0, base[r["column"]] - 10 * len(r["issues"]))
 
 
-def test_multisource_rows_match_reference_sql(spark, sf001):
+def test_multisource_rows_match_duckdb_sql(spark, sf001):
     assert_same_rows(model_reports_jobs.multisource_integration(spark, sf001), model_reports_jobs.MULTISOURCE_INTEGRATION_SQL, sf001)
 
 

@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, fn, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, fn, sql):
     d = os.path.join(data_root, folder)
     assert_same_rows(fn(spark, d), sql, d)
 
