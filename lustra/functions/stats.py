@@ -194,9 +194,15 @@ def _resolve_by_counting(vals: DataFrame, vcol: dict[str, Column], targets: list
         t.done = True
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], qs: list[float]) -> tuple[dict[str, int], dict[tuple[str, float], float]]:
-    """Nearest-rank quantiles per column; returns (counts, {(column, q): value})."""
-    n = counts(df, columns)
+def exact_quantiles(
+    df: DataFrame, columns: list[str], qs: list[float], known_counts: dict[str, int] | None = None
+) -> tuple[dict[str, int], dict[tuple[str, float], float]]:
+    """Nearest-rank quantiles per column; returns (counts, {(column, q): value}).
+
+    ``known_counts`` (non-null, non-NaN values per column, as from :func:`moments`)
+    saves the counting pass.
+    """
+    n = known_counts if known_counts is not None else counts(df, columns)
     wanted = {c: sorted({nearest_rank(n[c], q) for q in qs}) for c in columns if n[c] > 0}
     vals = exact_ranks(df, wanted)
     out = {(c, q): vals[(c, nearest_rank(n[c], q))] for c in columns if n[c] > 0 for q in qs}
@@ -204,7 +210,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], qs: list[float]) -> tuple
 
 
 def approx_quantiles(
-    df: DataFrame, columns: list[str], qs: list[float], accuracy: int = APPROX_ACCURACY
+    df: DataFrame, columns: list[str], qs: list[float], known_counts: dict[str, int] | None = None, accuracy: int = APPROX_ACCURACY
 ) -> tuple[dict[str, int], dict[tuple[str, float], float]]:
     """Nearest-rank quantiles allowed a rank error of about ``n / accuracy``.
 
@@ -212,7 +218,7 @@ def approx_quantiles(
     so ``p = (i + 0.5) / n`` aims at zero-based index ``i``. Two aggregate passes
     (a count, then the sketches), no value buffering.
     """
-    n = counts(df, columns)
+    n = known_counts if known_counts is not None else counts(df, columns)
     live = [c for c in columns if n[c] > 0]
     if not live:
         return n, {}

@@ -72,15 +72,17 @@ def fit_detectors(
 ) -> DetectorFit:
     numeric = list(numeric) if numeric is not None else numeric_columns(df)
     fit = DetectorFit(z_threshold=z_threshold)
+    known = None
     if numeric and "zscore" in detectors:
         mom = stats.moments(df, numeric)
+        known = {c: mom[c].n for c in numeric}
         for c in numeric:
             m = mom[c]
             if m.n >= min_values and m.std:
                 fit.zscore[c] = (m.mean, m.std)
     if numeric and "iqr" in detectors:
         quartile_fn = stats.approx_quantiles if approximate_quartiles else stats.exact_quantiles
-        n, qv = quartile_fn(df, numeric, [0.25, 0.75])
+        n, qv = quartile_fn(df, numeric, [0.25, 0.75], known)
         for c in numeric:
             if n[c] >= min_values:
                 q1, q3 = qv[(c, 0.25)], qv[(c, 0.75)]
@@ -311,6 +313,8 @@ def flag_anomalies(
     numeric: list[str] | None = None,
     flag_column: str = "_anomaly_flag",
     labels: tuple[str, str] = ("anomaly", "normal"),
+    fit: DetectorFit | None = None,
+    groups: DataFrame | None | bool = False,
 ) -> DataFrame:
     """Add a flag telling whether any detector reports a finding on the row.
 
@@ -318,9 +322,9 @@ def flag_anomalies(
     itself and the duplicate-content detector by a null-safe join to the
     repeated content groups.
     """
-    fit = fit_detectors(df, numeric)
+    fit = fit if fit is not None else fit_detectors(df, numeric)
     hit = F.size(cell_findings(fit)) > 0
-    groups = repeated_content_groups(df, fit)
+    groups = repeated_content_groups(df, fit) if groups is False else groups
     cols = [F.col(quote(c)) for c in df.columns]
     if groups is not None:
         marked = groups.withColumn("_dup", F.lit(True))
@@ -328,3 +332,25 @@ def flag_anomalies(
         hit = hit | F.col("_dup").isNotNull()
         return joined.select(*cols, F.when(hit, labels[0]).otherwise(labels[1]).alias(flag_column))
     return df.select(*cols, F.when(hit, labels[0]).otherwise(labels[1]).alias(flag_column))
+
+
+def findings_and_flags(
+    df: DataFrame,
+    key: list[str],
+    numeric: list[str] | None = None,
+    flag_column: str = "_anomaly_flag",
+    labels: tuple[str, str] = ("anomaly", "normal"),
+    flag_rows: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(findings, flagged rows) from one fit of the detectors.
+
+    ``flag_rows`` defaults to ``df``; pass the same rows with extra columns
+    (for example a validation flag) to flag those instead.
+    """
+    fit = fit_detectors(df, numeric)
+    groups = repeated_content_groups(df, fit)
+    findings = explode_cell_findings(df, fit, key)
+    if groups is not None:
+        findings = findings.unionByName(_duplicate_rows(df, groups, fit, key))
+    flagged = flag_anomalies(flag_rows if flag_rows is not None else df, numeric, flag_column, labels, fit, groups)
+    return findings, flagged

@@ -68,8 +68,7 @@ def sales_audit_job(spark: SparkSession, data_dir: str, write_to: str | None = N
     """Clean, validate and anomaly-check the sales rows; optionally write every output."""
     cleaned = materialize(clean_sales(read_table(spark, data_dir, "transactions")), "sales-audit-clean")
     checked = v.validate(cleaned, not_null=SALES_REQUIRED, ranges=SALES_RANGES, total_check=True)
-    flagged = an.flag_anomalies(checked.rows, SALES_NUMERIC, "_anomaly_flag", ("anomaly", "normal"))
-    findings = an.anomaly_findings(cleaned, SALES_KEY, SALES_NUMERIC)
+    findings, flagged = an.findings_and_flags(cleaned, SALES_KEY, SALES_NUMERIC, "_anomaly_flag", ("anomaly", "normal"), checked.rows)
     return _finish(flagged, findings, checked.summary, "sales", write_to, table)
 
 
@@ -87,8 +86,7 @@ def passenger_audit_job(spark: SparkSession, data_dir: str, write_to: str | None
     """Open-data audit of the passenger list; optionally write every output."""
     cleaned = materialize(clean_passengers(read_table(spark, data_dir, "passengers")), "passenger-audit-clean")
     checked = v.validate(cleaned, not_null=PASSENGER_REQUIRED, ranges=PASSENGER_RANGES)
-    flagged = an.flag_anomalies(checked.rows, PASSENGER_NUMERIC, "_anomaly_flag", ("flagged", "ok"))
-    findings = an.anomaly_findings(cleaned, ["passenger_id"], PASSENGER_NUMERIC)
+    findings, flagged = an.findings_and_flags(cleaned, ["passenger_id"], PASSENGER_NUMERIC, "_anomaly_flag", ("flagged", "ok"), checked.rows)
     return _finish(flagged, findings, checked.summary, "passengers", write_to, table)
 
 
