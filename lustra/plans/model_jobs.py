@@ -140,6 +140,16 @@ def pdf_extraction(spark: SparkSession, data_dir: str, factory=offline_chain) ->
     """An invoice record per PDF scan, sent whole as one page."""
     scans = read_table(spark, data_dir, "invoice_scans")
     pdfs = scans.filter(F.lower("path").endswith(".pdf")).withColumn("media_type", F.lit("application/pdf"))
+    if factory is None:
+        # Without a model only the file facts are known.
+        none = F.lit(None)
+        return pdfs.select(
+            "scan_id", F.lit(1).alias("_page"), F.length("content").cast("long").alias("size_bytes"),
+            none.cast("string").alias("vendor_name"), none.cast("string").alias("invoice_number"),
+            none.cast("array<struct<description:string,quantity:double,unit_price:double,total:double>>").alias("line_items"),
+            none.cast("double").alias("subtotal"), none.cast("double").alias("tax"), none.cast("double").alias("total"),
+            none.cast("string").alias("currency"), none.cast("string").alias("_error"),
+        )
     replies = tasks.vision_replies(pdfs, "scan_id", "content", "media_type", factory)
     rec = tasks.invoice_records_from_replies(replies, "scan_id")
     sizes = pdfs.select("scan_id", F.length("content").cast("long").alias("size_bytes"))
