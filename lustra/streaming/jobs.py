@@ -181,27 +181,41 @@ def inventory_stream(
     spark: SparkSession, landing: str, pages_store: str, target: str, quarantine: str, checkpoint: str,
     files_per_batch: int = 4, trigger: dict | None = None,
 ) -> None:
-    """Ingest API pages as they are fetched and emit records once their chain reaches them.
-
-    Each batch adds its pages to the page store, follows every chain over the
-    store (bounded joins), and appends only records not emitted before, so a
-    page that arrives before the page linking to it is picked up later and no
-    record is emitted twice.
+    """Ingest API pages as they are fetched; emit records as chains reach them.
+
+    State per batch: the store of parsed usable pages (each endpoint once) and
+    the open chain ends (start, page_no, next URL not yet fetched). A batch
+    parses only its own pages, appends the endpoints not stored yet, starts the
+    chains whose first page arrived, and extends the open ends plus the new
+    chains through the store with at most ten joins. A page that arrives
+    before the page linking to it waits in the store until the chain reaches
+    it; nothing is emitted twice.
     """
     stream = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    state_root = os.path.join(pages_store, "_open")
+
+    def prior(root: str, batch_id: int) -> list[str]:
+        return [os.path.join(root, b) for b in _list(spark, root)
+                if b.startswith("batch=") and int(b.split("=")[1]) < batch_id and _complete(spark, os.path.join(root, b))]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(pages_store, f"batch={batch_id}"))
-        stored = spark.read.option("basePath", pages_store).parquet(os.path.join(pages_store, "batch=*"))
-        pages = stored.filter(F.col("batch") <= batch_id).drop("batch")
-        res = api.follow_chains(pages)
-        done = [b for b in _list(spark, target) if b.startswith("batch=") and int(b.split("=")[1]) < batch_id]
-        fresh = res.records
-        if done:
-            emitted = spark.read.parquet(*[os.path.join(target, b) for b in done]).select("start", "page_no", "record_no")
-            fresh = fresh.join(emitted, ["start", "page_no", "record_no"], "left_anti")
-        fresh.write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
-        res.quarantine.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
+        usable, bad = api.parse_pages(batch)
+        stored = prior(pages_store, batch_id)
+        fresh = usable
+        if stored:
+            fresh = usable.join(spark.read.parquet(*stored).select("endpoint"), "endpoint", "left_anti")
+        fresh.write.mode("overwrite").parquet(os.path.join(pages_store, f"batch={batch_id}"))
+        fresh = spark.read.parquet(os.path.join(pages_store, f"batch={batch_id}"))
+        store = spark.read.parquet(*stored, os.path.join(pages_store, f"batch={batch_id}"))
+        first = fresh.filter(F.col("page") == 1).select(F.col("endpoint").alias("start"), F.lit(1).alias("page_no"), "records", "next")
+        open_before = prior(state_root, batch_id)
+        ends = first.select("start", "page_no", "next")
+        if open_before:
+            ends = spark.read.parquet(max(open_before, key=lambda p: int(p.rsplit("=", 1)[1]))).unionByName(ends)
+        reached, still_open = api.extend_chains(ends, store)
+        api.typed_records(first.unionByName(reached)).write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
+        still_open.write.mode("overwrite").parquet(os.path.join(state_root, f"batch={batch_id}"))
+        bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
 
     _run(stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint), trigger)
 
