@@ -220,24 +220,61 @@ def inventory_stream(
     _run(stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint), trigger)
 
 
-def upsert_latest(target_root: str, batch: DataFrame, key: str, order: list[str]) -> str:
-    """Merge ``batch`` into the newest version under ``target_root``; returns the new version path.
+UPSERT_BUCKETS = 64
 
-    One row per key survives: the greatest by ``order`` then by the whole row,
-    so the result does not depend on how the input was split or on batch
-    order, and re-applying a batch changes nothing. Versions are written side
-    by side and the newest complete one is current.
+
+def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+
+
+def _replace_buckets(spark: SparkSession, target_root: str, rows: DataFrame, purpose: str) -> None:
+    """Overwrite only the buckets present in ``rows`` (dynamic partition overwrite).
+
+    The merged rows are written to a staging folder first, because Spark will
+    not overwrite a table it is reading in the same job.
+    """
+    from lustra.session import scratch_path
+
+    staging = scratch_path(spark, purpose)
+    rows.write.parquet(staging)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        spark.read.parquet(staging).write.mode("overwrite").partitionBy("_bucket").parquet(target_root)
+    finally:
+        spark.conf.set(key, before)
+
+
+def _has_buckets(spark: SparkSession, target_root: str) -> bool:
+    return any(p.startswith("_bucket=") for p in _list(spark, target_root))
+
+
+def _existing(spark: SparkSession, target_root: str, touched: list[int]) -> DataFrame | None:
+    if not _has_buckets(spark, target_root):
+        return None
+    return spark.read.parquet(target_root).filter(F.col("_bucket").isin(touched))
+
+
+def upsert_latest(target_root: str, batch: DataFrame, key: str, order: list[str], buckets: int = UPSERT_BUCKETS) -> None:
+    """Merge ``batch`` into the target, keeping one row per key: the greatest by ``order``, then by the whole row.
+
+    The result does not depend on how the input was split or on batch order,
+    and re-applying a batch changes nothing. The target is partitioned by a
+    hash bucket of the key; only the buckets the batch touches are read and
+    rewritten.
     """
     spark = batch.sparkSession
-    versions = sorted(int(p.split("=")[1]) for p in _list(spark, target_root) if p.startswith("v=") and _complete(spark, os.path.join(target_root, p)))
-    merged = batch
-    if versions:
-        merged = spark.read.parquet(os.path.join(target_root, f"v={versions[-1]}")).unionByName(batch)
-    row = F.struct(*[F.col(f"`{c}`") for c in batch.columns])
-    best = merged.groupBy(key).agg(F.max_by(row, F.struct(*[F.col(o) for o in order], row)).alias("r")).select("r.*")
-    nxt = os.path.join(target_root, f"v={(versions[-1] + 1) if versions else 0}")
-    best.write.mode("overwrite").parquet(nxt)
-    return nxt
+    cols = batch.columns
+    b = _bucketed(batch, key, buckets)
+    touched = [r["_bucket"] for r in b.select("_bucket").distinct().collect()]
+    if not touched:
+        return
+    old = _existing(spark, target_root, touched)
+    merged = b if old is None else old.select(*cols, "_bucket").unionByName(b)
+    row = F.struct(*[F.col(f"`{c}`") for c in cols])
+    best = merged.groupBy(key, "_bucket").agg(F.max_by(row, F.struct(*[F.col(o) for o in order], row)).alias("r"))
+    _replace_buckets(spark, target_root, best.select("r.*", "_bucket"), "upsert-stage")
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -245,37 +282,35 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def current_version(spark: SparkSession, target_root: str) -> DataFrame:
-    versions = sorted(int(p.split("=")[1]) for p in _list(spark, target_root) if p.startswith("v=") and _complete(spark, os.path.join(target_root, p)))
-    return spark.read.parquet(os.path.join(target_root, f"v={versions[-1]}"))
-
+    """The current rows of a bucketed upsert target."""
+    return spark.read.parquet(target_root).drop("_bucket")
 
 
 def enrich_upsert(reviews: DataFrame, target_root: str, factory, key: str = "review_id", text: str = "review_text",
-                  operations=None, cache_path: str | None = None) -> DataFrame:
+                  operations=None, cache_path: str | None = None, buckets: int = UPSERT_BUCKETS) -> DataFrame:
     """Bring the enriched-review target up to date, calling the model only for new or changed texts.
 
     The target keeps a hash of each enriched text; a key whose text hash is
     already there is skipped, a changed text replaces its row. With nothing
-    new, no request is made and the current version is returned.
+    new, no request is made. Only the key-hash buckets that change are
+    rewritten.
     """
     from lustra.model import tasks
 
     spark = reviews.sparkSession
-    has_target = any(p.startswith("v=") for p in _list(spark, target_root))
     digest = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
     latest = reviews.groupBy(key).agg(F.min(F.struct(digest.alias("text_hash"), F.col(text).alias(text))).alias("t"))
     latest = latest.select(key, "t.text_hash", f"t.{text}")
+    exists = _has_buckets(spark, target_root)
     todo = latest
-    current = None
-    if has_target:
-        current = current_version(spark, target_root)
-        todo = latest.join(current.select(key, "text_hash"), [key, "text_hash"], "left_anti")
-    if todo.limit(1).count() == 0:
-        return current.drop("text_hash")
-    enriched, _ = tasks.enrich(todo, key, text, factory, operations, cache_path=cache_path)
-    enriched = enriched.join(todo.select(key, "text_hash"), key)
-    merged = enriched if current is None else current.join(todo.select(key), key, "left_anti").unionByName(enriched)
-    n = max([int(p.split("=")[1]) for p in _list(spark, target_root) if p.startswith("v=")], default=-1) + 1
-    path = os.path.join(target_root, f"v={n}")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).drop("text_hash")
+    if exists:
+        todo = latest.join(spark.read.parquet(target_root).select(key, "text_hash"), [key, "text_hash"], "left_anti")
+    todo = _bucketed(todo, key, buckets)
+    touched = [r["_bucket"] for r in todo.select("_bucket").distinct().collect()]
+    if touched:
+        enriched, _ = tasks.enrich(todo.drop("_bucket"), key, text, factory, operations, cache_path=cache_path)
+        enriched = enriched.join(todo.select(key, "text_hash", "_bucket"), key)
+        old = _existing(spark, target_root, touched)
+        merged = enriched if old is None else old.join(todo.select(key), key, "left_anti").unionByName(enriched)
+        _replace_buckets(spark, target_root, merged, "enrich-upsert-stage")
+    return current_version(spark, target_root).drop("text_hash")

@@ -191,3 +191,39 @@ def test_flaky_client_is_deterministic():
         except ModelCallError:
             again.append(False)
     assert outcomes == again and any(outcomes) and not all(outcomes)
+
+
+class CountingEnricher(OfflineModel):
+    """The offline model, counting its calls in a file visible to the test."""
+
+    def __init__(self, path):
+        super().__init__("counting", "rules-1")
+        self.path = path
+
+    def complete(self, request):
+        with open(self.path, "a") as f:
+            f.write("x")
+        return super().complete(request)
+
+
+def test_enrichment_upsert_calls_only_for_new_or_changed_texts(spark, tmp_path):
+    from lustra.streaming import jobs
+
+    counter = tmp_path / "calls"
+    counter.write_text("")
+
+    def factory():
+        return [CountingEnricher(str(counter))]
+
+    target = str(tmp_path / "target")
+    # Made-up reviews for the test.
+    first = spark.createDataFrame([(f"R{i}", f"good text {i}") for i in range(15)], "review_id string, review_text string")
+    jobs.enrich_upsert(first, target, factory, operations=["sentiment"])
+    calls_after_first = len(counter.read_text())
+    assert calls_after_first == 2
+    jobs.enrich_upsert(first, target, factory, operations=["sentiment"])
+    assert len(counter.read_text()) == calls_after_first
+    changed = first.withColumn("review_text", F.when(F.col("review_id") == "R3", F.lit("bad broken")).otherwise(F.col("review_text")))
+    out = {r["review_id"]: r for r in jobs.enrich_upsert(changed, target, factory, operations=["sentiment"]).collect()}
+    assert len(counter.read_text()) == calls_after_first + 1
+    assert len(out) == 15 and out["R3"]["sentiment_label"] == "negative" and out["R4"]["sentiment_label"] == "positive"
