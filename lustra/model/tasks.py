@@ -21,6 +21,7 @@ from lustra.model import calls, parsing
 from lustra.model.cache import cached_complete
 from lustra.model.client import ClientFactory
 from lustra.operators.invoices import INVOICE_FIELDS, INVOICE_SCHEMA, with_defaults
+from lustra.session import materialize
 
 ALL_OPERATIONS = ["sentiment", "entities", "category", "language", "summary"]
 DEFAULT_OPERATIONS = ["sentiment", "entities", "category", "language"]
@@ -128,7 +129,8 @@ def enrich(
     """
     ops = list(operations or DEFAULT_OPERATIONS)
     fields = [f for op in ops for f in OPERATION_FIELDS[op]]
-    replies = enrichment_replies(df, key, text, factory, ops, batch_size, language, cache_path, max_chars)
+    # Replies feed two branches below; writing them once keeps each paid call to one.
+    replies = materialize(enrichment_replies(df, key, text, factory, ops, batch_size, language, cache_path, max_chars), "enrich-replies")
     parsed = parse_enrichment(replies)
     members = replies.select("batch_id", "_error", F.explode("items").alias("it")).select("batch_id", F.col("it.id").alias("id"), "_error")
     joined = members.join(parsed, ["batch_id", "id"], "left")
@@ -239,7 +241,7 @@ def contextual_pii(df: DataFrame, key: str, columns: list[str], factory: ClientF
     batches = batch_texts(packed, "_k", "_cells", batch_size, max_chars=None)
     payload = F.struct(F.transform("items", lambda it: F.struct(it["id"].alias("id"), F.from_json(it["text"], "map<string,string>").alias("cells"))).alias("items"))
     reqs = batches.select("batch_id", "items", task_prompt("pii", PII_INSTRUCTIONS, payload).alias("prompt"))
-    replies = _run(reqs, factory, ["batch_id", "items"], cache_path)
+    replies = materialize(_run(reqs, factory, ["batch_id", "items"], cache_path), "pii-replies")
     items = parsing.result_items(parsing.reply_json(F.col("reply")))
     per_item = replies.filter(F.col("_error").isNull()).select("batch_id", F.explode(items).alias("r")).select(
         "batch_id", F.try_variant_get("r", "$.id", "string").alias("id"),
