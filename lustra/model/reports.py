@@ -1,9 +1,10 @@
 """Model-backed reports over tables: anomaly explanations, semantic profiles,
 quality narratives, schema matching, semantic validation and transform advice.
 
-Per-dataset requests are built from digests that are bounded by the column
-count (profiles, scores) plus a few sample rows, and are sent through the
-same executor-side call path as row-level requests.
+Per-dataset requests are built from digests bounded by the column count
+(profiles, scores) plus a few example rows; explanations and semantic
+validation send every finding or row, in batches. All go through the same
+executor-side call path as row-level requests.
 """
 
 from __future__ import annotations
@@ -35,7 +36,10 @@ def ask_once(spark: SparkSession, task: str, instructions: str, payload: dict, f
     return row["reply"], row["_error"]
 
 
-def _row_digest(df: DataFrame, max_chars: int = 100) -> F.Column:
+def _row_digest(df: DataFrame, max_chars: int | None = None) -> F.Column:
+    """The row as JSON text; ``max_chars`` optionally cuts each value."""
+    if max_chars is None:
+        return F.to_json(F.struct(*[F.col(quote(c)).cast("string").alias(c) for c in df.columns]))
     return F.to_json(F.struct(*[F.substring(F.col(quote(c)).cast("string"), 1, max_chars).alias(c) for c in df.columns]))
 
 
@@ -43,7 +47,7 @@ def explain_findings(rows: DataFrame, findings_of, key: list[str], factory: Clie
     """Findings with a model's explanation; invalid reply fields keep the original values.
 
     ``findings_of(df, key)`` returns the findings of ``df`` identified by ``key``;
-    each finding's row is sent with values cut to 100 characters.
+    each finding is sent with its whole row.
     """
     with_row = rows.withColumn("_row", _row_digest(rows))
     found = findings_of(with_row, [*key, "_row"])
@@ -150,22 +154,46 @@ def match_schemas(spark: SparkSession, source: DataFrame, target: DataFrame, fac
     return spark.createDataFrame(out, "source_column string, target_column string, confidence double, transform_hint string"), extra
 
 
-def semantic_validation(spark: SparkSession, df: DataFrame, factory: ClientFactory, context: str = "", sample_rows: int = 20) -> DataFrame:
-    """Errors and warnings from a model; a failed call reports the table valid with one warning."""
+VALIDATE_INSTRUCTIONS = "List errors and warnings about these rows against the context. Reply with JSON {\"errors\": [...], \"warnings\": [...]}."
+
+
+def semantic_validation(spark: SparkSession, df: DataFrame, factory: ClientFactory, context: str = "", batch_size: int = 50) -> DataFrame:
+    """Errors and warnings from a model over every row, sent in batches of ``batch_size`` rows.
+
+    Distinct messages are kept with the number of batches that raised them. A
+    batch whose call fails counts as checked-nothing and adds one warning; if
+    every call fails the table is reported valid with that warning.
+    """
+    keyed = df.withColumn("_rid", F.sha2(F.concat(_row_digest(df), F.lit("#"), F.monotonically_increasing_id().cast("string")), 256))
+    keyed = keyed.select("_rid", _row_digest(df).alias("_row"))
+    batches = batch_texts(keyed, "_rid", "_row", batch_size, max_chars=None)
     nulls = df.agg(*[F.count_if(F.col(quote(c)).isNull()).alias(c) for c in df.columns]).collect()[0].asDict()
-    payload = _digest(df, sample_rows) | {"context": context, "checklist": ["types", "ranges", "consistency"], "columns": [{"column": c, "nulls": n} for c, n in nulls.items()]}
-    reply, err = ask_once(spark, "validate", "List errors and warnings about these rows.", payload, factory)
-    errors, warnings, checked = [], [], sample_rows
-    if reply is not None:
-        try:
-            obj = json.loads(reply.strip().removeprefix("```json").removesuffix("```"))
-            errors = [str(e) for e in obj.get("errors") or []]
-            warnings = [str(w) for w in obj.get("warnings") or []]
-        except ValueError:
-            err = "unparsable reply"
-    if err is not None:
-        errors, warnings, checked = [], [f"semantic validation unavailable: {err}"], 0
-    return spark.createDataFrame([(not errors, errors, warnings, checked, err)], "is_valid boolean, errors array<string>, warnings array<string>, rows_checked bigint, _error string")
+    header = {"context": context, "checklist": ["types", "ranges", "consistency"], "columns": [{"column": c, "nulls": n} for c, n in nulls.items()]}
+    payload = F.struct(F.lit(json.dumps(header)).alias("table"), F.transform("items", lambda it: it["text"]).alias("rows"))
+    reqs = batches.select("batch_id", F.size("items").alias("n"), task_prompt("validate", VALIDATE_INSTRUCTIONS, payload).alias("prompt"))
+    replies = calls.complete(reqs, factory, ["batch_id", "n"])
+    v = parsing.reply_json(F.col("reply"))
+    per = replies.select(
+        "n", "_error",
+        F.coalesce(F.try_variant_get(v, "$.errors", "array<string>"), F.array().cast("array<string>")).alias("errors"),
+        F.coalesce(F.try_variant_get(v, "$.warnings", "array<string>"), F.array().cast("array<string>")).alias("warnings"),
+    )
+    ok = F.col("_error").isNull()
+    summary = per.agg(
+        F.sum(F.when(ok, F.col("n")).otherwise(F.lit(0))).alias("rows_checked"),
+        F.count_if(~ok).alias("failed_batches"),
+        F.count("*").alias("batches"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(ok, F.col("errors")))))).alias("errors"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(ok, F.col("warnings")))))).alias("warnings"),
+        F.max("_error").alias("_error"),
+    ).collect()[0]
+    errors, warnings = list(summary["errors"] or []), list(summary["warnings"] or [])
+    if summary["failed_batches"]:
+        warnings.append(f"semantic validation unavailable for {summary['failed_batches']} of {summary['batches']} batches: {summary['_error']}")
+    return spark.createDataFrame(
+        [(not errors, errors, warnings, int(summary["rows_checked"] or 0), summary["_error"])],
+        "is_valid boolean, errors array<string>, warnings array<string>, rows_checked bigint, _error string",
+    )
 
 
 def transform_advice(spark: SparkSession, df: DataFrame, dataset_name: str, factory: ClientFactory, target_use_case: str = "") -> DataFrame:

@@ -36,7 +36,7 @@ def task_prompt(task: str, instructions: str, payload: Column) -> Column:
     return F.concat(F.lit(f"TASK: {task}\n{instructions}\nINPUT:\n"), F.to_json(payload))
 
 
-def batch_texts(df: DataFrame, key: str, text: str, batch_size: int = 10, max_chars: int | None = 500) -> DataFrame:
+def batch_texts(df: DataFrame, key: str, text: str, batch_size: int = 10, max_chars: int | None = None) -> DataFrame:
     """Batches of (id, text) items: columns batch_id, items. Blank texts are left out."""
     t = strip_ws(F.col(quote(text)))
     base = df.select(F.col(quote(key)).cast("string").alias("id"), F.col(quote(text)).alias("text")).filter(t.isNotNull() & (t != ""))
@@ -67,7 +67,7 @@ ENRICH_INSTRUCTIONS = (
 
 def enrichment_replies(
     df: DataFrame, key: str, text: str, factory: ClientFactory, operations=None, batch_size: int = 10,
-    language: str = "auto", cache_path: str | None = None, max_chars: int = 500,
+    language: str = "auto", cache_path: str | None = None, max_chars: int | None = None,
 ) -> DataFrame:
     """One row per batch: batch_id, items, reply fields (the call log of the enrichment)."""
     ops = list(operations or DEFAULT_OPERATIONS)
@@ -121,11 +121,13 @@ OPERATION_FIELDS = {
 
 def enrich(
     df: DataFrame, key: str, text: str, factory: ClientFactory, operations=None, batch_size: int = 10,
-    language: str = "auto", cache_path: str | None = None, max_chars: int = 500,
+    language: str = "auto", cache_path: str | None = None, max_chars: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(one row per distinct key with the requested fields and ``_error``, call replies).
 
-    Null or blank texts get defaults without a call.
+    Whole texts are sent; ``max_chars`` optionally cuts each text to a prefix
+    for providers with small context windows. Null or blank texts get defaults
+    without a call.
     """
     ops = list(operations or DEFAULT_OPERATIONS)
     fields = [f for op in ops for f in OPERATION_FIELDS[op]]
