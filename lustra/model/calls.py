@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lustra.model.client import ClientFactory, ModelCallError, Reply, Request
+from lustra.session import ship_package
 
 REPLY_SCHEMA = (
     "reply string, provider string, model string, input_tokens bigint, output_tokens bigint, "
@@ -76,6 +77,7 @@ def complete(
     only to clients that accept images; a chain without one fails before any
     call is made.
     """
+    ship_package(requests.sparkSession)
     vision = images is not None
     if vision:
         if not any(getattr(c, "supports_vision", False) for c in factory()):

@@ -55,3 +55,40 @@ def materialize(df, purpose: str):
     path = scratch_path(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable on Python workers, once per application.
+
+    Zips the package (by default this one) into the shared folder and adds it
+    with ``addPyFile``. Deployments that install the package on every node
+    need none of this; it keeps ``mapInPandas`` stages working when the job
+    is started from any working directory.
+    """
+    import zipfile
+
+    package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
+    name = os.path.basename(package_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, name)
+    if key in _SHIPPED:
+        return
+    folder = scratch_path(spark, f"py-{name}")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        _SHIPPED.add(key)
+        return
+    os.makedirs(local, exist_ok=False)
+    target = os.path.join(local, f"{name}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, names in os.walk(package_dir):
+            if "__pycache__" in root:
+                continue
+            for n in names:
+                if n.endswith(".py") or n.endswith(".sql"):
+                    full = os.path.join(root, n)
+                    z.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lustra.session import ship_package
+
 FORMATS = ("csv", "parquet", "json", "ndjson")
 SUFFIX_FORMATS = {".csv": "csv", ".parquet": "parquet", ".json": "json", ".ndjson": "ndjson", ".jsonl": "ndjson"}
 
@@ -71,6 +73,7 @@ def write_table(df: DataFrame, path: str, fmt: str | None = None) -> tuple[str,
     elif fmt == "ndjson":
         observed.write.mode("overwrite").json(path)
     else:
+        ship_package(df.sparkSession)
         rows = observed.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("value"))
         rows.mapInPandas(_json_array_parts, "value string").write.mode("overwrite").text(path)
     n = obs.get["rows"]

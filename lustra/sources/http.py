@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lustra.session import materialize
+from lustra.session import materialize, ship_package
 from lustra.sources import uploads
 
 Fetch = Callable[[str, float], tuple[int, bytes]]
@@ -38,6 +38,7 @@ class FetchError(RuntimeError):
 
 def fetch_urls(urls: DataFrame, url: str = "url", fetch: Fetch = http_get, timeout: float = 60.0) -> DataFrame:
     """One row per URL: url, status, body (UTF-8 text), error."""
+    ship_package(urls.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lustra.session import ship_package
 from lustra.sources import uploads
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -72,6 +73,7 @@ def first_sheet_rows(data: bytes) -> list[list[str]]:
 
 def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
     """One row per sheet row: path, row_no (from 1), cells; unreadable files give an error row."""
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
