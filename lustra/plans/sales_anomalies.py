@@ -188,3 +188,20 @@ SELECT (SELECT count(*) FROM transactions) AS total_rows,
 FROM found"""
 )
 
+
+
+def event_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose value lies more than three sample deviations from the mean value."""
+    ev = read_table(spark, data_dir, "events")
+    return an.zscore_findings(ev, ["value"], ["event_id"]).select("event_id", "column", "value", "severity", "confidence")
+
+
+EVENT_VALUE_ANOMALIES_SQL = """
+WITH clean AS (SELECT event_id, CAST(value AS DOUBLE) AS value FROM events WHERE value IS NOT NULL AND NOT isnan(value)),
+st AS (SELECT count(*) AS n, avg(value) AS m, stddev_samp(value) AS s FROM clean)
+SELECT c.event_id, 'value' AS "column", c.value,
+       CASE WHEN abs(c.value - st.m) / st.s < 5 THEN 'warning' ELSE 'critical' END AS severity,
+       least(CAST(1.0 AS DOUBLE), abs(c.value - st.m) / st.s / 10) AS confidence
+FROM clean c, st
+WHERE st.n >= 10 AND st.s > 0 AND abs(c.value - st.m) / st.s > 3
+"""

@@ -12,6 +12,7 @@ CASES = [
     (q.negative_value_anomalies, q.NEGATIVE_VALUE_ANOMALIES_SQL),
     (q.duplicate_content_anomalies, q.DUPLICATE_CONTENT_ANOMALIES_SQL),
     (q.anomaly_report, q.ANOMALY_REPORT_SQL),
+    (q.event_value_anomalies, q.EVENT_VALUE_ANOMALIES_SQL),
 ]
 
 
@@ -20,3 +21,8 @@ CASES = [
 def test_matches_duckdb_sql(spark, data_root, folder, fn, sql):
     d = os.path.join(data_root, folder)
     assert_same_rows(fn(spark, d), sql, d)
+
+
+def test_event_anomalies_smallest_scale(spark, sf0001):
+    rows = q.event_value_anomalies(spark, sf0001).collect()
+    assert len(rows) == 16 and sum(r["severity"] == "critical" for r in rows) == 2
