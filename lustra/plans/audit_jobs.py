@@ -58,14 +58,18 @@ def _finish(rows: DataFrame, findings: DataFrame, validation: DataFrame, name: s
         outputs["findings"] = files.write_table(findings, os.path.join(write_to, "findings.csv"), "csv")
         rows = rows.sparkSession.read.parquet(rows_path)
     if table:
-        outputs["table"] = tables.load_table(rows, table, "replace")
+        outputs["table"] = tables.load_new_table(rows, table, os.path.join(write_to or "", "table") if write_to else None)
     prof = profile.column_profile(rows)
     qual = quality.quality_report(rows, AS_OF)
     return AuditResult(rows, findings, validation, prof, qual, outputs)
 
 
 def sales_audit_job(spark: SparkSession, data_dir: str, write_to: str | None = None, table: str | None = None) -> AuditResult:
-    """Clean, validate and anomaly-check the sales rows; optionally write every output."""
+    """Clean, validate and anomaly-check the sales rows; optionally write every output.
+
+    With ``table``, the audited rows are also loaded into a new catalog table
+    whose name starts with that prefix.
+    """
     cleaned = materialize(clean_sales(read_table(spark, data_dir, "transactions")), "sales-audit-clean")
     checked = v.validate(cleaned, not_null=SALES_REQUIRED, ranges=SALES_RANGES, total_check=True)
     findings, flagged = an.findings_and_flags(cleaned, SALES_KEY, SALES_NUMERIC, "_anomaly_flag", ("anomaly", "normal"), checked.rows)
@@ -74,7 +78,7 @@ def sales_audit_job(spark: SparkSession, data_dir: str, write_to: str | None = N
 
 def sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audited sales rows: cleaned, with validation and anomaly flags (outputs written too)."""
-    return sales_audit_job(spark, data_dir, write_to=scratch_path(spark, "sales-audit")).rows
+    return sales_audit_job(spark, data_dir, write_to=scratch_path(spark, "sales-audit"), table="sales_audited").rows
 
 
 def clean_passengers(df: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def passenger_audit_job(spark: SparkSession, data_dir: str, write_to: str | None
 
 def passenger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audited passengers: cleaned, imputed, with validation and anomaly flags."""
-    return passenger_audit_job(spark, data_dir, write_to=scratch_path(spark, "passenger-audit")).rows
+    return passenger_audit_job(spark, data_dir, write_to=scratch_path(spark, "passenger-audit"), table="passengers_audited").rows
 
 
 def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,10 @@ def invoice_intake(spark: SparkSession, data_dir: str, factory=offline_chain, wr
         F.when(F.col("_error").isNull(), F.coalesce(F.col("_validation_issues"), F.lit(0))).alias("_validation_issues"),
         "_error",
     )
+    records_path = os.path.join(write_to, "records")
+    out.write.mode("errorifexists").parquet(records_path)
+    out = spark.read.parquet(records_path)
+    tables.load_new_table(out, "invoice_records", os.path.join(write_to, "table"))
     files.write_table(out, os.path.join(write_to, "records.csv"), "csv")
     files.write_table(invoices.totals(ok), os.path.join(write_to, "totals.parquet"), "parquet")
     files.write_table(calls.call_log(replies, "invoice_intake"), os.path.join(write_to, "call_log.parquet"), "parquet")
@@ -119,6 +123,7 @@ def review_analysis(spark: SparkSession, data_dir: str, factory=offline_chain, w
     result_path = os.path.join(write_to, "reviews")
     out.write.mode("errorifexists").parquet(result_path)
     out = spark.read.parquet(result_path)
+    tables.load_new_table(out, "reviews_enriched", os.path.join(write_to, "table"))
     files.write_table(out, os.path.join(write_to, "reviews.csv"), "csv")
     for c in ["sentiment_label", "category", "detected_language"]:
         files.write_table(relational.value_distribution(out, c), os.path.join(write_to, f"distribution_{c}"), "parquet")
@@ -134,6 +139,7 @@ def multisource_integration(spark: SparkSession, data_dir: str, factory=offline_
     out_path = os.path.join(write_to, "integrated")
     files.write_table(rows, out_path, "parquet")
     rows = spark.read.parquet(out_path)
+    tables.load_new_table(rows, "sales_integrated", os.path.join(write_to, "table"))
     inventory = api_inventory_ingest(spark, data_dir).drop("start", "page_no", "record_no")
     mapping, _ = reports.match_schemas(spark, inventory, read_table(spark, data_dir, "transactions"), factory)
     files.write_table(mapping, os.path.join(write_to, "schema_mapping"), "parquet")
@@ -142,18 +148,6 @@ def multisource_integration(spark: SparkSession, data_dir: str, factory=offline_
     return rows
 
 
-def catalog_table_name(prefix: str) -> str:
-    import uuid
-
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
-def load_into_catalog(df: DataFrame, prefix: str) -> tuple[bool, int, int]:
-    spark = df.sparkSession
-    name = catalog_table_name(prefix)
-    return tables.load_table(df, name, "replace", scratch_path(spark, name))
-
-
 _TRIM = "trim({c}, (" + " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE) + "))"
 _SALES_COLS = ["transaction_id", "date", "customer_id", "product_id", "quantity", "unit_price", "total", "payment_method", "store_location", "salesperson", "notes", "source_file", "received_at"]
 _SALES_TEXT = {"transaction_id", "date", "customer_id", "product_id", "payment_method", "store_location", "salesperson", "notes", "source_file"}

@@ -72,10 +72,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_quality_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension and overall scores of every input table, for a quality dashboard."""
-    rows = []
-    for t in SCANNED_TABLES:
-        for name, score in _scan(spark, data_dir, t).scores().items():
-            rows.append((t, name, score))
+    from concurrent.futures import ThreadPoolExecutor
+
+    # Each table's scan is a few small jobs; running several at once keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        scans = list(pool.map(lambda t: (t, _scan(spark, data_dir, t)), SCANNED_TABLES))
+    rows = [(t, name, score) for t, scan in scans for name, score in scan.scores().items()]
     return spark.createDataFrame(rows, "table_name string, name string, score int")
 
 
