@@ -129,9 +129,12 @@ def exact_ranks(
         open_t = [t for t in targets if not t.done]
         if not open_t:
             break
-        # Measure each bracket.
+        # Measure each distinct bracket once (ranks of one column often share it).
+        brackets = {}
+        for t in open_t:
+            brackets.setdefault((t.column, t.lo, t.hi), t)
         aggs = []
-        for j, t in enumerate(open_t):
+        for j, (bk, t) in enumerate(brackets.items()):
             v = vcol[t.column]
             aggs += [
                 F.count_if(_below(v, t)).alias(f"b{j}"),
@@ -139,8 +142,10 @@ def exact_ranks(
                 F.approx_count_distinct(F.when(_in_bracket(v, t), v), 0.02).alias(f"d{j}"),
             ]
         row = vals.agg(*aggs).collect()[0]
+        index = {bk: j for j, bk in enumerate(brackets)}
         small, large = [], []
-        for j, t in enumerate(open_t):
+        for t in open_t:
+            j = index[(t.column, t.lo, t.hi)]
             t.below, t.size = row[f"b{j}"], row[f"s{j}"]
             if not (t.below <= t.rank < t.below + t.size):
                 # The bracket lost the rank (not expected); widen it fully.
