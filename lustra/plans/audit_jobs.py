@@ -61,6 +61,9 @@ def _finish(rows: DataFrame, findings: DataFrame, validation: DataFrame, name: s
         outputs["table"] = tables.load_new_table(rows, table, os.path.join(write_to or "", "table") if write_to else None)
     prof = profile.column_profile(rows)
     qual = quality.quality_report(rows, AS_OF)
+    if write_to:
+        for part, df in [("validation", validation), ("profile", prof), ("quality", qual)]:
+            outputs[part] = files.write_table(df, os.path.join(write_to, part), "parquet")
     return AuditResult(rows, findings, validation, prof, qual, outputs)
 
 

@@ -132,3 +132,38 @@ def test_mapping_collision_is_an_error(spark):
     df = spark.createDataFrame([(1, 2)], "a long, b long")
     with pytest.raises(ValueError):
         apply_mapping(df, [("a", "b", 0.9)])
+
+
+def test_colliding_headers_are_reported_not_named(spark):
+    from lustra.sources import html
+
+    # Made-up report page for the test: the second table's headers collide once normalised.
+    page = (
+        "<TABLE><tr><th>Unit Price</th><th>Qty</th></tr><tr><td>1</td><td>2</td></tr></TABLE>"
+        "<table><tr><th>A-B</th><th>a b</th></tr><tr><td>x</td></tr></table>"
+    )
+    tables = html.extract_tables(spark.createDataFrame([(1, page)], "page_id long, html string"))
+    names, collisions = html.header_names(tables)
+    assert [tuple(r) for r in names.orderBy("position").collect()] == [(1, 0, 0, "Unit Price", "unit_price"), (1, 0, 1, "Qty", "qty")]
+    c = collisions.collect()
+    assert len(c) == 1 and c[0]["table_index"] == 1 and c[0]["collisions"][0]["headers"] == ["A-B", "a b"]
+    rows = {r["table_index"]: r["cells"] for r in html.table_rows(tables).collect()}
+    assert rows[1] == ["x", ""]
+
+
+def test_api_quarantine_and_cut_chains(spark):
+    import json as _json
+
+    from lustra.sources import api
+
+    # Made-up API responses for the test: an 11-page chain, an outage page and a broken body.
+    pages = []
+    for i in range(11):
+        nxt = f"e{i + 1}" if i < 10 else None
+        pages.append((i + 1, f"e{i}", i + 1, 200, _json.dumps({"data": [{"item_code": f"S{i}"}], "next": nxt})))
+    pages += [(20, "x0", 1, 503, "Service Unavailable"), (21, "y0", 1, 200, '{"data": [')]
+    df = spark.createDataFrame(pages, "fetch_id long, endpoint string, page int, status int, body string")
+    res = api.follow_chains(df)
+    assert res.records.count() == 10
+    assert {(r["endpoint"], r["reason"]) for r in res.quarantine.collect()} == {("x0", "status"), ("y0", "unparsable_body")}
+    assert [r["start"] for r in res.cut_chains.collect()] == ["e0"]
