@@ -109,6 +109,7 @@ def exact_ranks(
     max_local: int = MAX_LOCAL_DISTINCT,
     accuracy: int = APPROX_ACCURACY,
     max_rounds: int = 6,
+    whole: dict[str, tuple[int, int]] | None = None,
 ) -> dict[tuple[str, int], float]:
     """Exact values at zero-based ranks of each column's non-null, non-NaN values.
 
@@ -117,6 +118,8 @@ def exact_ranks(
     distinct values inside it); brackets with few distinct values are resolved
     by an exact grouped count, the others are narrowed by ``percentile_approx``.
     Nothing larger than ``max_local`` distinct values per rank reaches the driver.
+    ``whole`` (column -> (count, approximate distinct count) of all its values)
+    lets the first round skip its measuring pass.
     """
     targets = [_Target(c, r) for c, ranks in wanted.items() for r in ranks]
     if not targets:
@@ -133,16 +136,22 @@ def exact_ranks(
         brackets = {}
         for t in open_t:
             brackets.setdefault((t.column, t.lo, t.hi), t)
-        aggs = []
-        for j, (bk, t) in enumerate(brackets.items()):
-            v = vcol[t.column]
-            aggs += [
-                F.count_if(_below(v, t)).alias(f"b{j}"),
-                F.count_if(_in_bracket(v, t)).alias(f"s{j}"),
-                F.approx_count_distinct(F.when(_in_bracket(v, t), v), 0.02).alias(f"d{j}"),
-            ]
-        row = vals.agg(*aggs).collect()[0]
         index = {bk: j for j, bk in enumerate(brackets)}
+        if whole is not None and all(bk[1] is None and bk[2] is None and bk[0] in whole for bk in brackets):
+            row = {}
+            for bk, j in index.items():
+                row[f"b{j}"], row[f"s{j}"], row[f"d{j}"] = 0, whole[bk[0]][0], whole[bk[0]][1]
+            whole = None
+        else:
+            aggs = []
+            for j, (bk, t) in enumerate(brackets.items()):
+                v = vcol[t.column]
+                aggs += [
+                    F.count_if(_below(v, t)).alias(f"b{j}"),
+                    F.count_if(_in_bracket(v, t)).alias(f"s{j}"),
+                    F.approx_count_distinct(F.when(_in_bracket(v, t), v), 0.02).alias(f"d{j}"),
+                ]
+            row = vals.agg(*aggs).collect()[0]
         small, large = [], []
         for t in open_t:
             j = index[(t.column, t.lo, t.hi)]
@@ -207,9 +216,20 @@ def exact_quantiles(
     ``known_counts`` (non-null, non-NaN values per column, as from :func:`moments`)
     saves the counting pass.
     """
-    n = known_counts if known_counts is not None else counts(df, columns)
+    whole = None
+    if known_counts is not None:
+        n = known_counts
+    else:
+        # One pass gives each column's count and distinct estimate, which also
+        # serves as the first measurement of the whole-column brackets.
+        row = df.agg(
+            *[F.count(clean_double(df, c)).alias(f"n{i}") for i, c in enumerate(columns)],
+            *[F.approx_count_distinct(clean_double(df, c), 0.02).alias(f"d{i}") for i, c in enumerate(columns)],
+        ).collect()[0]
+        n = {c: row[f"n{i}"] for i, c in enumerate(columns)}
+        whole = {c: (row[f"n{i}"], row[f"d{i}"]) for i, c in enumerate(columns)}
     wanted = {c: sorted({nearest_rank(n[c], q) for q in qs}) for c in columns if n[c] > 0}
-    vals = exact_ranks(df, wanted)
+    vals = exact_ranks(df, wanted, whole=whole)
     out = {(c, q): vals[(c, nearest_rank(n[c], q))] for c in columns if n[c] > 0 for q in qs}
     return n, out
 
