@@ -49,7 +49,7 @@ def moments(df: DataFrame, columns: list[str]) -> dict[str, Moments]:
     """Count, mean, sample deviation, min and max of non-null, non-NaN values, in one pass."""
     if not columns:
         return {}
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         v = clean_double(df, c)
         aggs += [
@@ -60,10 +60,13 @@ def moments(df: DataFrame, columns: list[str]) -> dict[str, Moments]:
             F.max(v).alias(f"hi{i}"),
         ]
     row = df.agg(*aggs).collect()[0]
-    return {
+    out = {
         c: Moments(row[f"n{i}"], row[f"m{i}"], row[f"s{i}"], row[f"lo{i}"], row[f"hi{i}"])
         for i, c in enumerate(columns)
     }
+    # The table's row count rides along under the key "*".
+    out["*"] = Moments(row["_rows"], None, None, None, None)
+    return out
 
 
 def counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
@@ -261,9 +264,11 @@ def approx_quantiles(
 
 def exact_median(df: DataFrame, column: str) -> float | None:
     """Middle value, or the mean of the two middle values on an even count."""
-    n = counts(df, [column])[column]
+    v = clean_double(df, column)
+    row = df.agg(F.count(v).alias("n"), F.approx_count_distinct(v, 0.02).alias("d")).collect()[0]
+    n = row["n"]
     if n == 0:
         return None
     lo_r, hi_r = (n - 1) // 2, n // 2
-    vals = exact_ranks(df, {column: sorted({lo_r, hi_r})})
+    vals = exact_ranks(df, {column: sorted({lo_r, hi_r})}, whole={column: (n, row["d"])})
     return (vals[(column, lo_r)] + vals[(column, hi_r)]) / 2.0

@@ -49,6 +49,7 @@ class DetectorFit:
     z_threshold: float = 3.0
     content: list[str] = field(default_factory=list)
     id_columns: list[str] = field(default_factory=list)
+    rows: int | None = None
 
 
 def is_id_column(name: str) -> bool:
@@ -76,6 +77,7 @@ def fit_detectors(
     if numeric and "zscore" in detectors:
         mom = stats.moments(df, numeric)
         known = {c: mom[c].n for c in numeric}
+        fit.rows = mom["*"].n
         for c in numeric:
             m = mom[c]
             if m.n >= min_values and m.std:
@@ -259,13 +261,14 @@ def anomaly_findings(
     iqr_multiplier: float = 1.5,
     business_rules: list | None = None,
     limit: int | None = None,
+    fit: DetectorFit | None = None,
 ) -> DataFrame:
     """All detectors' findings with a ``detector`` column and the row key.
 
     No cap by default; ``limit`` keeps the first findings ordered by detector,
     column and key.
     """
-    fit = fit_detectors(df, numeric, z_threshold, iqr_multiplier)
+    fit = fit if fit is not None else fit_detectors(df, numeric, z_threshold, iqr_multiplier)
     out = explode_cell_findings(df, fit, key)
     groups = repeated_content_groups(df, fit)
     if groups is not None:
@@ -304,8 +307,10 @@ def anomaly_report(
     df: DataFrame, key: list[str], numeric: list[str] | None = None, business_rules: list | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """(findings, one-row summary of total rows and findings by severity)."""
-    findings = anomaly_findings(df, key, numeric, business_rules=business_rules)
-    return findings, severity_summary(findings, df.count())
+    fit = fit_detectors(df, numeric)
+    findings = anomaly_findings(df, key, numeric, business_rules=business_rules, fit=fit)
+    total = fit.rows if fit.rows is not None else df.count()
+    return findings, severity_summary(findings, total)
 
 
 def flag_anomalies(
