@@ -59,8 +59,13 @@ def _finish(rows: DataFrame, findings: DataFrame, validation: DataFrame, name: s
         rows = rows.sparkSession.read.parquet(rows_path)
     if table:
         outputs["table"] = tables.load_new_table(rows, table, os.path.join(write_to or "", "table") if write_to else None)
-    prof = profile.column_profile(rows)
-    qual = quality.quality_report(rows, AS_OF)
+    from concurrent.futures import ThreadPoolExecutor
+
+    # The two reports are independent scans of the written rows; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        prof_f = pool.submit(profile.column_profile, rows)
+        qual_f = pool.submit(quality.quality_report, rows, AS_OF)
+        prof, qual = prof_f.result(), qual_f.result()
     if write_to:
         for part, df in [("validation", validation), ("profile", prof), ("quality", qual)]:
             outputs[part] = files.write_table(df, os.path.join(write_to, part), "parquet")
