@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from lustra.functions import stats
 from lustra.functions.text import quote
 from lustra.functions.types import numeric_columns
+from lustra.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -174,12 +175,14 @@ def repeated_content_groups(df: DataFrame, fit: DetectorFit, max_share: float =
     """
     if not fit.id_columns or len(fit.content) < 2:
         return None
-    groups = _content_groups(df, fit.content)
-    row = groups.agg(F.sum("_n").alias("rows"), F.sum(F.when(F.col("_n") > 1, F.col("_n"))).alias("rep")).collect()[0]
-    total, repeated = row["rows"] or 0, row["rep"] or 0
+    # One shuffle: the repeated groups are written once to the shared folder;
+    # the guard reads their (small) counts and the join reuses the written table.
+    repeated_groups = materialize(_content_groups(df, fit.content).filter(F.col("_n") > 1), "repeated-content")
+    total = fit.rows if fit.rows is not None else df.count()
+    repeated = repeated_groups.agg(F.sum("_n")).collect()[0][0] or 0
     if repeated == 0 or repeated >= max_share * total:
         return None
-    return groups.filter(F.col("_n") > 1).drop("_n")
+    return repeated_groups.drop("_n")
 
 
 def _match_groups(df: DataFrame, groups: DataFrame, content: list[str], how: str) -> DataFrame:
