@@ -259,3 +259,23 @@ def contextual_pii(df: DataFrame, key: str, columns: list[str], factory: ClientF
     )
     report = replies.select("batch_id", F.size("items").alias("items"), "provider", "_error")
     return ents, report
+
+
+def redact_with_model(df: DataFrame, key: str, columns: list[str], factory: ClientFactory, mask: str = "***",
+                      cache_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(redacted rows, model entities): pattern redaction plus every model-found entity text.
+
+    The model reads the whole original cells; its entity texts per row and
+    column (a handful each) are joined back by key and masked wherever they
+    occur in that cell, after the fixed patterns.
+    """
+    from lustra.operators import pii
+
+    ents, _ = contextual_pii(df, key, columns, factory, cache_path=cache_path)
+    per = ents.groupBy(key).agg(
+        *[F.collect_set(F.when(F.col("column") == c, F.col("text"))).alias(f"_e{i}") for i, c in enumerate(columns)]
+    )
+    joined = df.withColumn("_k", F.col(quote(key)).cast("string")).join(per.withColumnRenamed(key, "_k"), "_k", "left")
+    extra = {c: F.coalesce(F.col(f"_e{i}"), F.array().cast("array<string>")) for i, c in enumerate(columns)}
+    out = pii.redact(joined, columns, mask, extra).select(*[F.col(quote(c)) for c in df.columns])
+    return out, ents

@@ -168,3 +168,20 @@ def test_invoice_totals(spark, data_root, folder):
 def test_document_listing(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     assert_same_rows(q.document_listing(spark, d), q.DOCUMENT_LISTING_SQL, d)
+
+
+def test_model_entities_are_masked_with_the_patterns(spark):
+    from lustra.model.offline import offline_single
+    from lustra.model.tasks import redact_with_model
+
+    # Made-up review rows for the test: a name, a street address and an email.
+    df = spark.createDataFrame(
+        [("R1", "Ana Lopez", "Ship to 12 Maple Street please, mail ana@example.com"), ("R2", None, "fine")],
+        "review_id string, customer_name string, review_text string",
+    )
+    out, ents = redact_with_model(df, "review_id", ["review_text", "customer_name"], offline_single)
+    rows = {r["review_id"]: r for r in out.collect()}
+    assert rows["R1"]["customer_name"] == "***"
+    assert "Maple" not in rows["R1"]["review_text"] and "ana@example.com" not in rows["R1"]["review_text"]
+    assert rows["R2"]["review_text"] == "fine" and rows["R2"]["customer_name"] is None
+    assert {(r["column"], r["pii_type"]) for r in ents.collect()} == {("customer_name", "person"), ("review_text", "address")}
