@@ -103,12 +103,21 @@ def invoice_intake(spark: SparkSession, data_dir: str, factory=offline_chain, wr
     return out
 
 
-def review_analysis(spark: SparkSession, data_dir: str, factory=offline_chain, write_to: str | None = None) -> DataFrame:
-    """Reviews cleaned, redacted, enriched by a model and flagged for rating-sentiment contradictions."""
+def review_analysis(
+    spark: SparkSession, data_dir: str, factory=offline_chain, write_to: str | None = None, model_pii: bool = False
+) -> DataFrame:
+    """Reviews cleaned, redacted, enriched by a model and flagged for rating-sentiment contradictions.
+
+    With ``model_pii`` the personal data a model finds (names, addresses) is
+    masked too, on top of the fixed patterns.
+    """
     from lustra.plans.model_jobs import consistency_flag
 
     rv = clean.fill_nulls(clean.trim_strings(clean.dedup(read_table(spark, data_dir, "reviews"))), REVIEW_FILLS)
-    redacted = pii.redact(rv, ["review_text", "customer_name", "email"])
+    if model_pii:
+        redacted, _ = tasks.redact_with_model(rv, "review_id", ["review_text", "customer_name", "email"], factory)
+    else:
+        redacted = pii.redact(rv, ["review_text", "customer_name", "email"])
     write_to = write_to or scratch_path(spark, "review-analysis")
     red_path = os.path.join(write_to, "redacted")
     redacted.write.mode("errorifexists").parquet(red_path)
