@@ -227,3 +227,46 @@ def test_enrichment_upsert_calls_only_for_new_or_changed_texts(spark, tmp_path):
     out = {r["review_id"]: r for r in jobs.enrich_upsert(changed, target, factory, operations=["sentiment"]).collect()}
     assert len(counter.read_text()) == calls_after_first + 1
     assert len(out) == 15 and out["R3"]["sentiment_label"] == "negative" and out["R4"]["sentiment_label"] == "positive"
+
+
+class Garbled:
+    """Returns text that is not JSON (made up for the test)."""
+
+    provider, model, supports_vision = "garbled", "g1", False
+
+    def complete(self, request):
+        return Reply("sorry, I cannot help with that", 1, 1, self.provider, self.model)
+
+
+def garbled():
+    return [Garbled()]
+
+
+def test_failed_semantic_validation_reports_valid_with_one_warning(spark):
+    from lustra.model import reports
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id long, note string")
+    row = reports.semantic_validation(spark, df, all_broken).collect()[0]
+    assert row["is_valid"] and row["errors"] == [] and len(row["warnings"]) == 1 and row["rows_checked"] == 0
+
+
+def test_schema_matching_errors_instead_of_empty_mappings(spark):
+    from lustra.model import reports
+
+    src = spark.createDataFrame([("S1", 2.0)], "item_code string, unit_cost double")
+    tgt = spark.createDataFrame([("P1", 2.0)], "product_id string, unit_price double")
+    with pytest.raises(ModelCallError):
+        reports.match_schemas(spark, src, tgt, garbled)
+    with pytest.raises(ModelCallError):
+        reports.match_schemas(spark, src, tgt, all_broken)
+    mapping, extra = reports.match_schemas(spark, src, tgt, model_jobs.offline_chain)
+    assert set(extra) == {"unmapped_source", "unmapped_target", "notes"}
+    assert all(r["source_column"] in src.columns and r["target_column"] in tgt.columns for r in mapping.collect())
+
+
+def test_quality_narrative_keeps_scores(spark, sf001):
+    from lustra.plans import quality_jobs
+
+    scores = {r["name"]: r["score"] for r in quality_jobs.quality_report(spark, sf001).collect()}
+    row = model_reports_jobs.quality_narrative(spark, sf001).collect()[0]
+    assert row["overall_score"] == scores["Overall"]
