@@ -4,8 +4,10 @@ A passage counts if ``PASSAGE`` bytes of it stand in a document with a smaller
 id. A suffix array over the whole corpus would show them all, but most of a
 corpus repeats nowhere. Winnowing therefore picks anchors, short byte strings
 that equal passages pick alike, and only the surroundings of anchors that
-several documents share are sorted. Each anchor stands for the run of windows
-that chose it, so the sorted suffixes cover every repeated passage.
+several documents share are looked at. Each anchor stands for the run of
+windows that chose it. Equal runs repeat as a whole, which their hashes show;
+where an anchor has different runs, the suffixes in them are sorted to find
+the windows that they share.
 """
 
 from __future__ import annotations
@@ -19,29 +21,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lustra.llm.suffixes import equal_prefixes
-from lustra.llm.tables import documents, utf8
+from lustra.llm.tables import documents, save, utf8
 from lustra.llm.winnow import gram_hashes, window_minima
 
 PASSAGE = 50
-GRAM = 20
+GRAM = 16
 #: Stands for a null id, which comes after all others.
 LAST = (1 << 63) - 1
-MANY = -1
 
-ANCHORS = "bucket int, anchors array<bigint>, ids array<bigint>, shared boolean"
-RUNS = "bucket int, ids array<bigint>, digests array<bigint>, starts array<bigint>, lengths array<bigint>, places array<bigint>, text binary, settled boolean"
-RUN_COLUMNS = [c.split()[0] for c in RUNS.split(", ")]
-SPANS = "id bigint, digest bigint, start bigint, end bigint"
+ANCHORS = "bucket int, anchors array<int>, runs array<bigint>, ids array<bigint>, settled boolean"
+FOUND = "id bigint, run bigint, ask boolean"
+RUNS = "bucket int, runs array<bigint>, ids array<bigint>, lengths array<bigint>, text binary"
+PARTS = "id bigint, run bigint, start int, end int"
+BASE = 0x9E3779B97F4A7C15
+NONE = np.zeros(0, np.int64)
 
 
-def text_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each anchor, the first and last start of the passages that chose it, and its own place."""
+def text_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each anchor its hash, the hash of its run of windows, and where the run starts and ends."""
     if len(text) < PASSAGE:
-        return (np.zeros(0, np.int64),) * 4
+        return NONE, NONE, NONE, NONE
     hashes = gram_hashes(np.frombuffer(text, np.uint8), GRAM)
     chosen = window_minima(hashes, PASSAGE - GRAM + 1)
-    first = np.flatnonzero(np.diff(chosen, prepend=-1))
-    return hashes[chosen[first]].view(np.int64), first, np.r_[first[1:], len(chosen)] - 1, chosen[first]
+    start = np.flatnonzero(np.diff(chosen, prepend=-1))
+    end = np.r_[start[1:], len(chosen)] - 1 + PASSAGE
+    # A polynomial in the hashes of the run's grams, from sums over the whole text.
+    power = np.full(len(hashes), BASE, np.uint64).cumprod()
+    sums = np.r_[np.uint64(0), (hashes * power).cumsum()]
+    back = np.full(len(hashes), pow(BASE, -1, 1 << 64), np.uint64).cumprod()
+    runs = (sums[end - GRAM + 1] - sums[start]) * back[start]
+    return hashes[chosen[start]].view(np.int64), runs.view(np.int64), start, end
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -62,145 +71,121 @@ def _parted(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _document_anchors(buckets: int):
-    """Anchors of some documents at a time, dealt to buckets.
+    """Anchors and runs of some documents at a time, dealt to buckets by anchor.
 
-    An anchor that several of them share is settled here: their ids go out as
-    shared, and of the anchor itself one row that says so.
+    Of equal runs only the one with the smallest id goes there as a question.
+    The others repeat it, whatever else there is, and are settled.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(text_anchors(t or b"")[0]) for t in utf8(batch.column(1))]
-            ids = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
-            anchors = np.concatenate([np.zeros(0, np.int64), *found])
-            order = np.lexsort((ids, anchors))
-            anchors, ids = anchors[order], ids[order]
-            new = np.diff(anchors.view(np.uint64), prepend=~anchors[:1].view(np.uint64)) != 0
-            alone = new & np.r_[new[1:], True][: len(new)]
-            asked, asking = anchors[new], np.where(alone[new], ids[new], MANY)
-            rows = [(b, asked[at], asking[at], False) for b, at in _parted((asked.view(np.uint64) % np.uint64(buckets)).astype(np.int64))]
-            rows += [(b, anchors[~alone][at], ids[~alone][at], True) for b, at in _parted(ids[~alone] % buckets)]
-            if rows:
-                b, anchors, ids, shared = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(b, pa.int32()), _lists(anchors), _lists(ids), pa.array(shared)], ["bucket", "anchors", "ids", "shared"])
+            found = [text_runs(t or b"")[:2] for t in utf8(batch.column(1))]
+            ids = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
+            anchors, runs = (np.concatenate([NONE, *(f[i] for f in found)]).view(np.uint64) for i in (0, 1))
+            order = np.lexsort((ids, runs, anchors))
+            anchors, runs, ids = anchors[order], runs[order], ids[order]
+            new = np.r_[True, (anchors[1:] != anchors[:-1]) | (runs[1:] != runs[:-1])][: len(ids)]
+            smallest = ids[new][np.cumsum(new) - 1]
+            repeat = ids > smallest
+            for rows, settled in ((np.flatnonzero(new), False), (np.flatnonzero(repeat), True)):
+                rows = rows[np.argsort(ids[rows], kind="stable")]
+                # Settled ones only need to get to their documents, by any bucket.
+                bucket = (runs if settled else anchors)[rows] % np.uint64(buckets)
+                for b, at in _parted(bucket.astype(np.int64)):
+                    short = _lists([(anchors[rows[at]] >> np.uint64(32)).astype(np.uint32).view(np.int32)]).cast(pa.list_(pa.int32()))
+                    yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), short, _lists([runs[rows[at]].view(np.int64)]), _lists([ids[rows[at]]]), pa.array([settled])], ["bucket", "anchors", "runs", "ids", "settled"])
 
     return collect
 
 
-def _shared_anchors(rows: pa.Table) -> pa.Table:
-    """Documents and those of their anchors that other documents have too."""
-    shared = rows.filter(rows.column("shared"))
-    asked = rows.filter(pa.compute.invert(rows.column("shared")))
-    anchors, ids = _flat(asked, "anchors"), _flat(asked, "ids")
-    order = np.argsort(anchors, kind="stable")
-    anchors, ids = anchors[order], ids[order]
-    same = anchors[1:] == anchors[:-1]
-    told = (np.r_[same, False] | np.r_[False, same])[: len(ids)] & (ids != MANY)
-    return pa.table({"id": np.r_[_flat(shared, "ids"), ids[told]], "anchor": np.r_[_flat(shared, "anchors"), anchors[told]]})
+def _shared_runs(rows: pa.Table) -> pa.Table:
+    """Runs that repeat one with a smaller id; and those to sort (``ask``), one of each kind where an anchor has several kinds."""
+    settled, asked = rows.filter(rows.column("settled")), rows.filter(pa.compute.invert(rows.column("settled")))
+    anchors, runs, ids = (_flat(asked, c) for c in ("anchors", "runs", "ids"))
+    order = np.lexsort((ids, runs, anchors))
+    anchors, runs, ids = anchors[order], runs[order], ids[order]
+    other = np.r_[True, anchors[1:] != anchors[:-1]][: len(ids)]
+    new = other | np.r_[True, runs[1:] != runs[:-1]][: len(ids)]
+    repeat = ids > ids[new][np.cumsum(new) - 1]
+    place = np.cumsum(other) - 1
+    several = np.bincount(place[new], minlength=1)[place] > 1 if len(ids) else repeat
+    ask = new & several
+    return pa.table({
+        "id": np.r_[_flat(settled, "ids"), ids[repeat], ids[ask]], "run": np.r_[_flat(settled, "runs"), runs[repeat], runs[ask]],
+        "ask": np.r_[np.zeros(len(_flat(settled, "ids")) + repeat.sum(), bool), np.ones(ask.sum(), bool)],
+    })
 
 
-def _shared_runs(buckets: int):
-    """The text around shared anchors, dealt to buckets by anchor.
-
-    A run that a document with a smaller id holds too, among those at hand, is
-    settled: all of it is a repeat. The others go out to be sorted.
-    """
+def _cut_runs(buckets: int):
+    """The texts of the runs to sort, dealt to buckets by anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            smallest: dict[bytes, int] = {}
-            # Bucket, id, digest, start, length and place of the anchor.
-            asked: list[tuple[int, ...]] = []
-            settled: list[tuple[int, ...]] = []
-            runs: list[bytes] = []
-            ids, texts, digests = batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()
-            for row in np.argsort(ids, kind="stable").tolist():
-                own, text = ids[row], texts[row] or b""
-                anchors, first, last, places = text_anchors(text)
-                at = np.flatnonzero(np.isin(anchors, batch.column(3)[row].values.to_numpy()))
-                bucket = (anchors[at].view(np.uint64) % np.uint64(buckets)).tolist()
-                for b, start, end, place in zip(bucket, first[at].tolist(), (last[at] + PASSAGE).tolist(), places[at].tolist(), strict=True):
-                    run = text[start:end]
-                    if smallest.setdefault(run, own) < own:
-                        settled.append((own % buckets, own, digests[row], start, end - start, 0))
-                    else:
-                        asked.append((b, own, digests[row], start, end - start, place - start))
-                        runs.append(run)
-            for rows, done in ((asked, False), (settled, True)):
-                columns = np.array(rows, np.int64).reshape(-1, 6).T
-                for b, at in _parted(columns[0]):
-                    text = b"" if done else b"".join([runs[i] for i in at.tolist()])
-                    yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), *(_lists([c[at]]) for c in columns[1:]), pa.array([text], pa.binary()), pa.array([done])], RUN_COLUMNS)
+            parts: list[np.ndarray] = []
+            texts: list[bytes] = []
+            for own, text, asked in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2), strict=True):
+                anchors, runs, start, end = text_runs(text or b"")
+                at = np.flatnonzero(np.isin(runs, asked.values.to_numpy()))
+                at = at[np.unique(runs[at], return_index=True)[1]]
+                parts.append(np.stack([(anchors[at].view(np.uint64) % np.uint64(buckets)).astype(np.int64), runs[at], np.full(len(at), own), end[at] - start[at]]))
+                texts += [text[a:b] for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
+            bucket, *columns = np.concatenate(parts, axis=1) if parts else [NONE] * 4
+            for b, at in _parted(bucket):
+                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), *(_lists([c[at]]) for c in columns), pa.array([b"".join([texts[i] for i in at.tolist()])], pa.binary())], ["bucket", "runs", "ids", "lengths", "text"])
 
     return cut
 
 
-def _repeated_spans(rows: pa.Table) -> pa.Table:
-    """Spans of the runs in a bucket that documents with smaller ids hold."""
-    settled = rows.filter(rows.column("settled"))
-    rows = rows.filter(pa.compute.invert(rows.column("settled")))
-    ids, digests, starts, lengths, places = (_flat(rows, c) for c in RUN_COLUMNS[1:6])
-    text = b"".join(rows.column("text").to_pylist())
-    ends = np.cumsum(lengths)
-    runs = [text[a:b] for a, b in zip((ends - lengths).tolist(), ends.tolist(), strict=True)]
-
-    smallest: dict[bytes, int] = {}
-    anchored: dict[bytes, bytes | None] = {}
-    for run, own, place in zip(runs, ids.tolist(), places.tolist(), strict=True):
-        if own < smallest.setdefault(run, own):
-            smallest[run] = own
-        gram = run[place : place + GRAM]
-        if anchored.setdefault(gram, run) != run:
-            anchored[gram] = None
-    whole = np.fromiter((smallest[r] < own for r, own in zip(runs, ids.tolist(), strict=True)), bool, len(runs))
-    # Where an anchor has but one run, nothing else can match a part of it.
-    partly = np.fromiter((not w and anchored[r[p : p + GRAM]] is None for r, p, w in zip(runs, places.tolist(), whole.tolist(), strict=True)), bool, len(runs))
-
-    at = np.flatnonzero(partly)
-    windows = lengths[at] - PASSAGE + 1
-    run_of = np.repeat(at, windows)
-    offset = np.arange(len(run_of)) - np.repeat(np.cumsum(windows) - windows, windows)
-    group = equal_prefixes(np.frombuffer(text, np.uint8), (ends - lengths)[run_of] + offset, PASSAGE)
-    earliest = np.full(len(group), LAST, np.int64)
-    np.minimum.at(earliest, group, ids[run_of])
-    covered = np.flatnonzero(ids[run_of] > earliest[group])
-    run_of, offset = run_of[covered], offset[covered]
-    new = np.r_[True, (run_of[1:] != run_of[:-1]) | (offset[1:] != offset[:-1] + 1)][: len(covered)]
-    end = np.r_[new[1:], True][: len(covered)]
-
-    run, begin, stop = run_of[new], offset[new], offset[end] + PASSAGE
-    done = [_flat(settled, c) for c in RUN_COLUMNS[1:5]]
-    return pa.table({
-        "id": np.r_[done[0], ids[whole], ids[run]],
-        "digest": np.r_[done[1], digests[whole], digests[run]],
-        "start": np.r_[done[2], starts[whole], starts[run] + begin],
-        "end": np.r_[done[2] + done[3], starts[whole] + lengths[whole], starts[run] + stop],
-    })
+def _shared_windows(rows: pa.Table) -> pa.Table:
+    """The parts of each run that stand in a run with a smaller id."""
+    runs, ids, lengths = (_flat(rows, c) for c in ("runs", "ids", "lengths"))
+    text = np.frombuffer(b"".join(rows.column("text").to_pylist()), np.uint8)
+    windows = lengths - PASSAGE + 1
+    run = np.repeat(np.arange(len(runs)), windows)
+    offset = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+    group = equal_prefixes(text, np.repeat(np.cumsum(lengths) - lengths, windows) + offset, PASSAGE)
+    smallest = np.full(len(group), LAST, np.int64)
+    np.minimum.at(smallest, group, ids[run])
+    covered = np.flatnonzero(ids[run] > smallest[group])
+    run, offset = run[covered], offset[covered]
+    first = np.r_[True, (run[1:] != run[:-1]) | (offset[1:] != offset[:-1] + 1)][: len(run)]
+    last = np.r_[first[1:], True][: len(run)]
+    return pa.table({"id": ids[run[first]], "run": runs[run[first]], "start": offset[first].astype(np.int32), "end": (offset[last] + PASSAGE).astype(np.int32)})
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """Every document with its spans of repeated bytes: ``doc_id``, ``text``, ``spans`` (start and end, may overlap).
+    """Every document with its repeated runs: ``id``, ``text``, ``whole`` (run hashes) and ``parts`` (a run's hash, start and end).
 
-    Spans are in bytes of UTF-8 and null where nothing repeats. A null text
-    has none. Documents with one id never repeat each other; those without an
-    id repeat any that has one. Buckets are four for each shuffle partition, so
-    size ``spark.sql.shuffle.partitions`` as for any shuffle of the texts.
+    The lists are null where nothing repeats. A null text has no runs.
+    Documents with one id never repeat each other; those without an id (which
+    is the largest number here) repeat any that has one. Buckets are four for
+    each shuffle partition, so size ``spark.sql.shuffle.partitions`` as for any
+    shuffle of the texts.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("id"), "text", F.xxhash64("text").alias("digest"))
-    shared = (
-        docs.select("id", "text").mapInArrow(_document_anchors(buckets), ANCHORS)
-        .groupBy("bucket").applyInArrow(_shared_anchors, "id bigint, anchor bigint")
-        .groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    )
-    spans = (
-        docs.join(shared, "id").select("id", "text", "digest", "anchors").mapInArrow(_shared_runs(buckets), RUNS)
-        .groupBy("bucket").applyInArrow(_repeated_spans, SPANS)
-        .groupBy("id", "digest").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        .withColumnRenamed("digest", "of")
+    spark = docs.sparkSession
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("id"), "text")
+    found = docs.mapInArrow(_document_anchors(buckets), ANCHORS).groupBy("bucket").applyInArrow(_shared_runs, FOUND)
+    found, _ = save(found.groupBy("id").agg(
+        F.collect_set(F.when(~F.col("ask"), F.col("run"))).alias("whole"), F.collect_set(F.when(F.col("ask"), F.col("run"))).alias("asked")), "repeated-runs")
+    parts = (
+        docs.join(found.where(F.size("asked") > 0).select("id", "asked"), "id").mapInArrow(_cut_runs(buckets), RUNS)
+        .groupBy("bucket").applyInArrow(_shared_windows, PARTS)
+        .groupBy("id").agg(F.collect_set(F.struct("run", "start", "end")).alias("parts"))
     )
-    found = docs.join(spans.withColumnRenamed("id", "span_id"), (F.col("id") == F.col("span_id")) & (F.col("digest") == F.col("of")), "left")
-    return found.select(F.when(F.col("id") != LAST, F.col("id")).alias("doc_id"), "text", "spans")
+    return docs.join(found.select("id", "whole").join(parts, "id", "left"), "id", "left").select("id", "text", "whole", "parts")
+
+
+def repeated_spans(text: bytes, whole: np.ndarray, parts: list[dict]) -> list[tuple[int, int]]:
+    """Start and end of each repeated run or part of a run in the text; they may overlap."""
+    if not len(whole) and not parts:
+        return []
+    _, runs, start, end = text_runs(text)
+    at = np.isin(runs, whole)
+    spans = list(zip(start[at].tolist(), end[at].tolist(), strict=True))
+    for part in parts:
+        spans += [(a + part["start"], a + part["end"]) for a in start[runs == part["run"]].tolist()]
+    return spans
 
 
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -223,10 +208,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or b"" for t in utf8(batch.column(1))]
-            left = [cut_spans(t, [(s["start"], s["end"]) for s in spans or ()]) for t, spans in zip(texts, batch.column(2).to_pylist(), strict=True)]
+            whole = [w.values.to_numpy() if w.is_valid else NONE for w in batch.column(2)]
+            left = [cut_spans(t, repeated_spans(t, w, p or [])) for t, w, p in zip(texts, whole, batch.column(3).to_pylist(), strict=True)]
             n = [len(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array([a - len(k) for a, (k, _) in zip(n, left, strict=True)], pa.int64()), pa.array([c for _, c in left], pa.int64()), pa.array([k for k, _ in left], pa.binary())],
+                [pa.array([None if i == LAST else i for i in batch.column(0).to_pylist()], pa.int64()), pa.array(n, pa.int64()), pa.array([a - len(k) for a, (k, _) in zip(n, left, strict=True)], pa.int64()), pa.array([c for _, c in left], pa.int64()), pa.array([k for k, _ in left], pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
