@@ -20,7 +20,7 @@ from lustra.functions.text import quote, strip_ws
 from lustra.model import calls, parsing
 from lustra.model.cache import cached_complete
 from lustra.model.client import ClientFactory
-from lustra.operators.invoices import INVOICE_FIELDS, INVOICE_SCHEMA, with_defaults
+from lustra.operators.invoices import INVOICE_FIELDS, INVOICE_SCHEMA, TEXT_FIELDS, with_defaults
 from lustra.session import materialize
 
 ALL_OPERATIONS = ["sentiment", "entities", "category", "language", "summary"]
@@ -37,10 +37,14 @@ def task_prompt(task: str, instructions: str, payload: Column) -> Column:
 
 
 def batch_texts(df: DataFrame, key: str, text: str, batch_size: int = 10, max_chars: int | None = None) -> DataFrame:
-    """Batches of (id, text) items: columns batch_id, items. Blank texts are left out."""
+    """Batches of (id, text) items: columns batch_id, items. Blank texts are left out.
+
+    A key is sent once, with its first text in sort order; where texts of one
+    key can differ, key them by their content.
+    """
     t = strip_ws(F.col(quote(text)))
     base = df.select(F.col(quote(key)).cast("string").alias("id"), F.col(quote(text)).alias("text")).filter(t.isNotNull() & (t != ""))
-    base = base.dropDuplicates(["id"])
+    base = base.groupBy("id").agg(F.min("text").alias("text"))
     n = base.count()
     buckets = max(1, math.ceil(n / KEYS_PER_BUCKET))
     b = F.pmod(F.xxhash64("id"), F.lit(buckets))
@@ -195,7 +199,7 @@ INVOICE_INSTRUCTIONS = (
 
 
 def invoice_record_valid(text: str) -> bool:
-    """A JSON object whose line items each have a description."""
+    """A JSON object of the record's types: texts, numbers, and line items that each have a description."""
     body = text.strip()
     if body.startswith("```"):
         body = body.split("\n", 1)[1].rsplit("```", 1)[0] if "\n" in body else ""
@@ -205,8 +209,15 @@ def invoice_record_valid(text: str) -> bool:
         return False
     if not isinstance(obj, dict):
         return False
+
+    def typed(record: dict, kind: type | tuple[type, ...], names: list[str]) -> bool:
+        return all(record.get(n) is None or isinstance(record[n], kind) and not isinstance(record[n], bool) for n in names)
+
     items = obj.get("line_items") or []
-    return isinstance(items, list) and all(isinstance(i, dict) and isinstance(i.get("description"), str) for i in items)
+    return (
+        typed(obj, str, [*TEXT_FIELDS, "currency"]) and typed(obj, (int, float), ["subtotal", "tax", "total"]) and isinstance(items, list)
+        and all(isinstance(i, dict) and isinstance(i.get("description"), str) and typed(i, (int, float), ["quantity", "unit_price", "total"]) for i in items)
+    )
 
 
 def vision_replies(files: DataFrame, key: str, content: str, media: str, factory: ClientFactory, instructions: str = INVOICE_INSTRUCTIONS, validate=invoice_record_valid) -> DataFrame:
@@ -239,7 +250,8 @@ PII_INSTRUCTIONS = (
 def contextual_pii(df: DataFrame, key: str, columns: list[str], factory: ClientFactory, batch_size: int = 10, cache_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(entities: key, column, pii_type, text; per-batch report with _error) over all rows and whole cells."""
     cells = F.to_json(F.struct(*[F.col(quote(c)) for c in columns]))
-    packed = df.select(F.col(quote(key)).alias("_k"), cells.alias("_cells"))
+    # Keyed by what the cells hold: rows that share a key are all read, equal rows once.
+    packed = df.select(F.col(quote(key)).cast("string").alias(key), F.sha2(cells, 256).alias("_k"), cells.alias("_cells"))
     batches = batch_texts(packed, "_k", "_cells", batch_size, max_chars=None)
     payload = F.struct(F.transform("items", lambda it: F.struct(it["id"].alias("id"), F.from_json(it["text"], "map<string,string>").alias("cells"))).alias("items"))
     reqs = batches.select("batch_id", "items", task_prompt("pii", PII_INSTRUCTIONS, payload).alias("prompt"))
@@ -254,9 +266,10 @@ def contextual_pii(df: DataFrame, key: str, columns: list[str], factory: ClientF
     cell = F.try_element_at(F.from_json(F.col("_cells"), "map<string,string>"), F.col("e.column"))
     kind = F.lower(F.col("e.type"))
     ents = joined.filter(F.col("e.column").isin(columns) & (F.length("e.text") > 0) & F.coalesce(F.contains(cell, F.col("e.text")), F.lit(False))).select(
-        F.col("id").alias(key), F.col("e.column").alias("column"),
+        F.col("id").alias("_k"), F.col("e.column").alias("column"),
         F.when(kind.isin(PII_KINDS), kind).otherwise(F.lit("other")).alias("pii_type"), F.col("e.text").alias("text"),
     )
+    ents = packed.select(key, "_k").distinct().join(ents, "_k").drop("_k")
     report = replies.select("batch_id", F.size("items").alias("items"), "provider", "_error")
     return ents, report
 
@@ -265,17 +278,15 @@ def redact_with_model(df: DataFrame, key: str, columns: list[str], factory: Clie
                       cache_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(redacted rows, model entities): pattern redaction plus every model-found entity text.
 
-    The model reads the whole original cells; its entity texts per row and
-    column (a handful each) are joined back by key and masked wherever they
-    occur in that cell, after the fixed patterns.
+    The model reads the whole original cells; its entity texts (a handful for
+    each row) are joined back by key and masked wherever they occur in any of
+    the columns, after the fixed patterns.
     """
     from lustra.operators import pii
 
     ents, _ = contextual_pii(df, key, columns, factory, cache_path=cache_path)
-    per = ents.groupBy(key).agg(
-        *[F.collect_set(F.when(F.col("column") == c, F.col("text"))).alias(f"_e{i}") for i, c in enumerate(columns)]
-    )
+    per = ents.groupBy(key).agg(F.collect_set("text").alias("_found"))
     joined = df.withColumn("_k", F.col(quote(key)).cast("string")).join(per.withColumnRenamed(key, "_k"), "_k", "left")
-    extra = {c: F.coalesce(F.col(f"_e{i}"), F.array().cast("array<string>")) for i, c in enumerate(columns)}
+    extra = {c: F.coalesce(F.col("_found"), F.array().cast("array<string>")) for c in columns}
     out = pii.redact(joined, columns, mask, extra).select(*[F.col(quote(c)) for c in df.columns])
     return out, ents

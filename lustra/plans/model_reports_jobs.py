@@ -122,8 +122,10 @@ def review_analysis(
     red_path = os.path.join(write_to, "redacted")
     redacted.write.mode("errorifexists").parquet(red_path)
     redacted = spark.read.parquet(red_path)
-    enriched, replies = tasks.enrich(redacted, "review_id", "review_text", factory, tasks.DEFAULT_OPERATIONS)
-    out = redacted.join(enriched, "review_id", "left").select(
+    # Texts are matched by content, as a review_id can have several.
+    keyed = redacted.withColumn("_text_key", F.sha2(F.coalesce("review_text", F.lit("")), 256))
+    enriched, replies = tasks.enrich(keyed, "_text_key", "review_text", factory, tasks.DEFAULT_OPERATIONS)
+    out = keyed.join(enriched, "_text_key", "left").select(
         *redacted.columns,
         *[F.coalesce(F.col(c), tasks.enrich_default(c)).alias(c) for c in ENRICH_COLUMNS],
         consistency_flag(F.col("rating"), F.col("sentiment_label")).alias("_consistency_flag"),

@@ -15,7 +15,7 @@ SALES_RANGES = {"quantity": (0, 10000), "unit_price": (0, 100000)}
 
 # local@domain.tld: one '@', something before it, a dotted part after it, no white space.
 _NOT_AT_OR_WS = "[^@" + WHITESPACE_CLASS[1:-1] + "]"
-EMAIL_SHAPE = f"^{_NOT_AT_OR_WS}+@{_NOT_AT_OR_WS}+\\.{_NOT_AT_OR_WS}+$"
+EMAIL_SHAPE = f"^{_NOT_AT_OR_WS}+@{_NOT_AT_OR_WS}+\\.{_NOT_AT_OR_WS}+\\z"
 
 
 def email_rule(c: Column) -> Column:

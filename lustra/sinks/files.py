@@ -67,7 +67,7 @@ def write_table(df: DataFrame, path: str, fmt: str | None = None) -> tuple[str,
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if fmt == "csv":
-        flat_for_csv(observed).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+        flat_for_csv(observed).write.mode("overwrite").option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     elif fmt == "parquet":
         observed.write.mode("overwrite").parquet(path)
     elif fmt == "ndjson":

@@ -56,7 +56,7 @@ def file_format(path: Column) -> Column:
 
 def _field_pattern(sep: str) -> str:
     s = re.escape(sep) if sep != "\t" else "\\t"
-    return s + '("(?:[^"]|"")*"|[^' + s + "]*)"
+    return s + '("(?:[^"]|"")*+"|[^' + s + "]*)"
 
 
 def split_fields(line: Column, sep: str) -> Column:
@@ -67,13 +67,13 @@ def split_fields(line: Column, sep: str) -> Column:
 def fields_well_formed(line: Column, fields: Column, sep: str) -> Column:
     """True when the fields cover the whole line and every quoted field is closed."""
     covers = F.concat_ws(sep, fields) == line
-    quoted_ok = F.forall(fields, lambda f: ~f.startswith('"') | f.rlike('^"(?:[^"]|"")*"$'))
+    quoted_ok = F.forall(fields, lambda f: ~f.startswith('"') | f.rlike('^"(?:[^"]|"")*+"$'))
     return covers & quoted_ok
 
 
 def unquote(f: Column) -> Column:
     inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(f.rlike('^"(?:[^"]|"")*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    return F.when(f.rlike('^"(?:[^"]|"")*+"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def _typed(value: Column, name: str) -> Column:
