@@ -10,6 +10,7 @@ executor-side call path as row-level requests.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,14 @@ def ask_once(spark: SparkSession, task: str, instructions: str, payload: dict, f
     return row["reply"], row["_error"]
 
 
-def _row_digest(df: DataFrame, max_chars: int | None = None) -> F.Column:
-    """The row as JSON text; ``max_chars`` optionally cuts each value."""
-    if max_chars is None:
-        return F.to_json(F.struct(*[F.col(quote(c)).cast("string").alias(c) for c in df.columns]))
-    return F.to_json(F.struct(*[F.substring(F.col(quote(c)).cast("string"), 1, max_chars).alias(c) for c in df.columns]))
+def _row_digest(df: DataFrame) -> F.Column:
+    """The row as JSON text."""
+    return F.to_json(F.struct(*[F.col(quote(c)).cast("string").alias(c) for c in df.columns]))
+
+
+def _unfenced(reply: str) -> str:
+    """The reply without a code fence, whatever language the fence names."""
+    return re.sub(r"\A\s*```\w*\s*|\s*```\s*\Z", "", reply)
 
 
 def explain_findings(rows: DataFrame, findings_of, key: list[str], factory: ClientFactory, batch_size: int = 10) -> DataFrame:
@@ -54,7 +58,7 @@ def explain_findings(rows: DataFrame, findings_of, key: list[str], factory: Clie
     fid = F.sha2(F.to_json(F.struct(*[F.col(quote(k)) for k in key], "detector", "column", "value")), 256)
     found = found.withColumn("_fid", fid)
     payload = F.to_json(F.struct(F.col("_fid").alias("id"), "column", "value", "anomaly_type", "severity", F.col("_row").alias("row")))
-    batches = batch_texts(found.select("_fid", payload.alias("_p")), "_fid", "_p", batch_size, max_chars=None)
+    batches = batch_texts(found.select("_fid", payload.alias("_p")), "_fid", "_p", batch_size)
     reqs = batches.select("batch_id", task_prompt("explain", EXPLAIN_INSTRUCTIONS, F.col("items")).alias("prompt"))
     replies = calls.complete(reqs, factory, ["batch_id"])
     items = parsing.result_items(parsing.reply_json(F.col("reply")))
@@ -86,7 +90,7 @@ def semantic_profile(spark: SparkSession, profile: DataFrame, dataset_name: str,
     by_name, dataset = {}, {"summary": "", "relationships": [], "recommendations": [], "_error": err}
     if reply is not None:
         try:
-            obj = json.loads(reply.strip().removeprefix("```json").removesuffix("```"))
+            obj = json.loads(_unfenced(reply))
             for c in obj.get("columns", []):
                 if isinstance(c, dict) and c.get("name"):
                     by_name[c["name"]] = c
@@ -97,7 +101,7 @@ def semantic_profile(spark: SparkSession, profile: DataFrame, dataset_name: str,
     for p in prof:
         c = by_name.get(p["column"], {})
         issues = [str(i) for i in (c.get("issues") or [])]
-        out.append((p["column"], c.get("semantic_type"), c.get("description") or "", issues, max(0, p["quality_score"] - 10 * len(issues))))
+        out.append((p["column"], c.get("semantic_type") or "", c.get("description") or "", issues, max(0, p["quality_score"] - 10 * len(issues))))
     return spark.createDataFrame(out, "column string, semantic_type string, description string, issues array<string>, quality_score int"), dataset
 
 
@@ -108,7 +112,7 @@ def quality_narrative(spark: SparkSession, df: DataFrame, scores: dict, dataset_
     obj = {}
     if reply is not None:
         try:
-            obj = json.loads(reply.strip().removeprefix("```json").removesuffix("```"))
+            obj = json.loads(_unfenced(reply))
         except ValueError:
             err = "unparsable reply"
     return spark.createDataFrame(
@@ -134,7 +138,7 @@ def match_schemas(spark: SparkSession, source: DataFrame, target: DataFrame, fac
     if reply is None:
         raise ModelCallError(f"schema matching failed: {err}")
     try:
-        obj = json.loads(reply.strip().removeprefix("```json").removesuffix("```"))
+        obj = json.loads(_unfenced(reply))
         maps = obj["mappings"] if isinstance(obj, dict) else obj
     except (ValueError, KeyError, TypeError) as exc:
         raise ModelCallError(f"unparsable schema mapping reply: {exc.__class__.__name__}") from exc
@@ -166,7 +170,7 @@ def semantic_validation(spark: SparkSession, df: DataFrame, factory: ClientFacto
     """
     keyed = df.withColumn("_rid", F.sha2(F.concat(_row_digest(df), F.lit("#"), F.monotonically_increasing_id().cast("string")), 256))
     keyed = keyed.select("_rid", _row_digest(df).alias("_row"))
-    batches = batch_texts(keyed, "_rid", "_row", batch_size, max_chars=None)
+    batches = batch_texts(keyed, "_rid", "_row", batch_size)
     nulls = df.agg(*[F.count_if(F.col(quote(c)).isNull()).alias(c) for c in df.columns]).collect()[0].asDict()
     header = {"context": context, "checklist": ["types", "ranges", "consistency"], "columns": [{"column": c, "nulls": n} for c, n in nulls.items()]}
     payload = F.struct(F.lit(json.dumps(header)).alias("table"), F.transform("items", lambda it: it["text"]).alias("rows"))
@@ -204,7 +208,7 @@ def transform_advice(spark: SparkSession, df: DataFrame, dataset_name: str, fact
     obj = {}
     if reply is not None:
         try:
-            obj = json.loads(reply.strip().removeprefix("```json").removesuffix("```"))
+            obj = json.loads(_unfenced(reply))
         except ValueError:
             err = "unparsable reply"
     transforms = [

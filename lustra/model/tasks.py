@@ -36,7 +36,7 @@ def task_prompt(task: str, instructions: str, payload: Column) -> Column:
     return F.concat(F.lit(f"TASK: {task}\n{instructions}\nINPUT:\n"), F.to_json(payload))
 
 
-def batch_texts(df: DataFrame, key: str, text: str, batch_size: int = 10, max_chars: int | None = None) -> DataFrame:
+def batch_texts(df: DataFrame, key: str, text: str, batch_size: int = 10) -> DataFrame:
     """Batches of (id, text) items: columns batch_id, items. Blank texts are left out.
 
     A key is sent once, with its first text in sort order; where texts of one
@@ -49,9 +49,8 @@ def batch_texts(df: DataFrame, key: str, text: str, batch_size: int = 10, max_ch
     buckets = max(1, math.ceil(n / KEYS_PER_BUCKET))
     b = F.pmod(F.xxhash64("id"), F.lit(buckets))
     ranked = base.withColumn("_b", b).withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("id")) - 1)
-    item_text = F.substring("text", 1, max_chars) if max_chars else F.col("text")
     grouped = ranked.groupBy("_b", F.floor(F.col("_rn") / batch_size).alias("_k")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("id"), item_text.alias("text")))).alias("items")
+        F.array_sort(F.collect_list(F.struct(F.col("id"), F.col("text")))).alias("items")
     )
     return grouped.select(F.concat_ws("-", F.col("_b").cast("string"), F.col("_k").cast("string")).alias("batch_id"), "items")
 
@@ -71,11 +70,11 @@ ENRICH_INSTRUCTIONS = (
 
 def enrichment_replies(
     df: DataFrame, key: str, text: str, factory: ClientFactory, operations=None, batch_size: int = 10,
-    language: str = "auto", cache_path: str | None = None, max_chars: int | None = None,
+    language: str = "auto", cache_path: str | None = None,
 ) -> DataFrame:
     """One row per batch: batch_id, items, reply fields (the call log of the enrichment)."""
     ops = list(operations or DEFAULT_OPERATIONS)
-    batches = batch_texts(df, key, text, batch_size, max_chars)
+    batches = batch_texts(df, key, text, batch_size)
     payload = F.struct(F.lit(ops).alias("operations"), F.lit(language).alias("language_hint"), F.col("items"))
     reqs = batches.select("batch_id", "items", task_prompt("enrich", ENRICH_INSTRUCTIONS, payload).alias("prompt"))
     return _run(reqs, factory, ["batch_id", "items"], cache_path)
@@ -125,18 +124,16 @@ OPERATION_FIELDS = {
 
 def enrich(
     df: DataFrame, key: str, text: str, factory: ClientFactory, operations=None, batch_size: int = 10,
-    language: str = "auto", cache_path: str | None = None, max_chars: int | None = None,
+    language: str = "auto", cache_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(one row per distinct key with the requested fields and ``_error``, call replies).
 
-    Whole texts are sent; ``max_chars`` optionally cuts each text to a prefix
-    for providers with small context windows. Null or blank texts get defaults
-    without a call.
+    Whole texts are sent. Null or blank texts get defaults without a call.
     """
     ops = list(operations or DEFAULT_OPERATIONS)
     fields = [f for op in ops for f in OPERATION_FIELDS[op]]
     # Replies feed two branches below; writing them once keeps each paid call to one.
-    replies = materialize(enrichment_replies(df, key, text, factory, ops, batch_size, language, cache_path, max_chars), "enrich-replies")
+    replies = materialize(enrichment_replies(df, key, text, factory, ops, batch_size, language, cache_path), "enrich-replies")
     parsed = parse_enrichment(replies)
     members = replies.select("batch_id", "_error", F.explode("items").alias("it")).select("batch_id", F.col("it.id").alias("id"), "_error")
     joined = members.join(parsed, ["batch_id", "id"], "left")
@@ -252,7 +249,7 @@ def contextual_pii(df: DataFrame, key: str, columns: list[str], factory: ClientF
     cells = F.to_json(F.struct(*[F.col(quote(c)) for c in columns]))
     # Keyed by what the cells hold: rows that share a key are all read, equal rows once.
     packed = df.select(F.col(quote(key)).cast("string").alias(key), F.sha2(cells, 256).alias("_k"), cells.alias("_cells"))
-    batches = batch_texts(packed, "_k", "_cells", batch_size, max_chars=None)
+    batches = batch_texts(packed, "_k", "_cells", batch_size)
     payload = F.struct(F.transform("items", lambda it: F.struct(it["id"].alias("id"), F.from_json(it["text"], "map<string,string>").alias("cells"))).alias("items"))
     reqs = batches.select("batch_id", "items", task_prompt("pii", PII_INSTRUCTIONS, payload).alias("prompt"))
     replies = materialize(_run(reqs, factory, ["batch_id", "items"], cache_path), "pii-replies")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lustra.functions.text import parse_decimal
-from lustra.model import tasks
+from lustra.model import reports, tasks
 from lustra.operators.invoices import json_object_line
 from lustra.plans.sales_validation import email_rule
 from lustra.sinks.files import read_table_file, write_table
@@ -64,3 +64,8 @@ def test_rows_that_share_a_key_are_all_read(spark):
     rows = spark.createDataFrame([("R1", "first text"), ("R1", "second text"), ("R1", "second text")], "review_id string, review_text string")
     batches = tasks.batch_texts(rows.withColumn("k", F.sha2("review_text", 256)), "k", "review_text")
     assert sorted(i.text for b in batches.collect() for i in b["items"]) == ["first text", "second text"]
+
+
+@pytest.mark.parametrize("fence", ["{}", "```json\n{}\n```", "```\n{}\n```"])
+def test_reply_in_any_fence(fence):
+    assert json.loads(reports._unfenced(fence.format('{"columns": []}'))) == {"columns": []}
