@@ -95,9 +95,9 @@ def _strip_sql(col: str) -> str:
 
 def _date_sql(col: str) -> str:
     return (
-        f"CASE WHEN regexp_full_match({col}, '{ISO_DATE_PATTERN[1:-1]}') THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) "
-        f"WHEN regexp_full_match({col}, '{US_DATE_PATTERN[1:-1]}') THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) "
-        f"WHEN regexp_full_match({col}, '{DMY_DATE_PATTERN[1:-1]}') THEN CAST(try_strptime({col}, '%d-%b-%Y') AS DATE) END"
+        f"CASE WHEN regexp_full_match({col}, '{ISO_DATE_PATTERN}') THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) "
+        f"WHEN regexp_full_match({col}, '{US_DATE_PATTERN}') THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) "
+        f"WHEN regexp_full_match({col}, '{DMY_DATE_PATTERN}') THEN CAST(try_strptime({col}, '%d-%b-%Y') AS DATE) END"
     )
 
 
