@@ -21,7 +21,6 @@ from lustra.llm.tables import documents, utf8
 WINDOW = 13
 #: Words of items in one automaton; each takes about 1 KB of a worker's memory.
 AUTOMATON_WORDS = 100_000
-RESULT = "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, spans array<array<int>>"
 #: ASCII letters in lower case and digits stay, other ASCII characters separate words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
