@@ -88,12 +88,14 @@ def test_fingerprints(docs, nothing):
 def test_toxicity(spark, docs, nothing):
     # Invented insults for the test.
     texts = [f"the {w} day {i} was fine and we went home" for i, w in enumerate(["good", "grumbledork", "long", "snorfhead"] * 60)]
-    rows = [(i, t, "en" if i % 3 else None, int("dork" in t or "head" in t)) for i, t in enumerate(texts)]
-    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int"))
+    rows = [(i, t, "en" if i % 3 else None) for i, t in enumerate(texts)]
+    marks = [(i, int("dork" in t or "head" in t)) for i, t in enumerate(texts)] + [(0, None), (None, 1), (999, 1)]
+    labels = spark.createDataFrame(marks, "doc_id bigint, toxic int")
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows + [(3, None, None)], "doc_id bigint, text string, lang string"), labels)
     assert model.score(b"what a grumbledork") > 0.5 > model.score(b"what a good day")
     scored = toxicity.score_toxicity(docs, model)
     assert scored.count() == len(ROWS) and scored.where("score between 0 and 1 and predicted = int(score >= 0.5) and not held_out").count() == len(ROWS)
-    untrained = toxicity.learn_toxicity(spark.createDataFrame([], "doc_id bigint, text string, lang string, toxic int"))
+    untrained = toxicity.learn_toxicity(docs, labels.limit(0))
     assert toxicity.score_toxicity(nothing, untrained).count() == 0 and 0 <= untrained.score(None) <= 1
 
 
