@@ -129,60 +129,75 @@ def usage_rollup(calls: DataFrame, ok: Column | None = None) -> DataFrame:
     )
 
 
-# A price list above this many rows is joined instead of inlined.
-INLINE_PRICE_ROWS = 10_000
+def match_prices(models: DataFrame, prices: DataFrame) -> DataFrame:
+    """The price row with the longest matching model prefix for each distinct ``provider`` and ``model``.
+
+    An empty prefix is the provider default. Of rows with one prefix, the
+    dearer one applies. A model is matched by looking up each of its prefixes,
+    so the cost does not depend on how many prices a provider has. Models that
+    no price matches are left out.
+    """
+    dearest = prices.groupBy("provider", "model_prefix").agg(F.max(F.struct("input_per_million", "output_per_million")).alias("_rates"))
+    lengths = F.sequence(F.lit(0), F.length("model"))
+    prefixes = F.transform(lengths, lambda n: F.substring(F.col("model"), F.lit(1), n))
+    probes = models.select("provider", "model").distinct().withColumn("model_prefix", F.explode(prefixes))
+    best = probes.join(dearest, ["provider", "model_prefix"]).groupBy("provider", "model").agg(
+        F.max(F.struct(F.length("model_prefix").alias("n"), "model_prefix", "_rates")).alias("_best")
+    )
+    return best.select("provider", "model", F.col("_best.model_prefix").alias("matched_prefix"), "_best._rates.*")
 
 
 def price_calls(calls: DataFrame, prices: DataFrame) -> DataFrame:
-    """Price each call by the longest matching model prefix of its provider.
+    """Price each call by the longest matching model prefix of its provider; cache hits are free.
 
-    An empty prefix is the provider default. Identical repeated price rows
-    count once. A small price list (the usual case) is inlined into one array
-    literal and matched per row with array functions, so the call log is
-    neither shuffled nor joined; a large one goes through a join and a
-    grouped pick.
+    Only the distinct models of the log are matched with prices. Their rates
+    are then joined back to the calls, which do not move if those are few.
     """
-    distinct_prices = prices.select("provider", "model_prefix", "input_per_million", "output_per_million").distinct()
-    n = distinct_prices.count()
-
-    def cost(p: Column) -> Column:
-        tokens = F.col("input_tokens") * p["input_per_million"] + F.col("output_tokens") * p["output_per_million"]
-        return F.when(F.col("cache_hit"), F.lit(0.0)).otherwise(tokens / 1_000_000.0)
-
-    if n <= INLINE_PRICE_ROWS:
-        rows = distinct_prices.collect()
-        table = F.array(
-            *[
-                F.struct(
-                    F.lit(r["provider"]).alias("provider"), F.lit(r["model_prefix"]).alias("model_prefix"),
-                    F.lit(float(r["input_per_million"])).alias("input_per_million"),
-                    F.lit(float(r["output_per_million"])).alias("output_per_million"),
-                )
-                for r in sorted(rows, key=lambda r: (r["provider"], -len(r["model_prefix"]), r["input_per_million"], r["output_per_million"]))
-            ]
-        ) if rows else F.array().cast("array<struct<provider:string,model_prefix:string,input_per_million:double,output_per_million:double>>")
-        # Sorted longest prefix first, so the first match is the longest.
-        best = F.get(F.filter(table, lambda p: (p["provider"] == F.col("provider")) & F.col("model").startswith(p["model_prefix"])), 0)
-        return calls.select(
-            "call_id", "model", best["model_prefix"].alias("matched_prefix"),
-            F.when(best.isNotNull(), cost(best)).alias("priced_cost_usd"),
-        )
-    matched = calls.join(
-        distinct_prices.withColumnRenamed("provider", "_pp"),
-        (F.col("provider") == F.col("_pp")) & F.col("model").startswith(F.col("model_prefix")),
-        "left",
+    rates = sized_broadcast(match_prices(calls, prices))
+    tokens = F.col("input_tokens") * F.col("input_per_million") + F.col("output_tokens") * F.col("output_per_million")
+    cost = F.when(F.col("cache_hit"), F.lit(0.0)).otherwise(tokens / 1_000_000.0)
+    return calls.join(rates, ["provider", "model"], "left").select(
+        "call_id", "model", "matched_prefix", F.when(F.col("matched_prefix").isNotNull(), cost).alias("priced_cost_usd")
     )
-    best = matched.groupBy("call_id").agg(
-        F.first("model").alias("model"), F.first("cache_hit").alias("cache_hit"),
-        F.first("input_tokens").alias("input_tokens"), F.first("output_tokens").alias("output_tokens"),
-        F.max_by(
-            F.struct("model_prefix", "input_per_million", "output_per_million"),
-            F.struct(F.length("model_prefix"), -F.col("input_per_million"), -F.col("output_per_million")),
-        ).alias("p"),
+
+
+def reconcile_costs(calls: DataFrame, prices: DataFrame) -> DataFrame:
+    """Logged cost of successful calls against the price list, per provider and model.
+
+    Tokens are summed before they are priced, so the log is grouped once and
+    never joined. Without a matching price, the listed cost is null.
+    """
+    billed = ~F.coalesce("cache_hit", F.lit(False)) & F.col("input_tokens").isNotNull() & F.col("output_tokens").isNotNull()
+    sums = calls.where("error is null").groupBy("provider", "model").agg(
+        F.count("*").alias("calls"),
+        F.count_if(F.col("cost_usd").isNull()).alias("calls_without_cost"),
+        F.coalesce(F.sum("cost_usd"), F.lit(0.0)).alias("logged_usd"),
+        F.coalesce(F.sum(F.when(billed, F.col("input_tokens"))), F.lit(0)).alias("_in"),
+        F.coalesce(F.sum(F.when(billed, F.col("output_tokens"))), F.lit(0)).alias("_out"),
+    )
+    listed = (F.col("_in") * F.col("input_per_million") + F.col("_out") * F.col("output_per_million")) / 1_000_000.0
+    return sums.join(match_prices(sums, prices), ["provider", "model"], "left").select(
+        "provider", "model", "calls", "calls_without_cost", "logged_usd", listed.alias("listed_usd"),
+        F.round(F.col("logged_usd") - listed, 8).alias("difference_usd"),
+    )
+
+
+def price_drift(catalog: DataFrame, sales: DataFrame) -> DataFrame:
+    """Products with several catalog prices, or sold at a price that the catalog does not have."""
+    listed = catalog.where("product_id is not null").groupBy("product_id").agg(
+        F.collect_set("price").alias("_prices"), F.min("price").alias("min_catalog_price"), F.max("price").alias("max_catalog_price")
+    )
+    off = (
+        sales.where("unit_price is not null").select("product_id", "transaction_id", "unit_price")
+        .join(sized_broadcast(listed.select("product_id", "_prices")), "product_id")
+        .where(~F.array_contains("_prices", F.col("unit_price")))
+        .groupBy("product_id").agg(
+            F.count_distinct("transaction_id").alias("_off"), F.min("unit_price").alias("min_off_price"), F.max("unit_price").alias("max_off_price")
+        )
     )
-    return best.select(
-        "call_id", "model", F.col("p.model_prefix").alias("matched_prefix"),
-        F.when(F.col("p.model_prefix").isNotNull(), cost(F.col("p"))).alias("priced_cost_usd"),
+    return listed.join(off, "product_id", "left").where((F.size("_prices") > 1) | F.col("min_off_price").isNotNull()).select(
+        "product_id", F.size("_prices").cast("bigint").alias("catalog_prices"), "min_catalog_price", "max_catalog_price",
+        F.coalesce("_off", F.lit(0)).cast("bigint").alias("off_catalog_transactions"), "min_off_price", "max_off_price",
     )
 
 
