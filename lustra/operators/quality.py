@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -88,17 +89,26 @@ def freshness_points(age_days: int) -> int:
     return 100
 
 
-def scan_quality(df: DataFrame, as_of: dt.datetime) -> QualityScan:
-    """All per-column quality counts of one table."""
+def distinct_rows(df: DataFrame) -> int:
+    """Number of distinct whole rows; text, bytes and nested values are shuffled as one digest."""
+    fixed = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.NumericType, T.BooleanType, *TEMPORAL_TYPES))]
+    others = [F.col(quote(c)) for c in df.columns if c not in fixed]
+    digest = [F.sha2(F.to_json(F.struct(*others), {"ignoreNullFields": "false"}), 256)] if others else []
+    return df.select(*[F.col(quote(c)) for c in fixed], *digest).distinct().count() if df.columns else 0
+
+
+def scan_quality(df: DataFrame, as_of: dt.datetime, dimensions: Collection[str] = tuple(DIMENSIONS)) -> QualityScan:
+    """The quality counts of one table that the given dimensions need; other scores mean nothing."""
     cols = df.columns
     schema = {f.name: f.dataType for f in df.schema.fields}
-    strings = [c for c in cols if isinstance(schema[c], T.StringType)]
-    numeric = [c for c in cols if isinstance(schema[c], WIDE_NUMERIC_TYPES)]
-    temporal = [c for c in cols if isinstance(schema[c], TEMPORAL_TYPES)]
+    checked = cols if "Completeness" in dimensions else []
+    strings = [c for c in cols if isinstance(schema[c], T.StringType) and "Consistency" in dimensions]
+    numeric = [c for c in cols if isinstance(schema[c], WIDE_NUMERIC_TYPES) and "Accuracy" in dimensions]
+    temporal = [c for c in cols if isinstance(schema[c], TEMPORAL_TYPES) and "Freshness" in dimensions]
     as_of_lit = F.lit(as_of).cast("timestamp_ntz")
 
     aggs = [F.count("*").alias("_rows")]
-    for i, c in enumerate(cols):
+    for i, c in enumerate(checked):
         aggs.append(F.count_if(F.col(quote(c)).isNull()).alias(f"n{i}"))
     for i, c in enumerate(strings):
         col = F.col(quote(c))
@@ -125,7 +135,7 @@ def scan_quality(df: DataFrame, as_of: dt.datetime) -> QualityScan:
     row = df.agg(*aggs).collect()[0]
 
     scan = QualityScan(rows=row["_rows"], columns=len(cols), temporal_columns=len(temporal))
-    scan.nulls = {c: row[f"n{i}"] for i, c in enumerate(cols)}
+    scan.nulls = {c: row[f"n{i}"] for i, c in enumerate(checked)}
     for i, c in enumerate(strings):
         n, up, low, pad = row[f"sn{i}"], row[f"su{i}"], row[f"sl{i}"], row[f"sp{i}"]
         if n < 2:
@@ -161,7 +171,8 @@ def scan_quality(df: DataFrame, as_of: dt.datetime) -> QualityScan:
         age = math.floor(secs / 86400)
         scan.freshness.append((c, latest, age, freshness_points(age)))
 
-    scan.distinct_rows = df.select(*[F.col(quote(c)) for c in cols]).distinct().count() if cols else 0
+    if "Uniqueness" in dimensions:
+        scan.distinct_rows = distinct_rows(df)
     return scan
 
 

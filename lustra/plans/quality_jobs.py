@@ -35,34 +35,34 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.dataset_profile(read_table(spark, data_dir, "reviews"), "reviews")
 
 
-def _scan(spark: SparkSession, data_dir: str, table: str = "transactions") -> quality.QualityScan:
-    return quality.scan_quality(read_table(spark, data_dir, table), AS_OF)
+def _scan(spark: SparkSession, data_dir: str, *dimensions: str) -> quality.QualityScan:
+    return quality.scan_quality(read_table(spark, data_dir, "transactions"), AS_OF, dimensions)
 
 
 def completeness_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts per column and the completeness score of the sales table."""
-    return spark.createDataFrame(quality.completeness_rows(_scan(spark, data_dir)), quality.COMPLETENESS_SCHEMA)
+    return spark.createDataFrame(quality.completeness_rows(_scan(spark, data_dir, "Completeness")), quality.COMPLETENESS_SCHEMA)
 
 
 def consistency_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casing and padding issues per string column and the consistency score."""
-    return spark.createDataFrame(quality.consistency_rows(_scan(spark, data_dir)), quality.CONSISTENCY_SCHEMA)
+    return spark.createDataFrame(quality.consistency_rows(_scan(spark, data_dir, "Consistency")), quality.CONSISTENCY_SCHEMA)
 
 
 def uniqueness_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct whole rows of the sales table and the uniqueness score."""
-    s = _scan(spark, data_dir)
+    s = _scan(spark, data_dir, "Uniqueness")
     return spark.createDataFrame([(s.rows, s.distinct_rows, s.rows - s.distinct_rows, s.uniqueness_score)], quality.UNIQUENESS_SCHEMA)
 
 
 def accuracy_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme outliers and unexpected negatives per numeric column, and the accuracy score."""
-    return spark.createDataFrame(quality.accuracy_rows(_scan(spark, data_dir)), quality.ACCURACY_SCHEMA)
+    return spark.createDataFrame(quality.accuracy_rows(_scan(spark, data_dir, "Accuracy")), quality.ACCURACY_SCHEMA)
 
 
 def freshness_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age of the latest value of each timestamp column and the freshness score."""
-    return spark.createDataFrame(quality.freshness_rows(_scan(spark, data_dir)), quality.FRESHNESS_SCHEMA)
+    return spark.createDataFrame(quality.freshness_rows(_scan(spark, data_dir, "Freshness")), quality.FRESHNESS_SCHEMA)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def table_quality_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Each table's scan is a few small jobs; running several at once keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        scans = list(pool.map(lambda t: (t, _scan(spark, data_dir, t)), SCANNED_TABLES))
+        scans = list(pool.map(lambda t: (t, quality.scan_quality(read_table(spark, data_dir, t), AS_OF)), SCANNED_TABLES))
     rows = [(t, name, score) for t, scan in scans for name, score in scan.scores().items()]
     return spark.createDataFrame(rows, "table_name string, name string, score int")
 
