@@ -144,10 +144,17 @@ def validate(
     nn = [c for c in not_null if c in df.columns]
     rg = [(c, lo, hi) for c, (lo, hi) in ranges.items() if c in df.columns]
     checks: list[tuple[str, Column, bool]] = []  # (name, failing-row predicate, flags rows)
+    texts: dict[str, str] = {}  # messages, with %d for the number of rows
+
+    def column_text(c: str) -> str:
+        return "Column '" + c.replace("%", "%%") + "'"
+
     for c in nn:
         checks.append((f"null_{c}", _c(c).isNull(), True))
+        texts[f"null_{c}"] = f"{column_text(c)} has %d null values"
     for c, lo, hi in rg:
         checks.append((f"{c}_out_of_range", F.coalesce(out_of_range(c, lo, hi), F.lit(False)), True))
+        texts[f"{c}_out_of_range"] = f"{column_text(c)}: %d values outside range [{lo}, {hi}]"
     warnings = []
     for c, fns in (rules or {}).items():
         for j, fn in enumerate(fns):
@@ -158,8 +165,10 @@ def validate(
                 warnings.append(f"rule {j} on {c!r} could not be evaluated: {exc.__class__.__name__}")
                 continue
             checks.append((f"rule_{c}_{j}", _c(c).isNotNull() & ~F.coalesce(ok, F.lit(False)), True))
+            texts[f"rule_{c}_{j}"] = f"{column_text(c)}: %d values break rule {j}"
     if total_check:
         checks.append(("total_mismatches", total_mismatch(), False))
+        texts["total_mismatches"] = "%d rows where total ≠ quantity × unit_price"
     flag = F.lit(False)
     for _, pred, flags in checks:
         if flags:
@@ -171,9 +180,10 @@ def validate(
     for name, _, _ in checks:
         valid = valid & (F.col(name) == 0)
     summary = summary.withColumn("is_valid", valid)
-    msgs = [
-        F.when(F.col(name) > 0, F.struct(F.lit(name).alias("check"), F.lit("error").alias("level"), F.format_string(f"{name}: %d rows", F.col(name)).alias("message")))
+    failures = [
+        F.struct(F.lit(name).alias("check_name"), F.lit("error").alias("level"), F.format_string(texts[name], F.col(name)).alias("message"), F.col(name).alias("failed_rows"))
         for name, _, _ in checks
     ]
-    messages = summary.select(F.inline(F.filter(F.array(*msgs), lambda x: x.isNotNull()))) if msgs else df.sparkSession.createDataFrame([], "check string, level string, message string")
+    schema = "check_name string, level string, message string, failed_rows bigint"
+    messages = summary.select(F.inline(F.array(*failures))).where("failed_rows > 0") if failures else df.sparkSession.createDataFrame([], schema)
     return ValidationResult(summary, rows, messages, warnings)

@@ -58,7 +58,7 @@ def _finish(rows: DataFrame, findings: DataFrame, validation: DataFrame, name: s
         outputs["findings"] = files.write_table(findings, os.path.join(write_to, "findings.csv"), "csv")
         rows = rows.sparkSession.read.parquet(rows_path)
     if table:
-        outputs["table"] = tables.load_new_table(rows, table, os.path.join(write_to or "", "table") if write_to else None)
+        outputs["table"] = tables.load_table(rows, table, "replace", os.path.join(write_to, "table") if write_to else None)
     from concurrent.futures import ThreadPoolExecutor
 
     # The two reports are independent scans of the written rows; run them side by side.
@@ -75,8 +75,7 @@ def _finish(rows: DataFrame, findings: DataFrame, validation: DataFrame, name: s
 def sales_audit_job(spark: SparkSession, data_dir: str, write_to: str | None = None, table: str | None = None) -> AuditResult:
     """Clean, validate and anomaly-check the sales rows; optionally write every output.
 
-    With ``table``, the audited rows are also loaded into a new catalog table
-    whose name starts with that prefix.
+    With ``table``, the audited rows also replace the catalog table of that name.
     """
     cleaned = materialize(clean_sales(read_table(spark, data_dir, "transactions")), "sales-audit-clean")
     checked = v.validate(cleaned, not_null=SALES_REQUIRED, ranges=SALES_RANGES, total_check=True)

@@ -96,7 +96,7 @@ def invoice_intake(spark: SparkSession, data_dir: str, factory=offline_chain, wr
     records_path = os.path.join(write_to, "records")
     out.write.mode("errorifexists").parquet(records_path)
     out = spark.read.parquet(records_path)
-    tables.load_new_table(out, "invoice_records", os.path.join(write_to, "table"))
+    tables.load_table(out, "invoice_records", "replace", os.path.join(write_to, "table"))
     files.write_table(out, os.path.join(write_to, "records.csv"), "csv")
     files.write_table(invoices.totals(ok), os.path.join(write_to, "totals.parquet"), "parquet")
     files.write_table(calls.call_log(replies, "invoice_intake"), os.path.join(write_to, "call_log.parquet"), "parquet")
@@ -134,7 +134,7 @@ def review_analysis(
     result_path = os.path.join(write_to, "reviews")
     out.write.mode("errorifexists").parquet(result_path)
     out = spark.read.parquet(result_path)
-    tables.load_new_table(out, "reviews_enriched", os.path.join(write_to, "table"))
+    tables.load_table(out, "reviews_enriched", "replace", os.path.join(write_to, "table"))
     files.write_table(out, os.path.join(write_to, "reviews.csv"), "csv")
     for c in ["sentiment_label", "category", "detected_language"]:
         files.write_table(relational.value_distribution(out, c), os.path.join(write_to, f"distribution_{c}"), "parquet")
@@ -150,7 +150,7 @@ def multisource_integration(spark: SparkSession, data_dir: str, factory=offline_
     out_path = os.path.join(write_to, "integrated")
     files.write_table(rows, out_path, "parquet")
     rows = spark.read.parquet(out_path)
-    tables.load_new_table(rows, "sales_integrated", os.path.join(write_to, "table"))
+    tables.load_table(rows, "sales_integrated", "replace", os.path.join(write_to, "table"))
     inventory = api_inventory_ingest(spark, data_dir).drop("start", "page_no", "record_no")
     mapping, _ = reports.match_schemas(spark, inventory, read_table(spark, data_dir, "transactions"), factory)
     files.write_table(mapping, os.path.join(write_to, "schema_mapping"), "parquet")

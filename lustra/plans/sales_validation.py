@@ -27,6 +27,11 @@ def validate_sales(df: DataFrame) -> v.ValidationResult:
     return v.validate(df, not_null=SALES_REQUIRED, ranges=SALES_RANGES, total_check=True)
 
 
+def validation_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed checks of the sales validation, with a message for people to read."""
+    return validate_sales(read_table(spark, data_dir, "transactions")).messages
+
+
 def null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of the required sales columns (rows are flagged by the operator)."""
     report, _ = v.null_check(read_table(spark, data_dir, "transactions"), SALES_REQUIRED, "_null_failed")

@@ -53,3 +53,37 @@ def test_value_distribution_ranks_ties_by_value_nulls_last(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("a",), ("b",), (None,), ("c",)], "v string")
     got = [tuple(r) for r in relational.value_distribution(df, "v").orderBy("rank").collect()]
     assert got == [("a", 2, 1), ("b", 2, 2), (None, 2, 3), ("c", 1, 4)]
+
+
+def test_validation_messages_name_column_and_count(spark):
+    from lustra.operators import validate as v
+
+    rows = spark.createDataFrame([(None, 5, 1.0, 5.0), (None, 20000, 1.0, 1.0), ("x", 1, 1.0, 1.0)], "date string, quantity int, unit_price double, total double")
+    result = v.validate(rows, not_null=["date"], ranges={"quantity": (0, 10000), "unit_price": (0, 9)}, total_check=True)
+    assert {tuple(r) for r in result.messages.collect()} == {
+        ("null_date", "error", "Column 'date' has 2 null values", 2),
+        ("quantity_out_of_range", "error", "Column 'quantity': 1 values outside range [0, 10000]", 1),
+        ("total_mismatches", "error", "1 rows where total ≠ quantity × unit_price", 1),
+    }
+
+
+def test_invoice_issue_summary_agrees_with_the_audit(spark, data_root):
+    from lustra.plans import documents_pii as q
+
+    folder = f"{data_root}/sf0.01"
+    found, readable = q.invoice_audit(spark, folder).collect(), q.invoice_records(spark, folder).count()
+    expected = {
+        (kind, severity, len(ids), len(set(ids)), len(set(ids)) / readable)
+        for kind, severity in {(r.type, r.severity) for r in found}
+        for ids in [[r.scan_id for r in found if (r.type, r.severity) == (kind, severity)]]
+    }
+    assert {tuple(r) for r in q.invoice_issue_summary(spark, folder).collect()} == expected
+
+
+def test_replaced_table_keeps_one_table_and_former_readers(spark, tmp_path):
+    from lustra.sinks.tables import load_table
+
+    load_table(spark.range(3), "replaced_twice", "replace", str(tmp_path / "first"))
+    former = spark.read.parquet(str(tmp_path / "first"))
+    assert load_table(spark.range(5), "replaced_twice", "replace", str(tmp_path / "second")) == (True, 5, 5)
+    assert spark.table("replaced_twice").count() == 5 and former.count() == 3
