@@ -8,6 +8,10 @@ built from SQL functions.
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +34,6 @@ STATEMENTS = (
 )
 #: Files that state the licence of all that lies beside and below them.
 LICENSE_FILES = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
-#: Words in more of the documents than this say nothing about licences.
-COMMON = 0.05
 
 
 def _words(text: Column) -> Column:
@@ -39,49 +41,66 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"), F.lit(0))
 
 
-def _length(weights: Column) -> Column:
-    return F.sqrt(F.sum(weights * weights))
+def _counted(text: str) -> Counter[str]:
+    """The words of a statement, as ``_words`` finds them."""
+    return Counter(re.findall(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*", text.lower()))
+
+
+def _rarity(held: int, total: int) -> float:
+    """Smoothed inverse frequency: 1 for what all hold, more for what fewer do."""
+    return 1 + math.log((total + 1) / (held + 1))
+
+
+def _telling(vector: dict[str, float], least: float) -> set[str]:
+    """Words of a vector of length 1 of which any text must hold one for a cosine of ``least``."""
+    chosen: set[str] = set()
+    rest = 1.0
+    for word, weight in sorted(vector.items(), key=lambda w: (-w[1], w[0])):
+        if rest < least * least - 1e-6:
+            break
+        chosen.add(word)
+        rest -= weight * weight
+    return chosen
 
 
 def stated_licenses(files: DataFrame, least: float = 0.7) -> DataFrame:
     """The licence that a line of each file states best: ``path``, ``license``, ``similarity``.
 
     ``similarity`` is the cosine, at least ``least``; of equal ones the first
-    identifier counts. A word weighs the logarithm of the inverse share of the
-    files that hold it, a word of no statement as much as one that a single
-    file holds, and common words nothing. Files without a path or a statement
-    are not in the result. Files with one path count as one file.
+    identifier counts. A word weighs more the fewer files and the fewer
+    licences' statements hold it, but never nothing, so that a licence which
+    most files state is still found in them. Files without a path or a
+    statement are not in the result. Files with one path count as one file.
     """
     spark = files.sparkSession
-    statements = spark.createDataFrame(list(enumerate(STATEMENTS)), "statement int, of struct<license string, text string>").select(
-        "statement", "of.license", F.explode(_words(F.col("of.text"))).alias("word"))
-    vocabulary = F.broadcast(statements.select("word").distinct())
+    statements = [(name, _counted(text)) for name, text in STATEMENTS]
+    users = Counter(w for _, w in {(name, w) for name, words in statements for w in words})
+    vocabulary = F.broadcast(spark.createDataFrame([(w,) for w in sorted(users)], "word string"))
     held = files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(vocabulary, "word").groupBy("word").count()
-    total = max(files.count(), 1)
     # One row for each word of the statements above.
     counts = {r["word"]: r["count"] for r in held.collect()}
-    common = [w for w, n in counts.items() if n > max(COMMON * total, 10)]
-    rarest = F.log(F.lit(total + 1.0))
-    known = spark.createDataFrame([(w, float(n)) for w, n in counts.items() if w not in common], "word string, n double")
-    weights = statements.where(~F.col("word").isin(common)).join(F.broadcast(known), "word", "left").groupBy("statement", "license", "word").agg(
-        (F.count("*") * (rarest - F.log(F.coalesce(F.first("n"), F.lit(1.0))))).alias("weight"))
-    lengths = weights.groupBy("statement").agg(_length(F.col("weight")).alias("length"))
-    weights = F.broadcast(weights.join(lengths, "statement"))
-
-    lines = files.where("path is not null").select("path", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = lines.select("path", "line_no", "line", F.explode(_words(F.col("line"))).alias("word"))
-    # Only lines with a telling word of some statement go on, and few have one.
-    found = words.join(F.broadcast(known), "word").groupBy("path", "line_no", F.col("line")).agg(F.collect_list(F.struct("word", "n")).alias("telling"))
-    others = F.size(F.filter(_words(F.col("line")), lambda w: ~w.isin(common))) - F.size("telling")
-    found = found.withColumn("others", others * rarest * rarest).select("path", "line_no", "others", F.explode("telling").alias("of")).groupBy("path", "line_no", "others", "of.word").agg(
-        (F.count("*") * (rarest - F.log(F.first("of.n")))).alias("own"))
-    found = found.select("path", "line_no", "word", "own", "others")
-    sizes = found.groupBy("path", "line_no").agg(F.sqrt(F.sum(F.col("own") * F.col("own")) + F.first("others")).alias("size"))
-    alike = found.join(weights, "word").groupBy("path", "line_no", "statement", "license").agg((F.sum(F.col("own") * F.col("weight")) / F.first("length")).alias("product"))
-    similarity = F.round(F.col("product") / F.col("size"), 6)
+    total, names = max(files.count(), 1), len({name for name, _ in statements})
+    weights = {w: _rarity(counts.get(w, 0), total) * _rarity(n, names) for w, n in users.items()}
+    other = _rarity(0, total) * _rarity(0, names)
+    vectors = []
+    for _, words in statements:
+        length = math.sqrt(sum((n * weights[w]) ** 2 for w, n in words.items()))
+        vectors.append({w: n * weights[w] / length for w, n in words.items()})
+    known = F.broadcast(spark.createDataFrame(sorted(weights.items()), "word string, weight double"))
+    stated = F.broadcast(spark.createDataFrame(
+        [(i, name, w, x) for i, ((name, _), vector) in enumerate(zip(statements, vectors, strict=True)) for w, x in vector.items()], "statement int, license string, word string, share double"))
+    telling = F.array(*map(F.lit, sorted(set().union(*(_telling(v, least) for v in vectors)))))
+
+    # Only lines with a telling word of some statement can be like it, and few have one.
+    lines = files.where("path is not null").where(F.arrays_overlap(_words(F.col("text")), telling)).select("path", F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.select("path", F.md5("line").alias("line"), _words(F.col("line")).alias("words")).where(F.arrays_overlap("words", telling))
+    words = lines.select("path", "line", F.explode("words").alias("word")).groupBy("path", "line", "word").count().join(known, "word", "left")
+    words = words.select("path", "line", "word", (F.col("count") * F.coalesce("weight", F.lit(other))).alias("own"))
+    sized = words.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("size"), F.collect_list(F.struct("word", "own")).alias("of"))
+    alike = sized.select("path", "line", "size", F.explode("of").alias("of")).select("path", "line", "size", "of.*").join(stated, "word")
+    alike = alike.groupBy("path", "line", "statement", "license").agg(F.round(F.sum(F.col("own") * F.col("share")) / F.first("size"), 6).alias("similarity"))
     return (
-        alike.join(sizes, ["path", "line_no"]).select("path", "license", similarity.alias("similarity")).where(F.col("similarity") >= least)
-        .groupBy("path").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "license")).alias("best"))
+        alike.where(F.col("similarity") >= least).groupBy("path").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "license")).alias("best"))
         .select("path", "best.license", (-F.col("best.order")).alias("similarity"))
     )
 

@@ -152,6 +152,14 @@ def test_licenses(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id bigint, path string, text string")).count() == 0
 
 
+def test_a_licence_that_most_files_state(spark):
+    # Made-up files: most carry one header, some others state another licence or none.
+    headers = ["Released under the MIT License."] * 7 + ["Licensed under the Apache License, Version 2.0.", "Released under the Foo License.", "under the license"]
+    files = [(i, f"src/{i}.py", f"# {headers[i % 10]}\nvalue_{i} = {i}") for i in range(400)]
+    found = {r.path: r.license for r in licenses.stated_licenses(spark.createDataFrame(files, "doc_id bigint, path string, text string")).collect()}
+    assert found == {path: "MIT" if i % 10 < 7 else "Apache-2.0" for i, path, _ in files if i % 10 < 8}
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
