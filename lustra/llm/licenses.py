@@ -1,9 +1,10 @@
 """Which licence each file of a source tree is under.
 
-Lines of a file are compared with the usual statements of known licences by
-the cosine of their TF-IDF vectors. A file without a statement of its own
-inherits from the licence file in the nearest directory above it. Everything is
-built from SQL functions.
+Lines, paragraphs and comments of a file, and licence files as a whole, are
+compared with the usual statements, headers and texts of known licences by the
+cosine of their TF-IDF vectors. A file without a statement of its own inherits
+from the licence file in the nearest directory above it. Everything is built
+from SQL functions.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,46 @@ STATEMENTS = (
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License "
+    "as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License for more details. "
+    "You should have received a copy of the GNU {0}General Public License along with this program. If not, see <https://www.gnu.org/licenses/>.",
+)
+_CREATIVE_COMMONS = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons "
+    "{0} 4.0 International Public License (\"Public License\"). To the extent this Public License may be interpreted as a contract, You are "
+    "granted the Licensed Rights in consideration of Your acceptance of these terms and conditions, and the Licensor grants You such rights in "
+    "consideration of benefits the Licensor receives from making the Licensed Material available under these terms and conditions.",
+)
+#: The paragraphs of standard headers. The first names the licence, and may stand alone.
+HEADERS = (
+    ("Apache-2.0", (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at",
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the "
+        "License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
+        "for the specific language governing permissions and limitations under the License.",
+    )),
+    ("CC-BY-4.0", tuple(t.format("Attribution") for t in _CREATIVE_COMMONS)),
+    ("CC-BY-NC-4.0", tuple(t.format("Attribution-NonCommercial") for t in _CREATIVE_COMMONS)),
+    ("CC-BY-SA-4.0", tuple(t.format("Attribution-ShareAlike") for t in _CREATIVE_COMMONS)),
+    ("GPL-2.0", tuple(t.format("", 2) for t in _GNU)),
+    ("GPL-3.0", tuple(t.format("", 3) for t in _GNU)),
+    ("LGPL-3.0", tuple(t.format("Lesser ", 3) for t in _GNU)),
+    ("MPL-2.0", (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    )),
+)
+#: Licences whose whole texts files carry as headers.
+SHORT = ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")
+#: Licences whose whole texts only licence files carry.
+LONG = ("Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0")
+#: Block comments, and lines outside comments.
+COMMENTS = r"(?s)/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\"|'''.*?'''"
+CODE = r"(?md)^(?![ \t\r]*+(?:#|//|--|;|%|\*|\n|\z))[^\n]++"
 #: Files that state the licence of all that lies beside and below them.
 LICENSE_FILES = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
 
@@ -41,6 +83,17 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"), F.lit(0))
 
 
+def license_text(name: str) -> str:
+    """The whole text of a licence in ``SHORT`` or ``LONG``."""
+    return (Path(__file__).parent / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+def _pieces(text: Column) -> Column:
+    """A file's lines, its paragraphs, its block comments and its runs of comment lines."""
+    comments = F.regexp_extract_all(text, F.lit(COMMENTS), F.lit(0))
+    return F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[^\p{L}0-9]*\n"), comments, F.split(text, CODE)))
+
+
 def _counted(text: str) -> Counter[str]:
     """The words of a statement, as ``_words`` finds them."""
     return Counter(re.findall(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*", text.lower()))
@@ -64,7 +117,9 @@ def _telling(vector: dict[str, float], least: float) -> set[str]:
 
 
 def stated_licenses(files: DataFrame, least: float = 0.7) -> DataFrame:
-    """The licence that a line of each file states best: ``path``, ``license``, ``similarity``.
+    """The licence that a piece of each file states best: ``path``, ``license``, ``similarity``.
+
+    Pieces are lines, paragraphs and comments, and the whole of a licence file.
 
     ``similarity`` is the cosine, at least ``least``; of equal ones the first
     identifier counts. A word weighs more the fewer files and the fewer
@@ -73,7 +128,9 @@ def stated_licenses(files: DataFrame, least: float = 0.7) -> DataFrame:
     statement are not in the result. Files with one path count as one file.
     """
     spark = files.sparkSession
-    statements = [(name, _counted(text)) for name, text in STATEMENTS]
+    headers = [(name, text) for name, parts in HEADERS for text in dict.fromkeys((parts[0], " ".join(parts)))]
+    anywhere = [*STATEMENTS, *headers, *((name, license_text(name)) for name in SHORT)]
+    statements = [(name, _counted(text)) for name, text in [*anywhere, *((name, license_text(name)) for name in LONG)]]
     users = Counter(w for _, w in {(name, w) for name, words in statements for w in words})
     vocabulary = F.broadcast(spark.createDataFrame([(w,) for w in sorted(users)], "word string"))
     held = files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(vocabulary, "word").groupBy("word").count()
@@ -89,16 +146,18 @@ def stated_licenses(files: DataFrame, least: float = 0.7) -> DataFrame:
     known = F.broadcast(spark.createDataFrame(sorted(weights.items()), "word string, weight double"))
     stated = F.broadcast(spark.createDataFrame(
         [(i, name, w, x) for i, ((name, _), vector) in enumerate(zip(statements, vectors, strict=True)) for w, x in vector.items()], "statement int, license string, word string, share double"))
-    telling = F.array(*map(F.lit, sorted(set().union(*(_telling(v, least) for v in vectors)))))
-
-    # Only lines with a telling word of some statement can be like it, and few have one.
-    lines = files.where("path is not null").where(F.arrays_overlap(_words(F.col("text")), telling)).select("path", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("path", F.md5("line").alias("line"), _words(F.col("line")).alias("words")).where(F.arrays_overlap("words", telling))
-    words = lines.select("path", "line", F.explode("words").alias("word")).groupBy("path", "line", "word").count().join(known, "word", "left")
-    words = words.select("path", "line", "word", (F.col("count") * F.coalesce("weight", F.lit(other))).alias("own"))
-    sized = words.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("size"), F.collect_list(F.struct("word", "own")).alias("of"))
-    alike = sized.select("path", "line", "size", F.explode("of").alias("of")).select("path", "line", "size", "of.*").join(stated, "word")
-    alike = alike.groupBy("path", "line", "statement", "license").agg(F.round(F.sum(F.col("own") * F.col("share")) / F.first("size"), 6).alias("similarity"))
+    telling = F.array(*map(F.lit, sorted(set().union(*(_telling(v, least) for v in vectors[: len(anywhere)])))))
+
+    # Only pieces with a telling word of some statement can be like it, and few have one. Licence files are read whole.
+    whole = F.substring_index("path", "/", -1).rlike(LICENSE_FILES)
+    likely = files.where("path is not null").where(whole | F.arrays_overlap(_words(F.col("text")), telling))
+    pieces = likely.select("path", F.explode(_pieces(F.col("text"))).alias("piece")).select("path", "piece", _words(F.col("piece")).alias("words")).where(F.arrays_overlap("words", telling))
+    pieces = pieces.unionByName(likely.where(whole).select("path", F.col("text").alias("piece"), _words(F.col("text")).alias("words")))
+    words = pieces.select("path", F.md5("piece").alias("piece"), F.explode("words").alias("word")).groupBy("path", "piece", "word").count().join(known, "word", "left")
+    words = words.select("path", "piece", "word", (F.col("count") * F.coalesce("weight", F.lit(other))).alias("own"))
+    sized = words.groupBy("path", "piece").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("size"), F.collect_list(F.struct("word", "own")).alias("of"))
+    alike = sized.select("path", "piece", "size", F.explode("of").alias("of")).select("path", "piece", "size", "of.*").join(stated, "word")
+    alike = alike.groupBy("path", "piece", "statement", "license").agg(F.round(F.sum(F.col("own") * F.col("share")) / F.first("size"), 6).alias("similarity"))
     return (
         alike.where(F.col("similarity") >= least).groupBy("path").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "license")).alias("best"))
         .select("path", "best.license", (-F.col("best.order")).alias("similarity"))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -160,6 +161,20 @@ def test_a_licence_that_most_files_state(spark):
     assert found == {path: "MIT" if i % 10 < 7 else "Apache-2.0" for i, path, _ in files if i % 10 < 8}
 
 
+def test_licence_texts_and_headers(spark):
+    # Made-up files around the usual texts and headers of licences.
+    body = lambda name: textwrap.fill(licenses.license_text(name).split("\n\n", 2 if name in ("MIT", "ISC") else 1)[-1], 70)
+    gnu = "/* tool.c - sorts things\n   Copyright (C) 2020 Ann\n\n   This program is free software; you can redistribute it and/or modify\n   it under the terms of the GNU General Public License as published by\n   the Free Software Foundation; either version {} of the License, or\n   (at your option) any later version.  */\nint main() {{}}\n"
+    files = {f"{name}/LICENSE": (name, "Copyright (c) 2020 Ann Example\n\n" + body(name)) for name in licenses.SHORT}
+    files |= {f"{name}/COPYING": (name, licenses.license_text(name)) for name in licenses.LONG}
+    files |= {f"{name}/x.py": (name, "#!/usr/bin/python\n# Copyright (c) 2020 Ann\n#\n" + textwrap.indent(body(name), "# ") + "\n\nimport os\nprint(os.name)\n") for name in licenses.SHORT}
+    files |= {f"gnu{n}.c": (f"GPL-{n}.0", gnu.format(n)) for n in (2, 3)}
+    files |= {f"plain/{i}.py": (None, f"# Reads the file with number {i} and copies it\nrun({i})") for i in range(50)}
+    rows = [(path, text) for path, (_, text) in files.items()]
+    found = {r.path: r.license for r in licenses.stated_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: name for path, (name, _) in files.items() if name}
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
