@@ -8,6 +8,7 @@ at least ``window`` words count, and whole items that are shorter.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -185,21 +186,57 @@ def contaminated(n_hit: str = "n_hit", n_words: str = "n_words", share: int = 20
     return (F.col(n_hit) > 0) & (share * F.col(n_hit) >= F.col(n_words))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, share: int = 20) -> DataFrame:
-    """The documents, all columns kept, of which less than one word in ``share`` is benchmark text."""
+def _rewrite(docs: DataFrame, items: DataFrame, window: int, change: Callable[[bytes, Callable], bytes | None]) -> DataFrame:
+    """The documents with ``change(text, find)`` as text, without those for which that is null; null texts stay.
+
+    ``find`` gives the joined passages of benchmark items in a list of words.
+    """
     at = docs.columns.index("text")
     automata = [docs.sparkSession.sparkContext.broadcast(a) for a in item_automata(items, window)]
 
-    def clean(text: bytes | None) -> bool:
-        text = words(text)
-        hit = sum(end - start for start, end in _hit_words([p[:2] for a in automata for p in a.value.passages(text)]))
-        return not hit or share * hit < len(text)
+    def find(text: list[bytes]) -> list[list[int]]:
+        return _hit_words([p[:2] for a in automata for p in a.value.passages(text)])
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(list(map(clean, utf8(batch.column(at)))), pa.bool_()))
+            old = utf8(batch.column(at))
+            new = [None if t is None else change(t, find) for t in old]
+            texts = pa.array(new, pa.binary()).cast(batch.schema.field(at).type)
+            kept = pa.array([t is None or n is not None for t, n in zip(old, new, strict=True)], pa.bool_())
+            yield batch.set_column(at, batch.schema.field(at), texts).filter(kept)
+
+    return docs.mapInArrow(rewrite, docs.schema)
+
+
+def _is_clean(text: bytes, find: Callable, share: int) -> bool:
+    text = words(text)
+    hit = sum(end - start for start, end in find(text))
+    return not hit or share * hit < len(text)
+
+
+def cut_passages(text: bytes, find: Callable[[list[bytes]], list[list[int]]], least: int = WINDOW) -> bytes:
+    """The text without the passages of at least ``least`` words, each cut up to the word that follows it.
+
+    What a cut brings together is searched again.
+    """
+    while spans := [s for s in find(words(text)) if s[1] - s[0] >= least]:
+        starts = [m.start() for m in re.finditer(rb"[^ ]+", text.translate(WORD_BYTES))] + [len(text)]
+        kept, at = [], 0
+        for start, end in spans:
+            kept.append(text[at : starts[start]])
+            at = starts[end]
+        text = b"".join([*kept, text[at:]])
+    return text
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, share: int = 20) -> DataFrame:
+    """The documents, all columns kept, of which less than one word in ``share`` is benchmark text."""
+    return _rewrite(docs, items, window, lambda text, find: text if _is_clean(text, find, share) else None)
+
 
-    return docs.mapInArrow(keep, docs.schema)
+def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, share: int = 20, least: int = WINDOW) -> DataFrame:
+    """The documents that ``drop_contaminated`` keeps, without their benchmark passages of at least ``least`` words."""
+    return _rewrite(docs, items, window, lambda text, find: cut_passages(text, find, least) if _is_clean(text, find, share) else None)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,19 @@ def test_decontamination(spark, docs, nothing):
     assert contamination.find_items(docs, items.where("false")).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_passages_are_cut_out_of_long_documents(spark):
+    # Made-up documents: each filler word occurs once.
+    filler = lambda a, b: " ".join(f"wörd{i}" for i in range(a, b))
+    item = " ".join(f"item{i}" for i in range(40))
+    rows = [
+        (1, f"{filler(0, 900)}. {item.upper()}! {filler(900, 1800)}", "a"), (2, f"{filler(0, 50)} {item}", "b"), (3, None, "c"), (4, f"{filler(0, 999)} two words.", "d"),
+        (5, f"{filler(0, 1900)} {item[: item.index('item20')]}{item} {item[item.index('item20') :]}", "e"), (6, filler(0, 9), "f"),
+    ]
+    items = spark.createDataFrame([("a", item), ("b", "two words")], "item_id string, text string")
+    cleaned = contamination.remove_items(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), items)
+    assert sorted(map(tuple, cleaned.collect())) == [(1, f"{filler(0, 900)}. {filler(900, 1800)}", "a"), *rows[2:4], (5, filler(0, 1900) + " ", "e"), rows[5]]
+
+
 def test_fingerprints(docs, nothing):
     rows = fingerprints.compare_neighbours(docs).collect()
     order = sorted(((i if i is not None else -(1 << 63), t) for i, t in ROWS), key=lambda r: (-r[0], (r[1] is not None, r[1] or "")))
