@@ -149,6 +149,17 @@ def enrich(
     return out, replies
 
 
+def enrich_texts(df: DataFrame, key: str, text: str, factory: ClientFactory, operations=None, **options) -> tuple[DataFrame, DataFrame]:
+    """As ``enrich``, with one row per distinct pair of key and text, so that each text of a key is enriched.
+
+    Requests hold each distinct text once, keyed by its digest.
+    """
+    pairs = df.select(F.col(quote(key)).cast("string").alias(key), F.col(quote(text)).alias(text)).distinct()
+    pairs = pairs.withColumn("_text_key", F.sha2(F.coalesce(F.col(quote(text)), F.lit("")), 256))
+    answered, replies = enrich(pairs, "_text_key", text, factory, operations, **options)
+    return pairs.join(answered, "_text_key").drop("_text_key"), replies
+
+
 STRUCTURED_INSTRUCTIONS = "Classify the sentiment of the text. Reply with JSON matching the schema."
 
 

@@ -71,8 +71,9 @@ def _enrich(spark, data_dir, ops, factory):
 
 
 def review_enrichment(spark: SparkSession, data_dir: str, factory=offline_chain) -> DataFrame:
-    """Sentiment, entities, topic and language of every review, batched ten texts per request."""
-    return _enrich(spark, data_dir, tasks.DEFAULT_OPERATIONS, factory)
+    """Sentiment, entities, topic and language of every text of every review, batched ten texts per request."""
+    out, _ = tasks.enrich_texts(read_table(spark, data_dir, "reviews"), "review_id", "review_text", factory)
+    return out
 
 
 def review_sentiment(spark: SparkSession, data_dir: str, factory=offline_chain) -> DataFrame:

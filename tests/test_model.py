@@ -116,6 +116,16 @@ def test_enrichment_matches_by_echoed_key(spark):
             assert (r["sentiment_label"], r["sentiment_score"], r["detected_language"]) == ("positive", 0.5, "en")
 
 
+def test_every_text_of_a_review_is_enriched(spark, tmp_path):
+    # Made-up reviews: one id has three texts, and two ids share one.
+    rows = [("R1", "I love it, excellent"), ("R1", "terrible, I hate it"), ("R1", None), ("R2", "terrible, I hate it"), ("R2", "terrible, I hate it"), ("R3", " ")]
+    spark.createDataFrame(rows, "review_id string, review_text string").write.parquet(str(tmp_path / "reviews.parquet"))
+    out = model_jobs.review_enrichment(spark, str(tmp_path))
+    assert out.columns == ["review_id", "review_text", "sentiment_label", "sentiment_score", "entities", "category", "detected_language", "_error"]
+    labels = {rows[0]: "positive", rows[1]: "negative", rows[2]: "unknown", rows[3]: "negative", rows[5]: "unknown"}
+    assert sorted(((r.review_id, r.review_text, r.sentiment_label) for r in out.collect()), key=repr) == sorted(((*k, v) for k, v in labels.items()), key=repr)
+
+
 def test_failed_batch_gets_defaults_and_error(spark):
     df = spark.createDataFrame([("A", "good"), ("B", "bad")], "review_id string, review_text string")
     out, _ = tasks.enrich(df, "review_id", "review_text", all_broken, ["sentiment"])
