@@ -9,6 +9,7 @@ pseudonyms. Everything is built from SQL functions.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Callable
 from functools import reduce
 
@@ -25,12 +26,14 @@ PATTERNS = {
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![0-9]|[./-][0-9])",
     "address": rf"(?<![0-9]|[0-9]\.)(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])",
     "id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])",
-    "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]|-[0-9])",
+    "phone": r"(?<![0-9+])(?<![0-9]\.(?=[0-9]{10}))(?:\+[0-9]{1,3}[ .-]?|1(?=[0-9]{10}))?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}(?![0-9]|-[0-9])",
     "card": r"(?<![0-9]|[0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![0-9])",
 }
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy")
 #: Days that the dates of one era are permuted among: 200 times 365.
 ERA = 73_000
+#: Month and day of dates that can only be written month first; the last one is in leap years alone.
+MONTH_FIRST = [f"{m:02}/{d:02}" for m in range(1, 13) for d in range(13, monthrange(2023, m)[1] + 1) if (m, d) != (2, 28)] + ["02/28", "02/29"]
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -97,6 +100,29 @@ def _new_email(value: Column, key: str) -> Column:
     return _with(first, lambda f: F.array_join(F.zip_with(permute(F.zip_with(codes, f, lambda c, a: c - a), sizes, key), f, lambda n, a: F.char(n + a)), ""))
 
 
+def _new_month_first(value: Column, key: str) -> Column:
+    """Another date of the same 200 years that is written month first and has a day above 12; null for others."""
+    days, last = F.array(*map(F.lit, MONTH_FIRST)), len(MONTH_FIRST) - 1
+    year = F.substring(value, 7, 4).try_cast("int")
+    start = year - F.pmod(year - 1900, F.lit(200))
+
+    def leap(number: Column) -> Column:
+        return (number % 4 == 0) & ((number % 100 != 0) | (number % 400 == 0))
+
+    def mix(state: Column) -> Column:
+        return F.when(F.get(state, F.lit(1)) < last, permute(state, F.array(F.lit(200), F.lit(last)), key)).otherwise(state)
+
+    def swap(state: Column) -> Column:
+        """Exchange the last two days of February in leap years, so that the 29th is mixed with the rest."""
+        place, day = F.get(state, F.lit(0)), F.get(state, F.lit(1))
+        return F.when(leap(start + place) & (day >= last - 1), F.array(place, 2 * last - 1 - day)).otherwise(state)
+
+    day = F.array_position(days, F.substring(value, 1, 5)).cast("int") - 1
+    state = F.when(value.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$") & (day >= 0) & (start >= 0) & ((day < last) | leap(year)), F.array(year - start, day))
+    new = _with(_with(_with(state, mix), swap), mix)
+    return _with(new, lambda n: F.concat(F.get(days, F.get(n, F.lit(1))), F.lit("/"), F.lpad((start + F.get(n, F.lit(0))).cast("string"), 4, "0")))
+
+
 def _new_date(value: Column, key: str) -> Column:
     """Another date of the same 200 years, written the same way; null for no date."""
 
@@ -106,7 +132,7 @@ def _new_date(value: Column, key: str) -> Column:
         new = permute(F.array((place / 365).cast("int"), place % 365), F.array(F.lit(200), F.lit(365)), key)
         return _with(new, lambda n: F.date_format(F.date_from_unix_date((day - place + F.get(n, F.lit(0)) * 365 + F.get(n, F.lit(1)) - 25_567).cast("int")), form))
 
-    return F.coalesce(*(F.when(F.length(value) == 10, other(f)) for f in DATE_FORMATS))
+    return F.coalesce(*(F.when(F.length(value) == 10, other(f)) for f in DATE_FORMATS), _new_month_first(value, key))
 
 
 def pseudonym(value: Column, key: str) -> Column:

@@ -5,6 +5,7 @@ import os
 import re
 import textwrap
 from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -272,6 +273,21 @@ def test_pseudonyms(spark, docs, nothing):
     assert pseudonyms.pseudonymize(nothing, "key").count() == 0
 
 
+def test_pseudonyms_of_plain_phone_numbers_and_month_first_dates(spark):
+    # Made-up phone numbers and dates for the test.
+    phones = ["5551234567", "555-123-4567", "+15551234567", "+1 555 123 4567", "15551234567"]
+    days = [date(1900, 1, 1) + timedelta(n) for n in range(73_049)]
+    dates = [d.strftime("%m/%d/%Y") for d in days if d.day > 12 and (d.year % 20 == 4 or d.month == 2)]
+    left = ["13/32/2023", "02/29/2023", "3.1415926535", "55512345678"]
+    rows = [(i, f"on {v}, ") for i, v in enumerate(phones + dates + left)]
+    out = [r.text[3:-2] for r in pseudonyms.pseudonymize(spark.createDataFrame(rows, "doc_id bigint, text string"), "key").orderBy("doc_id").collect()]
+    assert out[0] != phones[0] and out[0] == out[1].replace("-", "") and out[2] != phones[2] and out[2][1:] == re.sub("[^0-9]", "", out[3]) == out[4]
+    new = out[len(phones) : -len(left)]
+    assert len(set(new)) == len(dates) and sum(a == b for a, b in zip(new, dates, strict=True)) < 5
+    assert all(datetime.strptime(d, "%m/%d/%Y").day > 12 and 1900 <= int(d[-4:]) < 2100 for d in new)
+    assert out[-len(left) :] == left
+
+
 def test_permutation_has_no_collisions(spark):
     from pyspark.sql import functions as F
 
