@@ -26,12 +26,14 @@ from lustra.llm.winnow import gram_hashes, window_minima
 
 PASSAGE = 50
 GRAM = 16
+#: Anchors with more different runs than this have their windows dealt one by one.
+CROWD = 1000
 #: Stands for a null id, which comes after all others.
 LAST = (1 << 63) - 1
 
 ANCHORS = "bucket int, anchors array<int>, runs array<bigint>, ids array<bigint>, settled boolean"
-FOUND = "id bigint, run bigint, ask boolean"
-RUNS = "bucket int, runs array<bigint>, ids array<bigint>, lengths array<bigint>, text binary"
+FOUND = "id bigint, run bigint, ask boolean, crowded boolean"
+RUNS = "bucket int, runs array<bigint>, ids array<bigint>, lengths array<bigint>, offsets array<bigint>, places array<bigint>, text binary"
 PARTS = "id bigint, run bigint, start int, end int"
 BASE = 0x9E3779B97F4A7C15
 NONE = np.zeros(0, np.int64)
@@ -98,52 +100,88 @@ def _document_anchors(buckets: int):
     return collect
 
 
-def _shared_runs(rows: pa.Table) -> pa.Table:
+def _shared_runs(crowd: int):
     """Runs that repeat one with a smaller id; and those to sort (``ask``), one of each kind where an anchor has several kinds."""
-    settled, asked = rows.filter(rows.column("settled")), rows.filter(pa.compute.invert(rows.column("settled")))
-    anchors, runs, ids = (_flat(asked, c) for c in ("anchors", "runs", "ids"))
-    order = np.lexsort((ids, runs, anchors))
-    anchors, runs, ids = anchors[order], runs[order], ids[order]
-    other = np.r_[True, anchors[1:] != anchors[:-1]][: len(ids)]
-    new = other | np.r_[True, runs[1:] != runs[:-1]][: len(ids)]
-    repeat = ids > ids[new][np.cumsum(new) - 1]
-    place = np.cumsum(other) - 1
-    several = np.bincount(place[new], minlength=1)[place] > 1 if len(ids) else repeat
-    ask = new & several
-    return pa.table({
-        "id": np.r_[_flat(settled, "ids"), ids[repeat], ids[ask]], "run": np.r_[_flat(settled, "runs"), runs[repeat], runs[ask]],
-        "ask": np.r_[np.zeros(len(_flat(settled, "ids")) + repeat.sum(), bool), np.ones(ask.sum(), bool)],
-    })
+
+    def share(rows: pa.Table) -> pa.Table:
+        settled, asked = rows.filter(rows.column("settled")), rows.filter(pa.compute.invert(rows.column("settled")))
+        settled_ids = _flat(settled, "ids")
+        anchors, runs, ids = (_flat(asked, c) for c in ("anchors", "runs", "ids"))
+        order = np.lexsort((ids, runs, anchors))
+        anchors, runs, ids = anchors[order], runs[order], ids[order]
+        other = np.r_[True, anchors[1:] != anchors[:-1]][: len(ids)]
+        new = other | np.r_[True, runs[1:] != runs[:-1]][: len(ids)]
+        repeat = ids > ids[new][np.cumsum(new) - 1]
+        place = np.cumsum(other) - 1
+        kinds = np.bincount(place[new], minlength=1)[place] if len(ids) else place
+        ask = new & (kinds > 1)
+        known = len(settled_ids) + repeat.sum()
+        return pa.table({
+            "id": np.r_[settled_ids, ids[repeat], ids[ask]], "run": np.r_[_flat(settled, "runs"), runs[repeat], runs[ask]],
+            "ask": np.r_[np.zeros(known, bool), np.ones(ask.sum(), bool)], "crowded": np.r_[np.zeros(known, bool), kinds[ask] > crowd],
+        })
+
+    return share
 
 
 def _cut_runs(buckets: int):
-    """The texts of the runs to sort, dealt to buckets by anchor."""
+    """The texts of the runs to sort, dealt to buckets by anchor.
+
+    Windows of crowded anchors are dealt one by one, by their first and last
+    grams too, which equal windows share. Equal ones are sent once a batch.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts: list[np.ndarray] = []
             texts: list[bytes] = []
-            for own, text, asked in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2), strict=True):
-                anchors, runs, start, end = text_runs(text or b"")
-                at = np.flatnonzero(np.isin(runs, asked.values.to_numpy()))
+            for own, text, asked, crowded in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2), batch.column(3), strict=True):
+                text = text or b""
+                anchors, runs, start, end = text_runs(text)
+                at = np.flatnonzero(np.isin(runs, np.r_[asked.values.to_numpy(), crowded.values.to_numpy()]))
                 at = at[np.unique(runs[at], return_index=True)[1]]
-                parts.append(np.stack([(anchors[at].view(np.uint64) % np.uint64(buckets)).astype(np.int64), runs[at], np.full(len(at), own), end[at] - start[at]]))
-                texts += [text[a:b] for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
-            bucket, *columns = np.concatenate(parts, axis=1) if parts else [NONE] * 4
+                single = np.isin(runs[at], crowded.values.to_numpy())
+                windows = np.where(single, end[at] - start[at] - PASSAGE + 1, 1)
+                at, single = np.repeat(at, windows), np.repeat(single, windows)
+                offset = np.arange(len(at)) - np.repeat(np.cumsum(windows) - windows, windows)
+                first = start[at] + offset
+                last = np.where(single, first + PASSAGE, end[at])
+                deal = anchors[at].view(np.uint64)
+                if single.any():
+                    grams = gram_hashes(np.frombuffer(text, np.uint8), GRAM)
+                    mixed = (deal ^ grams[first]) * np.uint64(BASE) ^ grams[first + PASSAGE - GRAM]
+                    deal = np.where(single, mixed * np.uint64(BASE) >> np.uint64(20), deal)
+                parts.append(np.stack([(deal % np.uint64(buckets)).astype(np.int64), runs[at], np.full(len(at), own), last - first, offset]))
+                texts += [text[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+            bucket, *columns = np.concatenate(parts, axis=1) if parts else [NONE] * 5
             for b, at in _parted(bucket):
-                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), *(_lists([c[at]]) for c in columns), pa.array([b"".join([texts[i] for i in at.tolist()])], pa.binary())], ["bucket", "runs", "ids", "lengths", "text"])
+                places: dict[bytes, int] = {}
+                size, where = 0, []
+                for i in at.tolist():
+                    if texts[i] not in places:
+                        places[texts[i]] = size
+                        size += len(texts[i])
+                    where.append(places[texts[i]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([b], pa.int32()), *(_lists([c[at]]) for c in columns), _lists([np.array(where)]), pa.array([b"".join(places)], pa.binary())],
+                    ["bucket", "runs", "ids", "lengths", "offsets", "places", "text"])
 
     return cut
 
 
 def _shared_windows(rows: pa.Table) -> pa.Table:
     """The parts of each run that stand in a run with a smaller id."""
-    runs, ids, lengths = (_flat(rows, c) for c in ("runs", "ids", "lengths"))
-    text = np.frombuffer(b"".join(rows.column("text").to_pylist()), np.uint8)
+    runs, ids, lengths, offsets, places = (_flat(rows, c) for c in ("runs", "ids", "lengths", "offsets", "places"))
+    texts = rows.column("text").to_pylist()
+    text = np.frombuffer(b"".join(texts), np.uint8)
+    before = np.cumsum([0, *map(len, texts)])[:-1]
+    places = places + np.repeat(before, pa.compute.list_value_length(rows.column("runs")).to_numpy())
     windows = lengths - PASSAGE + 1
     run = np.repeat(np.arange(len(runs)), windows)
     offset = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
-    group = equal_prefixes(text, np.repeat(np.cumsum(lengths) - lengths, windows) + offset, PASSAGE)
+    distinct, same = np.unique(np.repeat(places, windows) + offset, return_inverse=True)
+    group = equal_prefixes(text, distinct, PASSAGE)[same]
+    offset = offset + offsets[run]
     smallest = np.full(len(group), LAST, np.int64)
     np.minimum.at(smallest, group, ids[run])
     covered = np.flatnonzero(ids[run] > smallest[group])
@@ -153,7 +191,7 @@ def _shared_windows(rows: pa.Table) -> pa.Table:
     return pa.table({"id": ids[run[first]], "run": runs[run[first]], "start": offset[first].astype(np.int32), "end": (offset[last] + PASSAGE).astype(np.int32)})
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
+def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Every document with its repeated runs: ``id``, ``text``, ``whole`` (run hashes) and ``parts`` (a run's hash, start and end).
 
     The lists are null where nothing repeats. A null text has no runs.
@@ -165,11 +203,12 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("id"), "text")
-    found = docs.mapInArrow(_document_anchors(buckets), ANCHORS).groupBy("bucket").applyInArrow(_shared_runs, FOUND)
+    found = docs.mapInArrow(_document_anchors(buckets), ANCHORS).groupBy("bucket").applyInArrow(_shared_runs(crowd), FOUND)
     found, _ = save(found.groupBy("id").agg(
-        F.collect_set(F.when(~F.col("ask"), F.col("run"))).alias("whole"), F.collect_set(F.when(F.col("ask"), F.col("run"))).alias("asked")), "repeated-runs")
+        F.collect_set(F.when(~F.col("ask"), F.col("run"))).alias("whole"), F.collect_set(F.when(F.col("ask") & ~F.col("crowded"), F.col("run"))).alias("asked"),
+        F.collect_set(F.when(F.col("crowded"), F.col("run"))).alias("crowded")), "repeated-runs")
     parts = (
-        docs.join(found.where(F.size("asked") > 0).select("id", "asked"), "id").mapInArrow(_cut_runs(buckets), RUNS)
+        docs.join(found.where(F.size("asked") + F.size("crowded") > 0).select("id", "asked", "crowded"), "id").mapInArrow(_cut_runs(buckets), RUNS)
         .groupBy("bucket").applyInArrow(_shared_windows, PARTS)
         .groupBy("id").agg(F.collect_set(F.struct("run", "start", "end")).alias("parts"))
     )
@@ -199,7 +238,7 @@ def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), cuts
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """What is left of every document as bytes (``kept``), and how many bytes in how many stretches went.
 
     A cut can part the bytes of a character.
@@ -216,7 +255,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return find_repeats(docs).mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return find_repeats(docs, crowd).mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -295,7 +296,8 @@ def test_permutation_has_no_collisions(spark):
     assert all_values.select(pseudonyms.permute(F.col("v"), F.array(*[F.lit(10)] * 3), "key").alias("p")).distinct().count() == 1000
 
 
-def test_repeated_passages(docs, nothing):
+@pytest.mark.parametrize("crowd", [1, repeats.CROWD])
+def test_repeated_passages(docs, nothing, crowd):
     earlier, expected = defaultdict(lambda: 1 << 63), []
     number = lambda i: (1 << 63) - 1 if i is None else i
     for i, text in ROWS:
@@ -309,11 +311,23 @@ def test_repeated_passages(docs, nothing):
             if earlier[data[at : at + 50]] < number(i):
                 gone[at : at + 50] = b"x" * 50
         expected.append((i, len(data), gone.count(b"x"), len(gone.split()), bytes(b for b, g in zip(data, gone, strict=True) if g == 32)))
-    found = [(*r[:4], bytes(r[4])) for r in by_row(repeats.remove_repeats(docs), "n_bytes", "n_removed", "n_spans", "kept")]
+    found = [(*r[:4], bytes(r[4])) for r in by_row(repeats.remove_repeats(docs, crowd), "n_bytes", "n_removed", "n_spans", "kept")]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_windows_of_a_crowded_anchor_are_dealt_to_many_buckets():
+    # Made-up texts: one passage, and another ending in each.
+    texts = [LONG + hashlib.sha256(str(i).encode()).hexdigest() for i in range(300)]
+    anchors, runs = zip(*(repeats.text_runs(t.encode())[:2] for t in texts), strict=True)
+    anchor = max((a for a in set(np.concatenate(anchors).tolist())), key=lambda a: len({r for x, y in zip(anchors, runs, strict=True) for r in y[x == a].tolist()}))
+    crowded = [y[x == anchor].tolist() for x, y in zip(anchors, runs, strict=True)]
+    lists = pa.list_(pa.int64())
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(texts), pa.array([[]] * 300, lists), pa.array(crowded, lists)], ["id", "text", "asked", "crowded"])
+    sizes = [len(r["text"]) for r in pa.Table.from_batches(repeats._cut_runs(32)([batch])).to_pylist()]
+    assert len(sizes) == 32 and max(sizes) < sum(sizes) / 8
+
+
 def test_suffix_groups():
     text = np.random.default_rng(1).integers(0, 2, 3000).astype(np.uint8)
     text[1000:1100], text[2000:2500] = text[200:300], 0
