@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,23 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], least: int = 0, key: str = "key") -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` in tables of ``least`` rows or more (the last may have fewer), no key in two of them."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rest.append(batch)
+        if sum(b.num_rows for b in rest) > least:
+            table = pa.Table.from_batches(rest)
+            last = pc.index(table[key], table[key][-1]).as_py()
+            if last:
+                yield table.slice(0, last)
+                rest = table.slice(last).to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
 def fold(doc_id: str | Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id as text, modulo ``folds``; null for a null id."""
     c = F.col(doc_id) if isinstance(doc_id, str) else doc_id
