@@ -129,12 +129,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, held_out: Column |
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, all columns kept, in which the model finds a language."""
-    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+    """The documents in which the model finds a language, which ``lang`` then names; all other columns are kept.
+
+    Null texts and those without a letter go. Without a column ``lang``, it is
+    added as the last one.
+    """
+    docs = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None).cast("string"))
+    shared, at, to = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text"), docs.columns.index("lang")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([bool(shared.value.mixture(t)) for t in batch.column(at).to_pylist()], pa.bool_()))
+            found = pa.array([next(iter(shared.value.mixture(t)), None) for t in batch.column(at).to_pylist()], pa.string())
+            columns = [found if i == to else c for i, c in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(found.is_valid())
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lustra.functions.text import quote
 from lustra.llm.tables import documents
 
 ROUNDS = 8
@@ -153,19 +154,22 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """The documents, all columns kept, with pseudonyms in ``text``; ``_replaced`` counts them.
 
     The text is parted at every match and joined again around the pseudonyms.
-    Null texts stay null and have none replaced. Whoever holds the key can
+    Null texts stay null and have none replaced; repeated rows give repeated
+    results, an empty table an empty one. A column ``_replaced`` of the
+    documents gives way to the new one. Whoever holds the key can
     find out which pseudonym a value gets, so keep it secret.
     """
     pattern = F.lit("|".join(PATTERNS.values()))
-    found = F.regexp_extract_all("text", pattern, F.lit(0))
-    parts = docs.drop("_replaced").withColumn("_found", found)
-    parts = parts.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda m: pseudonym(m, key))))
-    joined = F.array_join(F.flatten(F.zip_with(F.split("text", pattern, -1), "_new", lambda text, new: F.array(text, F.coalesce(new, F.lit(""))))), "")
-    changed = F.aggregate(F.zip_with("_found", "_new", lambda a, b: (a != b).cast("int")), F.lit(0), lambda n, c: n + c)
-    return parts.withColumns({
-        "text": F.when(F.col("_new").isNotNull(), joined).otherwise(F.col("text")),
-        "_replaced": F.coalesce(F.when(F.col("_new").isNotNull(), changed), F.lit(0)),
-    }).drop("_found", "_new")
+    kept = [c for c in docs.columns if c != "_replaced"]
+    parts = docs.select(F.struct(*(F.col(quote(c)) for c in kept)).alias("row"), "text", F.regexp_extract_all("text", pattern, F.lit(0)).alias("found"))
+    parts = parts.withColumn("new", F.when(F.size("found") > 0, F.transform("found", lambda m: pseudonym(m, key))))
+    joined = F.array_join(F.flatten(F.zip_with(F.split("text", pattern, -1), "new", lambda text, new: F.array(text, F.coalesce(new, F.lit(""))))), "")
+    changed = F.aggregate(F.zip_with("found", "new", lambda a, b: (a != b).cast("int")), F.lit(0), lambda n, c: n + c)
+    text = F.when(F.col("new").isNotNull(), joined).otherwise(F.col("text"))
+    return parts.select(
+        *((text if c == "text" else F.col("row").getField(c)).alias(c) for c in kept),
+        F.coalesce(F.when(F.col("new").isNotNull(), changed), F.lit(0)).alias("_replaced"),
+    )
 
 
 def document_pseudonyms(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:

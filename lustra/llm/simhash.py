@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lustra.llm.components import connected_components
@@ -48,15 +48,19 @@ def simhash(text: bytes | None, shingle: int = 3) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
+def _text_id() -> Column:
+    return F.xxhash64("text", F.isnull("text")).alias("text_id")
+
+
 def fingerprint_documents(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a signed integer) of every row."""
+    """``doc_id``, ``text_id`` (a hash of the text) and ``fingerprint`` (its 64 bits as a signed integer) of every row."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([simhash(t, shingle) for t in utf8(batch.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            found = np.array([simhash(t, shingle) for t in utf8(batch.column(2))], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found.view(np.int64))], ["doc_id", "text_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(hashes, "doc_id bigint, fingerprint bigint")
+    return docs.select(F.col("doc_id").cast("bigint"), _text_id(), "text").mapInArrow(hashes, "doc_id bigint, text_id bigint, fingerprint bigint")
 
 
 def _blocks(distance: int, extra: int) -> list[int]:
@@ -143,28 +147,48 @@ def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root[label]
 
 
+def _groups(prints: DataFrame, distance: int) -> DataFrame:
+    """``group`` and ``component_id``, the smallest id in it, of every fingerprint."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    groups = connected_components(near_fingerprints(distinct.select("fingerprint"), distance))
+    grouped = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
+    first = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return save(grouped.join(first, "group").select("fingerprint", "group", "component_id"), "near-groups")[0]
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Fingerprint and group of every document: documents linked, directly or not, by near fingerprints.
 
     ``component_id`` is the smallest id in the group, null if the group has no
     ids. Texts without words have fingerprint 0 and are linked like any other.
+    Repeated rows give repeated results, an empty table an empty one.
     """
     prints, _ = save(fingerprint_documents(docs, shingle), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_fingerprints(distinct.select("fingerprint"), distance))
-    grouped = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    first, _ = save(grouped.join(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "component").select("fingerprint", "component_id"), "near-groups")
-    return prints.join(first, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_groups(prints, distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents, all columns kept, less all but the one with the smallest id of each near-duplicate group.
+    """One row of each near-duplicate group, all columns kept.
 
-    Of repeated rows and rows without an id, all stay whose group keeps their id.
+    The row with the smallest id stays; rows without an id come last, and of
+    several texts with one id any may stay, always the same. A text is never
+    dropped because another one has its id. Of repeated rows one stays.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    prints, _ = save(fingerprint_documents(docs, shingle), "fingerprints")
+    rows = prints.join(_groups(prints, distance), "fingerprint").groupBy("group", "doc_id", "text_id").agg(F.count("*").alias("n"))
+    order = F.struct(F.isnull("doc_id"), "doc_id", "text_id")
+    chosen = rows.groupBy("group").agg(F.min(order).alias("first"))
+    changed, _ = save(rows.join(chosen, "group").withColumn("kept", order == F.col("first")).where("n > 1 or not kept").select("doc_id", "text_id", "kept"), "near-rows")
+    marked = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"), _text_id())
+
+    def same(other: DataFrame) -> Column:
+        return marked["id"].eqNullSafe(other["doc_id"]) & (marked["text_id"] == other["text_id"])
+
+    repeated = changed.where("kept")
+    if repeated.isEmpty():
+        return marked.join(changed, same(changed), "left_anti").select("row.*")
+    once = marked.join(repeated, same(repeated), "left_semi").dropDuplicates(["id", "text_id"])
+    return marked.join(changed, same(changed), "left_anti").union(once).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,7 +134,25 @@ def test_near_duplicates(docs, nothing):
     assert [(i, p % (1 << 64), c) for i, p, c in by_row(found, "fingerprint", "component_id")] == [r for r in sorted(((i, p, smallest(p)) for i, p in prints), key=lambda r: repr((r[0], r[1] - (r[1] >> 63 << 64), r[2])))]
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns and {1, 4}.issubset({r.doc_id for r in kept.collect()}) and not {3, 5}.intersection({r.doc_id for r in kept.collect()})
-    assert simhash.near_duplicates(nothing).count() == 0
+    assert simhash.near_duplicates(nothing).count() == 0 and simhash.keep_one_of_each(nothing).count() == 0
+
+
+def test_one_row_of_each_group_stays_and_no_other_text_goes(spark):
+    text, other = " ".join(f"w{i}" for i in range(80)), " ".join(f"v{i}" for i in range(80))
+    rows = [(1, text), (2, text), (2, other), (3, other), (3, other), (None, "alone here"), (None, "alone here"), (None, text), (7, None), (7, "")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, text_id string"))
+    assert kept.columns == ["doc_id", "text", "text_id"]
+    found = sorted([tuple(r)[:2] for r in kept.collect()], key=repr)
+    assert [r for r in found if r[0] != 7] == sorted([(1, text), (2, other), (None, "alone here")], key=repr)
+    assert len(found) == 4
+
+
+def test_pseudonyms_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([("a", "mail ann@example.com", "b", "c", 9)], "_found string, text string, _new string, `x.y` string, _replaced int")
+    out = pseudonyms.pseudonymize(docs, "key")
+    assert out.columns == ["_found", "text", "_new", "x.y", "_replaced"]
+    row = out.first()
+    assert (row[0], row[2], row[3], row[4]) == ("a", "b", "c", 1) and "ann@" not in row.text
 
 
 def test_near_fingerprints_connects_chains_and_crowds(spark):
@@ -252,6 +270,11 @@ def test_languages(spark, docs, nothing):
     found = {r.doc_id: r for r in language.identify_languages(docs, model).collect()}
     assert found[1].lang_pred == "en" and all(found[i].lang_pred == "und" and found[i].score == 0 for i in (4, 5, 7, 10))
     assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in language.keep_identified(docs, model).collect()} == {4, 5, 7, 10}
+    more = spark.createDataFrame([(90, "und das ist nicht der letzte Tag der Woche", "en")], "doc_id bigint, text string, lang string")
+    unlabelled = docs.selectExpr("doc_id", "text", "'wrong' as lang").union(more)
+    found = {r.doc_id: r.lang for r in language.keep_identified(unlabelled, model).collect()}
+    assert found == {r.doc_id: r.lang_pred for r in language.identify_languages(unlabelled, model).where("lang_pred <> 'und'").collect()}
+    assert found[90] == "de" and "wrong" not in found.values()
     untaught = language.learn_languages(spark.createDataFrame([], "text string, lang string"))
     assert language.identify_languages(nothing, untaught).count() == 0 and untaught.mixture("text") == {}
 
