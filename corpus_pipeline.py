@@ -16,7 +16,7 @@ from lustra.llm.tables import documents, fold, save
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in a language: those without a letter go."""
+    """Write each document's main language to ``lang``; documents in which none is found go."""
     return language.keep_identified(docs, language.learn_languages(docs.where(fold("doc_id", 4) != 2)))
 
 
