@@ -6,8 +6,7 @@ works through its rows with a small thread pool, so the cluster's
 concurrency is bounded by partitions x threads. A request is tried on the
 primary client, then on the fallbacks in order, until one succeeds (and, for
 structured requests, until the reply validates). Output rows carry the reply,
-who answered, token counts, latency and ``_error``; they double as the call
-log. Request bytes (images) are dropped right after the call.
+who answered, token counts, latency and ``_error``. Request bytes (images) are dropped right after the call.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from lustra.session import ship_package
 
 REPLY_SCHEMA = (
     "reply string, provider string, model string, input_tokens bigint, output_tokens bigint, "
-    "latency_ms double, called_at timestamp_ntz, attempts int, _error string"
+    "cost_usd double, latency_ms double, called_at timestamp_ntz, attempts int, _error string"
 )
 
 
@@ -48,12 +47,12 @@ def _call_one(clients, req: Request, validate: Callable[[str], bool] | None, vis
             continue
         return {
             "reply": rep.text, "provider": rep.provider, "model": rep.model,
-            "input_tokens": int(rep.input_tokens), "output_tokens": int(rep.output_tokens),
+            "input_tokens": int(rep.input_tokens), "output_tokens": int(rep.output_tokens), "cost_usd": rep.cost_usd,
             "latency_ms": (time.perf_counter() - t0) * 1000.0, "called_at": dt.datetime.now(),
             "attempts": attempts, "_error": None,
         }
     return {
-        "reply": None, "provider": None, "model": None, "input_tokens": 0, "output_tokens": 0,
+        "reply": None, "provider": None, "model": None, "input_tokens": 0, "output_tokens": 0, "cost_usd": None,
         "latency_ms": 0.0, "called_at": dt.datetime.now(), "attempts": attempts, "_error": last,
     }
 
@@ -100,18 +99,7 @@ def complete(
                     reqs.append(Request(pdf[prompt].iloc[i] or "", system, temperature, max_tokens, imgs))
                 results = list(pool.map(lambda r: _call_one(clients, r, validate, vision), reqs))
                 out = pdf[keep].copy() if keep else pd.DataFrame(index=range(len(pdf)))
-                res = pd.DataFrame(results, index=out.index)
+                res = pd.DataFrame(results, index=out.index).astype({"cost_usd": "float64"})
                 yield pd.concat([out, res], axis=1)
 
     return src.mapInPandas(run, out_schema)
-
-
-def call_log(replies: DataFrame, task: str, cost: Callable | None = None) -> DataFrame:
-    """Call-log rows of the successful calls in a reply table."""
-    ok = replies.filter(F.col("_error").isNull())
-    return ok.select(
-        F.col("provider"), F.col("model"), F.lit(task).alias("task"),
-        F.col("input_tokens"), F.col("output_tokens"),
-        (cost(F.col("input_tokens"), F.col("output_tokens")) if cost else F.lit(None).cast("double")).alias("cost_usd"),
-        F.col("latency_ms"), F.col("called_at"),
-    )

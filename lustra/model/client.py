@@ -29,6 +29,7 @@ class Reply:
     output_tokens: int
     provider: str
     model: str
+    cost_usd: float | None = None
 
 
 class ModelClient(Protocol):

@@ -15,10 +15,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lustra.functions.matching import best_matching
 from lustra.functions.text import quote
-from lustra.model import calls, parsing
-from lustra.model.client import ClientFactory, ModelCallError
-from lustra.model.tasks import batch_texts, task_prompt
+from lustra.model import parsing
+from lustra.model.client import ModelCallError
+from lustra.model.service import Models, pack
+from lustra.model.tasks import task_prompt
+from lustra.operators.profile import column_profile
+from lustra.session import materialize
 
 # Values an explanation may set; anything else keeps the finding's original value.
 ANOMALY_TYPES = ["data_error", "potential_fraud", "legitimate_outlier", "system_error", "inconsistency"]
@@ -29,11 +33,11 @@ EXPLAIN_INSTRUCTIONS = (
 )
 
 
-def ask_once(spark: SparkSession, task: str, instructions: str, payload: dict, factory: ClientFactory) -> tuple[str | None, str | None]:
+def ask_once(spark: SparkSession, task: str, instructions: str, payload: dict, models: Models) -> tuple[str | None, str | None]:
     """One request built from a bounded digest; returns (reply, error)."""
     req = spark.createDataFrame([(json.dumps(payload, default=str),)], "payload string")
     req = req.select(F.concat(F.lit(f"TASK: {task}\n{instructions}\nINPUT:\n"), F.col("payload")).alias("prompt"))
-    row = calls.complete(req, factory, []).collect()[0]
+    row = models.ask(req, [], task).collect()[0]
     return row["reply"], row["_error"]
 
 
@@ -47,46 +51,35 @@ def _unfenced(reply: str) -> str:
     return re.sub(r"\A\s*```\w*\s*|\s*```\s*\Z", "", reply)
 
 
-def explain_findings(rows: DataFrame, findings_of, key: list[str], factory: ClientFactory, batch_size: int = 10) -> DataFrame:
+def explain_findings(rows: DataFrame, findings_of, key: list[str], models: Models, batch_size: int = 10) -> DataFrame:
     """Findings with a model's explanation; invalid reply fields keep the original values.
 
     ``findings_of(df, key)`` returns the findings of ``df`` identified by ``key``;
-    each finding is sent with its whole row.
+    each finding is sent with its whole row. A finding without an answer keeps
+    its values and has no recommended action.
     """
     with_row = rows.withColumn("_row", _row_digest(rows))
-    found = findings_of(with_row, [*key, "_row"])
-    fid = F.sha2(F.to_json(F.struct(*[F.col(quote(k)) for k in key], "detector", "column", "value")), 256)
-    found = found.withColumn("_fid", fid)
-    payload = F.to_json(F.struct(F.col("_fid").alias("id"), "column", "value", "anomaly_type", "severity", F.col("_row").alias("row")))
-    batches = batch_texts(found.select("_fid", payload.alias("_p")), "_fid", "_p", batch_size)
-    reqs = batches.select("batch_id", task_prompt("explain", EXPLAIN_INSTRUCTIONS, F.col("items")).alias("prompt"))
-    replies = calls.complete(reqs, factory, ["batch_id"])
-    items = parsing.result_items(parsing.reply_json(F.col("reply")))
-    r = F.col("r")
-    parsed = replies.filter(F.col("_error").isNull()).select(F.explode(items).alias("r")).select(
-        F.try_variant_get(r, "$.id", "string").alias("_fid"),
-        F.lower(F.try_variant_get(r, "$.anomaly_type", "string")).alias("_type"),
-        F.lower(F.try_variant_get(r, "$.severity", "string")).alias("_sev"),
-        F.try_variant_get(r, "$.confidence", "double").alias("_conf"),
-        F.try_variant_get(r, "$.explanation", "string").alias("_expl"),
-        F.try_variant_get(r, "$.recommended_action", "string").alias("_act"),
-    ).dropDuplicates(["_fid"])
-    j = found.join(parsed, "_fid", "left")
+    sent = F.to_json(F.struct("detector", "column", "value", "anomaly_type", "severity", F.col("_row").alias("row")))
+    found = materialize(findings_of(with_row, [*key, "_row"]).withColumn("text", sent).drop("_row"), "findings")
+    answers = models.ask_items(found, "explain", lambda items: task_prompt("explain", EXPLAIN_INSTRUCTIONS, items), size=batch_size)
+    j = found.join(answers.select("text", F.try_parse_json("answer").alias("r")), "text", "left")
+    kind, severity = (F.lower(F.try_variant_get("r", f"$.{f}", "string")) for f in ("anomaly_type", "severity"))
+    confidence, action = F.try_variant_get("r", "$.confidence", "double"), F.try_variant_get("r", "$.recommended_action", "string")
     return j.select(
         *[F.col(quote(k)) for k in key], "column",
-        F.when(F.col("_type").isin(ANOMALY_TYPES), F.col("_type")).otherwise(F.col("anomaly_type")).alias("anomaly_type"),
-        F.when(F.col("_sev").isin(SEVERITIES), F.col("_sev")).otherwise(F.col("severity")).alias("severity"),
-        F.coalesce(F.col("_expl"), F.lit("")).alias("explanation"),
-        F.coalesce(F.when(F.length(F.trim("_act")) > 0, F.col("_act")), F.lit("investigate")).alias("recommended_action"),
-        F.when(F.col("_conf").between(0.0, 1.0), F.col("_conf")).otherwise(F.col("confidence")).alias("confidence"),
+        F.when(kind.isin(ANOMALY_TYPES), kind).otherwise(F.col("anomaly_type")).alias("anomaly_type"),
+        F.when(severity.isin(SEVERITIES), severity).otherwise(F.col("severity")).alias("severity"),
+        F.coalesce(F.try_variant_get("r", "$.explanation", "string"), F.lit("")).alias("explanation"),
+        F.when(F.isnull("r"), "").when(F.length(F.trim(action)) > 0, action).otherwise("investigate").alias("recommended_action"),
+        F.when(confidence.between(0.0, 1.0), confidence).otherwise(F.col("confidence")).alias("confidence"),
     )
 
 
-def semantic_profile(spark: SparkSession, profile: DataFrame, dataset_name: str, factory: ClientFactory) -> tuple[DataFrame, dict]:
+def semantic_profile(spark: SparkSession, profile: DataFrame, dataset_name: str, models: Models) -> tuple[DataFrame, dict]:
     """(per column: semantic_type, description, issues, adjusted score; dataset fields with _error)."""
     prof = [r.asDict() for r in profile.collect()]
     digest = [{k: v for k, v in p.items() if k != "sample_values"} | {"samples": p.get("sample_values")} for p in prof]
-    reply, err = ask_once(spark, "profile", "Describe each column: semantic_type, description, issues.", {"dataset": dataset_name, "columns": digest}, factory)
+    reply, err = ask_once(spark, "profile", "Describe each column: semantic_type, description, issues.", {"dataset": dataset_name, "columns": digest}, models)
     by_name, dataset = {}, {"summary": "", "relationships": [], "recommendations": [], "_error": err}
     if reply is not None:
         try:
@@ -105,10 +98,10 @@ def semantic_profile(spark: SparkSession, profile: DataFrame, dataset_name: str,
     return spark.createDataFrame(out, "column string, semantic_type string, description string, issues array<string>, quality_score int"), dataset
 
 
-def quality_narrative(spark: SparkSession, df: DataFrame, scores: dict, dataset_name: str, factory: ClientFactory, sample_rows: int = 10) -> DataFrame:
+def quality_narrative(spark: SparkSession, df: DataFrame, scores: dict, dataset_name: str, models: Models, sample_rows: int = 10) -> DataFrame:
     """Summary, critical issues and recommendations from the scores and a few rows; scores unchanged."""
     rows = [json.loads(j) for j in df.select(F.to_json(F.struct(*[F.col(quote(c)) for c in df.columns]))).limit(sample_rows).toPandas().iloc[:, 0]]
-    reply, err = ask_once(spark, "narrative", "Summarise the data quality.", {"dataset": dataset_name, "scores": scores, "rows": rows}, factory)
+    reply, err = ask_once(spark, "narrative", "Summarise the data quality.", {"dataset": dataset_name, "scores": scores, "rows": rows}, models)
     obj = {}
     if reply is not None:
         try:
@@ -126,15 +119,18 @@ def _digest(df: DataFrame, rows: int = 5) -> dict:
     return {"columns": [{"name": f.name, "type": f.dataType.simpleString()} for f in df.schema.fields], "rows": sample}
 
 
-def match_schemas(spark: SparkSession, source: DataFrame, target: DataFrame, factory: ClientFactory, context: str = "") -> tuple[DataFrame, dict]:
+def match_schemas(spark: SparkSession, source: DataFrame, target: DataFrame, models: Models, context: str = "", least: float = 0.0) -> tuple[DataFrame, dict]:
     """(mappings: source_column, target_column, confidence, transform_hint; unmapped lists).
 
+    Of the pairs that the model suggests with a confidence of ``least`` or more,
+    those with the greatest total confidence are taken in which no column
+    occurs twice, on either side.
     A missing target or an unparsable reply raises rather than returning an empty mapping.
     """
     if target is None or not target.columns:
         raise ValueError("schema matching needs a target table")
     payload = {"source": source.columns, "target": target.columns, "source_digest": _digest(source), "target_digest": _digest(target), "context": context}
-    reply, err = ask_once(spark, "mapping", "Map source columns onto target columns with confidence 0..1.", payload, factory)
+    reply, err = ask_once(spark, "mapping", "Map source columns onto target columns with confidence 0..1.", payload, models)
     if reply is None:
         raise ModelCallError(f"schema matching failed: {err}")
     try:
@@ -142,13 +138,14 @@ def match_schemas(spark: SparkSession, source: DataFrame, target: DataFrame, fac
         maps = obj["mappings"] if isinstance(obj, dict) else obj
     except (ValueError, KeyError, TypeError) as exc:
         raise ModelCallError(f"unparsable schema mapping reply: {exc.__class__.__name__}") from exc
-    seen, out = set(), []
+    offered = {}
     for m in maps:
-        s, t = m.get("source_column"), m.get("target_column")
-        conf = m.get("confidence")
-        if s in source.columns and t in target.columns and s not in seen and isinstance(conf, (int, float)) and 0 <= conf <= 1:
-            seen.add(s)
-            out.append((s, t, float(conf), str(m.get("transform_hint") or "")))
+        s, t, conf = m.get("source_column"), m.get("target_column"), m.get("confidence")
+        if s in source.columns and t in target.columns and isinstance(conf, (int, float)) and least <= conf <= 1:
+            offered[s, t] = max(offered.get((s, t), (0.0, "")), (float(conf), str(m.get("transform_hint") or "")))
+    chosen = best_matching({pair: conf for pair, (conf, _) in offered.items()})
+    out = [(s, t, *offered[s, t]) for s, t in sorted(chosen, key=lambda p: source.columns.index(p[0]))]
+    seen = {o[0] for o in out}
     mapped_t = {o[1] for o in out}
     extra = {
         "unmapped_source": [c for c in source.columns if c not in seen],
@@ -161,50 +158,37 @@ def match_schemas(spark: SparkSession, source: DataFrame, target: DataFrame, fac
 VALIDATE_INSTRUCTIONS = "List errors and warnings about these rows against the context. Reply with JSON {\"errors\": [...], \"warnings\": [...]}."
 
 
-def semantic_validation(spark: SparkSession, df: DataFrame, factory: ClientFactory, context: str = "", batch_size: int = 50) -> DataFrame:
-    """Errors and warnings from a model over every row, sent in batches of ``batch_size`` rows.
+def semantic_validation(df: DataFrame, models: Models, context: str = "", batch_size: int = 50) -> DataFrame:
+    """What a model finds wrong with the rows: ``level`` (error or warning), ``message``, and the ``requests`` and ``rows`` it came from.
 
-    Distinct messages are kept with the number of batches that raised them. A
-    batch whose call fails counts as checked-nothing and adds one warning; if
-    every call fails the table is reported valid with that warning.
+    Every distinct row is sent, up to ``batch_size`` to a request. The table is
+    valid if no message is an error. Requests that fail add one warning that
+    says so, and no error.
     """
-    keyed = df.withColumn("_rid", F.sha2(F.concat(_row_digest(df), F.lit("#"), F.monotonically_increasing_id().cast("string")), 256))
-    keyed = keyed.select("_rid", _row_digest(df).alias("_row"))
-    batches = batch_texts(keyed, "_rid", "_row", batch_size)
+    rows = df.select(_row_digest(df).alias("text")).groupBy("text").count().select(F.sha2("text", 256).alias("id"), "text", "count")
+    rows = materialize(rows, "rows-to-validate")
     nulls = df.agg(*[F.count_if(F.col(quote(c)).isNull()).alias(c) for c in df.columns]).collect()[0].asDict()
     header = {"context": context, "checklist": ["types", "ranges", "consistency"], "columns": [{"column": c, "nulls": n} for c, n in nulls.items()]}
     payload = F.struct(F.lit(json.dumps(header)).alias("table"), F.transform("items", lambda it: it["text"]).alias("rows"))
-    reqs = batches.select("batch_id", F.size("items").alias("n"), task_prompt("validate", VALIDATE_INSTRUCTIONS, payload).alias("prompt"))
-    replies = calls.complete(reqs, factory, ["batch_id", "n"])
-    v = parsing.reply_json(F.col("reply"))
-    per = replies.select(
-        "n", "_error",
-        F.coalesce(F.try_variant_get(v, "$.errors", "array<string>"), F.array().cast("array<string>")).alias("errors"),
-        F.coalesce(F.try_variant_get(v, "$.warnings", "array<string>"), F.array().cast("array<string>")).alias("warnings"),
-    )
-    ok = F.col("_error").isNull()
-    summary = per.agg(
-        F.sum(F.when(ok, F.col("n")).otherwise(F.lit(0))).alias("rows_checked"),
-        F.count_if(~ok).alias("failed_batches"),
-        F.count("*").alias("batches"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(ok, F.col("errors")))))).alias("errors"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(ok, F.col("warnings")))))).alias("warnings"),
-        F.max("_error").alias("_error"),
-    ).collect()[0]
-    errors, warnings = list(summary["errors"] or []), list(summary["warnings"] or [])
-    if summary["failed_batches"]:
-        warnings.append(f"semantic validation unavailable for {summary['failed_batches']} of {summary['batches']} batches: {summary['_error']}")
-    return spark.createDataFrame(
-        [(not errors, errors, warnings, int(summary["rows_checked"] or 0), summary["_error"])],
-        "is_valid boolean, errors array<string>, warnings array<string>, rows_checked bigint, _error string",
-    )
-
-
-def transform_advice(spark: SparkSession, df: DataFrame, dataset_name: str, factory: ClientFactory, target_use_case: str = "") -> DataFrame:
-    """Suggested transforms, validations and target schema; nothing is applied."""
-    stats = df.agg(*[F.count_if(F.col(quote(c)).isNull()).alias(c) for c in df.columns]).collect()[0].asDict()
-    payload = _digest(df, 10) | {"dataset": dataset_name, "use_case": target_use_case, "columns": [{"column": c, "nulls": n} for c, n in stats.items()]}
-    reply, err = ask_once(spark, "advice", "Suggest transforms, validations and a target schema.", payload, factory)
+    requests = pack(rows, batch_size).select("batch_id", F.size("items").cast("bigint").alias("n"), task_prompt("validate", VALIDATE_INSTRUCTIONS, payload).alias("prompt"))
+    replies = models.ask(requests, ["batch_id", "n"], "validate")
+    said = F.try_parse_json(parsing.strip_fence(F.col("reply")))
+    levels = [F.struct(F.lit(level).alias("level"), F.try_variant_get(said, f"$.{level}s", "array<string>").alias("messages")) for level in ("error", "warning")]
+    found = replies.where("_error is null").select("n", F.explode(F.array(*levels)).alias("l")).select("n", "l.level", F.explode(F.array_distinct("l.messages")).alias("message"))
+    failed = replies.agg(F.count_if(F.col("_error").isNotNull()).alias("requests"), F.count("*").alias("all"), F.sum(F.when(F.col("_error").isNotNull(), F.col("n"))).alias("rows"), F.max("_error").alias("why"))
+    text = F.format_string("semantic validation unavailable for %d of %d requests: %s", "requests", "all", "why")
+    missing = failed.where("requests > 0").select(F.lit("warning").alias("level"), text.alias("message"), "requests", "rows")
+    return found.groupBy("level", "message").agg(F.count("*").alias("requests"), F.sum("n").alias("rows")).union(missing)
+
+
+def transform_advice(spark: SparkSession, df: DataFrame, dataset_name: str, models: Models, target_use_case: str = "") -> DataFrame:
+    """Suggested transforms, validations and target schema; nothing is applied.
+
+    The model gets the whole table's column profile (nulls, distinct values,
+    ranges, means and sample values) and ten rows.
+    """
+    payload = _digest(df, 10) | {"dataset": dataset_name, "use_case": target_use_case, "columns": [r.asDict() for r in column_profile(df).collect()]}
+    reply, err = ask_once(spark, "advice", "Suggest transforms, validations and a target schema.", payload, models)
     obj = {}
     if reply is not None:
         try:

@@ -1,34 +1,28 @@
-"""Model-backed table operators: enrichment, structured and vision extraction, PII, explanations.
-
-Texts are grouped into requests by key hash and key order (never by
-partition layout): rows hash into buckets, each bucket orders its keys and
-cuts them into batches of ``batch_size``, so batches are exact, reproducible
-and formed in parallel. Replies are matched back by the key the model echoes,
-never by position, so a short, reordered or malformed reply only affects its
-own batch's rows, which then get defaults and ``_error``.
+"""Model-backed table operators: enrichment, structured and vision extraction, personal data in context.
+
+Texts go to the model several to a request. Replies are matched back by the id
+that the model echoes, never by position, so a short, reordered or malformed
+reply only affects its own texts, which then get defaults and ``_error``.
 """
 
 from __future__ import annotations
 
 import json
-import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lustra.functions.text import quote, strip_ws
-from lustra.model import calls, parsing
-from lustra.model.cache import cached_complete
-from lustra.model.client import ClientFactory
+from lustra.model import parsing
+from lustra.model.service import Models
 from lustra.operators.invoices import INVOICE_FIELDS, INVOICE_SCHEMA, TEXT_FIELDS, with_defaults
-from lustra.session import materialize
 
 ALL_OPERATIONS = ["sentiment", "entities", "category", "language", "summary"]
 DEFAULT_OPERATIONS = ["sentiment", "entities", "category", "language"]
 ENTITY_ARRAY = "array<struct<text:string,type:string>>"
 # Personal-data kinds a model may report; anything else is 'other'.
 PII_KINDS = ["person", "address", "phone", "dob", "financial", "medical", "other"]
-KEYS_PER_BUCKET = 10_000
 
 
 def task_prompt(task: str, instructions: str, payload: Column) -> Column:
@@ -36,31 +30,6 @@ def task_prompt(task: str, instructions: str, payload: Column) -> Column:
     return F.concat(F.lit(f"TASK: {task}\n{instructions}\nINPUT:\n"), F.to_json(payload))
 
 
-def batch_texts(df: DataFrame, key: str, text: str, batch_size: int = 10) -> DataFrame:
-    """Batches of (id, text) items: columns batch_id, items. Blank texts are left out.
-
-    A key is sent once, with its first text in sort order; where texts of one
-    key can differ, key them by their content.
-    """
-    t = strip_ws(F.col(quote(text)))
-    base = df.select(F.col(quote(key)).cast("string").alias("id"), F.col(quote(text)).alias("text")).filter(t.isNotNull() & (t != ""))
-    base = base.groupBy("id").agg(F.min("text").alias("text"))
-    n = base.count()
-    buckets = max(1, math.ceil(n / KEYS_PER_BUCKET))
-    b = F.pmod(F.xxhash64("id"), F.lit(buckets))
-    ranked = base.withColumn("_b", b).withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("id")) - 1)
-    grouped = ranked.groupBy("_b", F.floor(F.col("_rn") / batch_size).alias("_k")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("id"), F.col("text")))).alias("items")
-    )
-    return grouped.select(F.concat_ws("-", F.col("_b").cast("string"), F.col("_k").cast("string")).alias("batch_id"), "items")
-
-
-def _run(requests: DataFrame, factory: ClientFactory, keep: list[str], cache_path: str | None, system: str = "", threads: int = 4) -> DataFrame:
-    if cache_path:
-        return cached_complete(requests, factory, cache_path, keep, "prompt", system, threads=threads)
-    return calls.complete(requests, factory, keep, "prompt", system, threads=threads).withColumn("cache_hit", F.lit(False))
-
-
 ENRICH_INSTRUCTIONS = (
     "For each item return an object with its id and the requested fields: sentiment (label positive, negative, "
     "neutral or mixed, and score from -1 to 1), entities (text and type: PERSON, ORG, PRODUCT, LOCATION, DATE, MONEY), "
@@ -68,33 +37,25 @@ ENRICH_INSTRUCTIONS = (
 )
 
 
-def enrichment_replies(
-    df: DataFrame, key: str, text: str, factory: ClientFactory, operations=None, batch_size: int = 10,
-    language: str = "auto", cache_path: str | None = None,
-) -> DataFrame:
-    """One row per batch: batch_id, items, reply fields (the call log of the enrichment)."""
-    ops = list(operations or DEFAULT_OPERATIONS)
-    batches = batch_texts(df, key, text, batch_size)
-    payload = F.struct(F.lit(ops).alias("operations"), F.lit(language).alias("language_hint"), F.col("items"))
-    reqs = batches.select("batch_id", "items", task_prompt("enrich", ENRICH_INSTRUCTIONS, payload).alias("prompt"))
-    return _run(reqs, factory, ["batch_id", "items"], cache_path)
+def enrich_prompt(operations: list[str], language: str) -> Callable[[Column], Column]:
+    """Builds the prompt of an enrichment request from its items."""
+    return lambda items: task_prompt("enrich", ENRICH_INSTRUCTIONS, F.struct(F.lit(operations).alias("operations"), F.lit(language).alias("language_hint"), items.alias("items")))
+
+
+def enrichment_fields(item: Column) -> dict[str, Column]:
+    """Every enrichment field of one result, with its default where the result lacks it."""
+    return {
+        "sentiment_label": parsing.sentiment_label(item), "sentiment_score": parsing.sentiment_score(item), "entities": parsing.entities(item),
+        "category": F.trim(parsing.text_field(item, "$.category")), "detected_language": parsing.language_code(item), "summary": F.trim(parsing.text_field(item, "$.summary")),
+    }
 
 
 def parse_enrichment(replies: DataFrame) -> DataFrame:
-    """One row per item of each reply: batch_id, id, the parsed fields (null when the reply lacks it)."""
+    """One row per result in each reply: ``batch_id``, ``id`` and the enrichment fields."""
     items = parsing.result_items(parsing.reply_json(F.col("reply")))
-    exploded = replies.filter(F.col("_error").isNull()).select("batch_id", F.explode(items).alias("r"))
-    r = F.col("r")
-    return exploded.select(
-        "batch_id",
-        F.try_variant_get(r, "$.id", "string").alias("id"),
-        parsing.sentiment_label(r).alias("sentiment_label"),
-        parsing.sentiment_score(r).alias("sentiment_score"),
-        parsing.entities(r).alias("entities"),
-        F.trim(parsing.text_field(r, "$.category")).alias("category"),
-        parsing.language_code(r).alias("detected_language"),
-        F.trim(parsing.text_field(r, "$.summary")).alias("summary"),
-    ).dropDuplicates(["batch_id", "id"])
+    results = replies.filter(F.col("_error").isNull()).select("batch_id", F.explode(items).alias("r"))
+    fields = [c.alias(name) for name, c in enrichment_fields(F.col("r")).items()]
+    return results.select("batch_id", F.try_variant_get("r", "$.id", "string").alias("id"), *fields).dropDuplicates(["batch_id", "id"])
 
 
 ENRICH_DEFAULT_VALUES = {
@@ -122,42 +83,26 @@ OPERATION_FIELDS = {
 }
 
 
-def enrich(
-    df: DataFrame, key: str, text: str, factory: ClientFactory, operations=None, batch_size: int = 10,
-    language: str = "auto", cache_path: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """(one row per distinct key with the requested fields and ``_error``, call replies).
+def enrich(df: DataFrame, key: str, text: str, models: Models, operations: list[str] | None = None, batch_size: int = 10, language: str = "auto") -> DataFrame:
+    """The fields that the operations give for each distinct pair of key and text, and ``_error``.
 
-    Whole texts are sent. Null or blank texts get defaults without a call.
+    Whole texts are sent, each once. Null and blank texts get the defaults
+    without a call; so do texts whose request failed, with an ``_error``.
     """
     ops = list(operations or DEFAULT_OPERATIONS)
+    answers = models.ask_items(df.select(F.col(quote(text)).alias("text")), "enrich", enrich_prompt(ops, language), json.dumps([ops, language]), batch_size)
+    found = enrichment_fields(F.try_parse_json("answer"))
     fields = [f for op in ops for f in OPERATION_FIELDS[op]]
-    # Replies feed two branches below; writing them once keeps each paid call to one.
-    replies = materialize(enrichment_replies(df, key, text, factory, ops, batch_size, language, cache_path), "enrich-replies")
-    parsed = parse_enrichment(replies)
-    members = replies.select("batch_id", "_error", F.explode("items").alias("it")).select("batch_id", F.col("it.id").alias("id"), "_error")
-    joined = members.join(parsed, ["batch_id", "id"], "left")
-    answered = joined.select(
-        F.col("id").alias(key),
-        *[F.coalesce(F.col(f), enrich_default(f)).alias(f) for f in fields],
-        "_error",
-    )
-    keys = df.select(F.col(quote(key)).cast("string").alias(key)).distinct()
-    out = keys.join(answered, key, "left").select(
-        key, *[F.coalesce(F.col(f), enrich_default(f)).alias(f) for f in fields], "_error"
-    )
-    return out, replies
-
+    answers = answers.select(F.sha2("text", 256).alias("_text_key"), *[F.coalesce(found[f], enrich_default(f)).alias(f) for f in fields], "_error")
+    pairs = df.select(F.col(quote(key)).cast("string").alias(key), F.col(quote(text)).alias(text)).distinct()
+    joined = pairs.withColumn("_text_key", F.sha2(F.col(quote(text)), 256)).join(answers, "_text_key", "left")
+    return joined.select(key, text, *[F.coalesce(F.col(f), enrich_default(f)).alias(f) for f in fields], "_error")
 
-def enrich_texts(df: DataFrame, key: str, text: str, factory: ClientFactory, operations=None, **options) -> tuple[DataFrame, DataFrame]:
-    """As ``enrich``, with one row per distinct pair of key and text, so that each text of a key is enriched.
 
-    Requests hold each distinct text once, keyed by its digest.
-    """
-    pairs = df.select(F.col(quote(key)).cast("string").alias(key), F.col(quote(text)).alias(text)).distinct()
-    pairs = pairs.withColumn("_text_key", F.sha2(F.coalesce(F.col(quote(text)), F.lit("")), 256))
-    answered, replies = enrich(pairs, "_text_key", text, factory, operations, **options)
-    return pairs.join(answered, "_text_key").drop("_text_key"), replies
+def one_text_each(df: DataFrame, key: str, text: str) -> DataFrame:
+    """The key and text of every key with a text that isn't blank; of several, the smallest."""
+    t = strip_ws(F.col(quote(text)))
+    return df.where(t.isNotNull() & (t != "")).groupBy(key).agg(F.min(F.col(quote(text))).alias(text))
 
 
 STRUCTURED_INSTRUCTIONS = "Classify the sentiment of the text. Reply with JSON matching the schema."
@@ -180,17 +125,16 @@ def sentiment_record_valid(text: str) -> bool:
     return isinstance(score, (int, float)) and not isinstance(score, bool) and -1 <= score <= 1
 
 
-def structured_sentiment(df: DataFrame, key: str, text: str, factory: ClientFactory) -> DataFrame:
+def structured_sentiment(df: DataFrame, key: str, text: str, models: Models) -> DataFrame:
     """key, label, score, provider, _error; the next client is tried when a reply does not validate."""
-    t = strip_ws(F.col(text))
-    reqs = df.filter(t.isNotNull() & (t != "")).dropDuplicates([key]).select(
+    reqs = one_text_each(df, key, text).select(
         key,
         task_prompt(
             "structured", STRUCTURED_INSTRUCTIONS,
             F.struct(F.col(text).alias("text"), F.lit('{"label": "string (required)", "score": "number in -1..1"}').alias("schema")),
         ).alias("prompt"),
     )
-    out = calls.complete(reqs, factory, [key], validate=sentiment_record_valid)
+    out = models.ask(reqs, [key], "structured", validate=sentiment_record_valid, cached=False)
     v = parsing.reply_json(F.col("reply"))
     return out.select(
         key,
@@ -228,12 +172,12 @@ def invoice_record_valid(text: str) -> bool:
     )
 
 
-def vision_replies(files: DataFrame, key: str, content: str, media: str, factory: ClientFactory, instructions: str = INVOICE_INSTRUCTIONS, validate=invoice_record_valid) -> DataFrame:
+def vision_replies(files: DataFrame, key: str, content: str, media: str, models: Models, instructions: str = INVOICE_INSTRUCTIONS, validate=invoice_record_valid) -> DataFrame:
     """One vision request per file; the bytes are dropped after the call."""
     reqs = files.select(
         key, content, media, task_prompt("invoice", instructions, F.struct(F.col(media).alias("media_type"))).alias("prompt")
     )
-    return calls.complete(reqs, factory, [key], images=content, media_types=media, validate=validate, threads=2)
+    return models.ask(reqs, [key], "invoice", images=content, media_types=media, validate=validate, threads=2)
 
 
 def invoice_records_from_replies(replies: DataFrame, key: str) -> DataFrame:
@@ -255,35 +199,32 @@ PII_INSTRUCTIONS = (
 )
 
 
-def contextual_pii(df: DataFrame, key: str, columns: list[str], factory: ClientFactory, batch_size: int = 10, cache_path: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(entities: key, column, pii_type, text; per-batch report with _error) over all rows and whole cells."""
+ENTITIES = "array<struct<column:string,type:string,text:string>>"
+
+
+def pii_prompt(items: Column) -> Column:
+    """The prompt of a request for the personal data in some rows' cells."""
+    rows = F.transform(items, lambda it: F.struct(it["id"].alias("id"), F.from_json(it["text"], "map<string,string>").alias("cells")))
+    return task_prompt("pii", PII_INSTRUCTIONS, F.struct(rows.alias("items")))
+
+
+def contextual_pii(df: DataFrame, key: str, columns: list[str], models: Models, batch_size: int = 10) -> tuple[DataFrame, DataFrame]:
+    """(entities: key, column, pii_type, text; rows that no model read: key, _error) over all rows and whole cells."""
     cells = F.to_json(F.struct(*[F.col(quote(c)) for c in columns]))
     # Keyed by what the cells hold: rows that share a key are all read, equal rows once.
-    packed = df.select(F.col(quote(key)).cast("string").alias(key), F.sha2(cells, 256).alias("_k"), cells.alias("_cells"))
-    batches = batch_texts(packed, "_k", "_cells", batch_size)
-    payload = F.struct(F.transform("items", lambda it: F.struct(it["id"].alias("id"), F.from_json(it["text"], "map<string,string>").alias("cells"))).alias("items"))
-    reqs = batches.select("batch_id", "items", task_prompt("pii", PII_INSTRUCTIONS, payload).alias("prompt"))
-    replies = materialize(_run(reqs, factory, ["batch_id", "items"], cache_path), "pii-replies")
-    items = parsing.result_items(parsing.reply_json(F.col("reply")))
-    per_item = replies.filter(F.col("_error").isNull()).select("batch_id", F.explode(items).alias("r")).select(
-        "batch_id", F.try_variant_get("r", "$.id", "string").alias("id"),
-        F.explode(F.coalesce(F.try_variant_get("r", "$.entities", "array<struct<column:string,type:string,text:string>>"), F.array().cast("array<struct<column:string,type:string,text:string>>"))).alias("e"),
-    )
-    members = replies.select("batch_id", F.explode("items").alias("it")).select("batch_id", F.col("it.id").alias("id"), F.col("it.text").alias("_cells"))
-    joined = per_item.join(members, ["batch_id", "id"])
-    cell = F.try_element_at(F.from_json(F.col("_cells"), "map<string,string>"), F.col("e.column"))
-    kind = F.lower(F.col("e.type"))
-    ents = joined.filter(F.col("e.column").isin(columns) & (F.length("e.text") > 0) & F.coalesce(F.contains(cell, F.col("e.text")), F.lit(False))).select(
-        F.col("id").alias("_k"), F.col("e.column").alias("column"),
-        F.when(kind.isin(PII_KINDS), kind).otherwise(F.lit("other")).alias("pii_type"), F.col("e.text").alias("text"),
+    packed = df.select(F.col(quote(key)).cast("string").alias(key), cells.alias("text")).distinct()
+    answers = models.ask_items(packed, "pii", pii_prompt, json.dumps(columns), batch_size)
+    read = packed.join(answers, "text")
+    each = F.explode(F.try_variant_get(F.try_parse_json("answer"), "$.entities", ENTITIES)).alias("e")
+    found = read.select(key, F.from_json("text", "map<string,string>").alias("cells"), each)
+    kind, cell = F.lower("e.type"), F.try_element_at("cells", F.col("e.column"))
+    entities = found.where(F.col("e.column").isin(columns) & (F.length("e.text") > 0) & F.contains(cell, F.col("e.text"))).select(
+        key, F.col("e.column").alias("column"), F.when(kind.isin(PII_KINDS), kind).otherwise("other").alias("pii_type"), F.col("e.text").alias("text")
     )
-    ents = packed.select(key, "_k").distinct().join(ents, "_k").drop("_k")
-    report = replies.select("batch_id", F.size("items").alias("items"), "provider", "_error")
-    return ents, report
+    return entities, read.where("_error is not null").select(key, "_error")
 
 
-def redact_with_model(df: DataFrame, key: str, columns: list[str], factory: ClientFactory, mask: str = "***",
-                      cache_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+def redact_with_model(df: DataFrame, key: str, columns: list[str], models: Models, mask: str = "***") -> tuple[DataFrame, DataFrame]:
     """(redacted rows, model entities): pattern redaction plus every model-found entity text.
 
     The model reads the whole original cells; its entity texts (a handful for
@@ -292,7 +233,7 @@ def redact_with_model(df: DataFrame, key: str, columns: list[str], factory: Clie
     """
     from lustra.operators import pii
 
-    ents, _ = contextual_pii(df, key, columns, factory, cache_path=cache_path)
+    ents, _ = contextual_pii(df, key, columns, models)
     per = ents.groupBy(key).agg(F.collect_set("text").alias("_found"))
     joined = df.withColumn("_k", F.col(quote(key)).cast("string")).join(per.withColumnRenamed(key, "_k"), "_k", "left")
     extra = {c: F.coalesce(F.col("_found"), F.array().cast("array<string>")) for c in columns}

@@ -18,8 +18,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lustra.model import tasks
+from lustra.model.service import Models
 from lustra.operators import clean, pii
 from lustra.operators import validate as v
+from lustra.session import list_folder, materialize
+from lustra.sinks import upserts
 from lustra.sources import api, uploads
 
 
@@ -74,22 +78,32 @@ SALES_SCHEMA = (
 )
 
 
-def sales_audit_stream(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, lateness: str = "200 days",
-    files_per_batch: int = 4, trigger: dict | None = None,
-) -> None:
-    """Audit sales rows as they arrive: drop exact repeats (state bounded by a watermark), strip, flag.
+def sales_audit_stream(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_batch: int = 4, trigger: dict | None = None) -> None:
+    """Audit sales rows as they arrive: drop exact repeats, strip, flag.
 
-    Exact repeats share ``received_at``, which is part of the dedup key, so the
-    watermark can drop old state without ever letting a repeat through.
+    Repeats are found however late they come: equal rows were received on the
+    same day, so a batch is compared with the rows of its own days in
+    ``target``, which is parted by day. No row is too late, and no state grows.
     """
     stream = spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    cols = [part.strip().split(" ")[0] for part in SALES_SCHEMA.split(",")]
-    # Watermarks need a TIMESTAMP; the arrival time is stored without a zone.
-    timed = stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event_time", lateness).dropDuplicates([*cols, "_event_time"]).drop("_event_time")
-    audited = v.validate(clean.trim_strings(deduped), not_null=["transaction_id", "date", "quantity"], ranges={"quantity": (0, 10000), "unit_price": (0, 100000)}).rows
-    _run(audited.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).outputMode("append"), trigger)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
+        rows = batch.distinct().withColumns({"_row_key": F.sha2(F.to_json(F.struct(*batch.columns), {"ignoreNullFields": "false"}), 256), "_day": day})
+        days = [r["_day"] for r in rows.select("_day").distinct().collect()]
+        names = [n for n in list_folder(spark, target) if n.startswith("batch=") and int(n.removeprefix("batch=")) < batch_id]
+        if names:
+            before = spark.read.option("basePath", target).schema("_row_key string, batch int, _day string").parquet(*[os.path.join(target, n) for n in names])
+            rows = rows.join(before.where(F.col("_day").isin(days)).select("_row_key"), "_row_key", "left_anti")
+        audited = v.validate(clean.trim_strings(rows), not_null=["transaction_id", "date", "quantity"], ranges={"quantity": (0, 10000), "unit_price": (0, 100000)}).rows
+        audited.write.mode("overwrite").partitionBy("_day").parquet(os.path.join(target, f"batch={batch_id}"))
+
+    _run(stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), trigger)
+
+
+def audited_sales(spark: SparkSession, target: str) -> DataFrame:
+    """The rows that ``sales_audit_stream`` has written."""
+    return read_stream_output(spark, target).drop("_row_key", "_day")
 
 
 REVIEW_SCHEMA = (
@@ -142,7 +156,7 @@ def usage_rollup_stream(
 
 def latest_usage(spark: SparkSession, target: str) -> DataFrame:
     """The roll-up of the newest committed batch, with the '*' total row."""
-    batches = [int(p.split("=")[1]) for p in _list(spark, target) if p.startswith("batch=") and _complete(spark, os.path.join(target, p))]
+    batches = [int(p.split("=")[1]) for p in list_folder(spark, target) if p.startswith("batch=") and _complete(spark, os.path.join(target, p))]
     if not batches:
         per = spark.createDataFrame([], "provider string, calls long, input_tokens long, output_tokens long, cost_usd double, latency_sum double")
     else:
@@ -165,18 +179,6 @@ def latest_usage(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def _list(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-PAGE_SCHEMA = "fetch_id long, endpoint string, page int, fetched_at timestamp_ntz, status int, body string"
-
-
 def inventory_stream(
     spark: SparkSession, landing: str, pages_store: str, target: str, quarantine: str, checkpoint: str,
     files_per_batch: int = 4, trigger: dict | None = None,
@@ -195,7 +197,7 @@ def inventory_stream(
     state_root = os.path.join(pages_store, "_open")
 
     def prior(root: str, batch_id: int) -> list[str]:
-        return [os.path.join(root, b) for b in _list(spark, root)
+        return [os.path.join(root, b) for b in list_folder(spark, root)
                 if b.startswith("batch=") and int(b.split("=")[1]) < batch_id and _complete(spark, os.path.join(root, b))]
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -220,97 +222,30 @@ def inventory_stream(
     _run(stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint), trigger)
 
 
-UPSERT_BUCKETS = 64
-
-
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
-
-def _replace_buckets(spark: SparkSession, target_root: str, rows: DataFrame, purpose: str) -> None:
-    """Overwrite only the buckets present in ``rows`` (dynamic partition overwrite).
-
-    The merged rows are written to a staging folder first, because Spark will
-    not overwrite a table it is reading in the same job.
-    """
-    from lustra.session import scratch_path
-
-    staging = scratch_path(spark, purpose)
-    rows.write.parquet(staging)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        spark.read.parquet(staging).write.mode("overwrite").partitionBy("_bucket").parquet(target_root)
-    finally:
-        spark.conf.set(key, before)
-
-
-def _has_buckets(spark: SparkSession, target_root: str) -> bool:
-    return any(p.startswith("_bucket=") for p in _list(spark, target_root))
-
-
-def _existing(spark: SparkSession, target_root: str, touched: list[int]) -> DataFrame | None:
-    if not _has_buckets(spark, target_root):
-        return None
-    return spark.read.parquet(target_root).filter(F.col("_bucket").isin(touched))
-
-
-def upsert_latest(target_root: str, batch: DataFrame, key: str, order: list[str], buckets: int = UPSERT_BUCKETS) -> None:
-    """Merge ``batch`` into the target, keeping one row per key: the greatest by ``order``, then by the whole row.
-
-    The result does not depend on how the input was split or on batch order,
-    and re-applying a batch changes nothing. The target is partitioned by a
-    hash bucket of the key; only the buckets the batch touches are read and
-    rewritten.
-    """
-    spark = batch.sparkSession
-    cols = batch.columns
-    b = _bucketed(batch, key, buckets)
-    touched = [r["_bucket"] for r in b.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    old = _existing(spark, target_root, touched)
-    merged = b if old is None else old.select(*cols, "_bucket").unionByName(b)
-    row = F.struct(*[F.col(f"`{c}`") for c in cols])
-    best = merged.groupBy(key, "_bucket").agg(F.max_by(row, F.struct(*[F.col(o) for o in order], row)).alias("r"))
-    _replace_buckets(spark, target_root, best.select("r.*", "_bucket"), "upsert-stage")
-
-
 def _complete(spark: SparkSession, path: str) -> bool:
-    return "_SUCCESS" in _list(spark, path)
+    return "_SUCCESS" in list_folder(spark, path)
 
 
-def current_version(spark: SparkSession, target_root: str) -> DataFrame:
-    """The current rows of a bucketed upsert target."""
-    return spark.read.parquet(target_root).drop("_bucket")
+ENRICHED_AT = ["enriched_at"]
 
 
-def enrich_upsert(reviews: DataFrame, target_root: str, factory, key: str = "review_id", text: str = "review_text",
-                  operations=None, cache_path: str | None = None, buckets: int = UPSERT_BUCKETS) -> DataFrame:
-    """Bring the enriched-review target up to date, calling the model only for new or changed texts.
+def enrich_upsert(
+    reviews: DataFrame, target: str, models: Models, key: str = "review_id", text: str = "review_text", operations: list[str] | None = None
+) -> DataFrame:
+    """Bring the table of enriched reviews up to date; the current rows.
 
-    The target keeps a hash of each enriched text; a key whose text hash is
-    already there is skipped, a changed text replaces its row. With nothing
-    new, no request is made. Only the key-hash buckets that change are
-    rewritten.
+    The table keeps each text that was enriched. A key whose text is already
+    there is skipped, a changed text replaces its row. With nothing new, no
+    request is made and nothing is written. Of several texts of one key the
+    smallest counts.
     """
-    from lustra.model import tasks
-
     spark = reviews.sparkSession
-    digest = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
-    latest = reviews.groupBy(key).agg(F.min(F.struct(digest.alias("text_hash"), F.col(text).alias(text))).alias("t"))
-    latest = latest.select(key, "t.text_hash", f"t.{text}")
-    exists = _has_buckets(spark, target_root)
-    todo = latest
-    if exists:
-        todo = latest.join(spark.read.parquet(target_root).select(key, "text_hash"), [key, "text_hash"], "left_anti")
-    todo = _bucketed(todo, key, buckets)
-    touched = [r["_bucket"] for r in todo.select("_bucket").distinct().collect()]
-    if touched:
-        enriched, _ = tasks.enrich(todo.drop("_bucket"), key, text, factory, operations, cache_path=cache_path)
-        enriched = enriched.join(todo.select(key, "text_hash", "_bucket"), key)
-        old = _existing(spark, target_root, touched)
-        merged = enriched if old is None else old.join(todo.select(key), key, "left_anti").unionByName(enriched)
-        _replace_buckets(spark, target_root, merged, "enrich-upsert-stage")
-    return current_version(spark, target_root).drop("text_hash")
+    todo = reviews.groupBy(key).agg(F.min(text).alias(text))
+    if upserts.exists(spark, target):
+        done = upserts.current(spark, target, [key], ENRICHED_AT).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+        todo = todo.join(done, F.col(key).eqNullSafe(F.col("_key")) & F.col(text).eqNullSafe(F.col("_text")), "left_anti")
+    todo = materialize(todo, "to-enrich")
+    if not todo.isEmpty():
+        enriched = tasks.enrich(todo, key, text, models, operations)
+        upserts.merge(target, enriched.withColumn("enriched_at", F.expr("cast(current_timestamp() as timestamp_ntz)")), [key], ENRICHED_AT)
+    return upserts.current(spark, target, [key], ENRICHED_AT).drop(text, "enriched_at")

@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from lustra.model.client import Reply
 from lustra.operators.pii import PII_PATTERNS
 from lustra.plans import documents_pii as q
 from tests.compare import assert_same_rows
@@ -170,8 +171,23 @@ def test_document_listing(spark, data_root, folder):
     assert_same_rows(q.document_listing(spark, d), q.DOCUMENT_LISTING_SQL, d)
 
 
-def test_model_entities_are_masked_with_the_patterns(spark):
-    from lustra.model.offline import offline_single
+class Naming:
+    """Made-up replies for the test: the customer's name, and a street address where there is one."""
+
+    provider, model, supports_vision = "naming", "n1", False
+
+    def complete(self, request):
+        results = []
+        for item in json.loads(request.prompt.split("INPUT:\n", 1)[1])["items"]:
+            cells = item["cells"]
+            found = [{"column": "customer_name", "type": "person", "text": cells.get("customer_name")}]
+            found += [{"column": "review_text", "type": "Address", "text": "12 Maple Street"}]
+            results.append({"id": item["id"], "entities": found})
+        return Reply(json.dumps({"results": results}), 1, 1, self.provider, self.model)
+
+
+def test_model_entities_are_masked_with_the_patterns(spark, tmp_path):
+    from lustra.model.service import Models
     from lustra.model.tasks import redact_with_model
 
     # Made-up review rows for the test: a name, a street address and an email.
@@ -179,7 +195,7 @@ def test_model_entities_are_masked_with_the_patterns(spark):
         [("R1", "Ana Lopez", "Ship to 12 Maple Street please, mail ana@example.com"), ("R2", None, "fine")],
         "review_id string, customer_name string, review_text string",
     )
-    out, ents = redact_with_model(df, "review_id", ["review_text", "customer_name"], offline_single)
+    out, ents = redact_with_model(df, "review_id", ["review_text", "customer_name"], Models(lambda: [Naming()], str(tmp_path)))
     rows = {r["review_id"]: r for r in out.collect()}
     assert rows["R1"]["customer_name"] == "***"
     assert "Maple" not in rows["R1"]["review_text"] and "ana@example.com" not in rows["R1"]["review_text"]
