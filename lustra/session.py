@@ -60,9 +60,6 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-PAGE_SCHEMA = "fetch_id long, endpoint string, page int, fetched_at timestamp_ntz, status int, body string"
-
-
 def materialize(df, purpose: str):
     """Write ``df`` as Parquet to a fresh shared folder and read it back.
 
