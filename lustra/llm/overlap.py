@@ -30,18 +30,25 @@ FREQUENT = 1 << 18
 PER_GROUP = 1 << 16
 
 
-def shingle_hashes(text: bytes | None, shingle: int = 4) -> np.ndarray:
+class WordHashes(dict):
+    """64-bit hashes of words, each computed once."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh64_intdigest(word)
+        return found
+
+
+def shingle_hashes(text: bytes | None, shingle: int, words: WordHashes) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct word shingles; a text with fewer words is one shingle."""
-    words = text.lower().split() if text else []
-    if not words:
+    split = text.lower().split() if text else []
+    if not split:
         return np.zeros(0, np.int64)
-    line = b" ".join(words)
-    if len(words) <= shingle:
-        return np.array([xxhash.xxh64_intdigest(line)], np.uint64).view(np.int64)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    starts = np.r_[0, ends[:-shingle]].tolist()
-    hashed = xxhash.xxh64_intdigest
-    return np.unique(np.array([hashed(line[a:b]) for a, b in zip(starts, (ends[shingle - 1 :] - 1).tolist(), strict=True)], np.uint64).view(np.int64))
+    each = np.fromiter(map(words.__getitem__, split), np.uint64, len(split))
+    size = min(shingle, len(split))
+    hashes = np.full(len(split) - size + 1, size, np.uint64)
+    for i in range(size):
+        hashes = (hashes ^ (hashes >> np.uint64(29)) ^ each[i : i + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+    return np.unique((hashes ^ (hashes >> np.uint64(32))).view(np.int64))
 
 
 @dataclass(frozen=True)
@@ -74,7 +81,8 @@ def _frequent(docs: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {s.tobytes() for t in utf8(batch.column(0)) if len(s := shingle_hashes(t, shingle))}
+            words = WordHashes()
+            sets = {s.tobytes() for t in utf8(batch.column(0)) if len(s := shingle_hashes(t, shingle, words))}
             found, n = np.unique(np.frombuffer(b"".join(sets), np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found[n > 1]), pa.array(n[n > 1])], ["shingle", "n"])
 
@@ -91,9 +99,9 @@ def _sets(docs: DataFrame, shingle: int, like: Likeness) -> DataFrame:
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, n = shared.value
         for batch in batches:
-            seen, sizes, ids, rarest = set(), [], [], []
+            words, seen, sizes, ids, rarest = WordHashes(), set(), [], [], []
             for text in utf8(batch.column(1)):
-                s = shingle_hashes(text, shingle)
+                s = shingle_hashes(text, shingle, words)
                 sizes.append(len(s))
                 ids.append(xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None)
                 if ids[-1] in seen or not len(s):
@@ -117,7 +125,8 @@ def _contents(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_hashes(t, shingle) for t in utf8(batch.column(0))]
+            words = WordHashes()
+            sets = [shingle_hashes(t, shingle, words) for t in utf8(batch.column(0))]
             ids = [xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"])
 
@@ -194,8 +203,9 @@ def overlapping_documents(docs: DataFrame, shingle: int = 4, percent: int = 85)
     sets, _ = save(_sets(docs, shingle, like), "shingle-sets")
     needs = F.greatest(F.lit(1), F.expr(f"(n * {percent} + 99) div 100 div 20"))
     distinct = sets.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.min("doc_id").alias("first_id")).withColumn("shared", needs)
-    rare = sets.where("rarest is not null").select("set_id", F.explode("rarest").alias("shingle"))
-    repeated = rare.groupBy("shingle").count().where("count > 1").select("shingle")
+    # Counting the ids, not the rows, leaves both sides of the join the same columns, so they are dealt out once.
+    rare = sets.where("rarest is not null").select("set_id", F.explode("rarest").alias("shingle")).repartition("shingle")
+    repeated = rare.groupBy("shingle").agg(F.count("set_id").alias("n")).where("n > 1").select("shingle")
     seen, _ = save(rare.join(repeated, "shingle").distinct(), "rare-shingles")
     # A set that shares too little with all others together is like none.
     hopeful = seen.groupBy("set_id").count().join(distinct, "set_id").where("count >= shared").select("set_id", "n", "shared", "first_id")
