@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lustra.llm.components import connected_components
@@ -69,6 +69,10 @@ class Likeness:
         """How many of the rarest shingles are looked up."""
         return min(n, n - self.least(n) + max(1, n // 20))
 
+    def sizes_fit(self, n: str, smallest: str, largest: str) -> Column:
+        """Whether a set of ``n`` can be like one whose size is from ``smallest`` to ``largest``."""
+        return F.expr(f"100 * {largest} >= {self.percent} * {n} and {self.percent} * {smallest} <= 100 * {n}")
+
     def alike(self, both: np.ndarray, a: int, b: np.ndarray) -> np.ndarray:
         return 100 * both >= self.percent * (a + b - both)
 
@@ -210,14 +214,11 @@ def overlapping_documents(docs: DataFrame, shingle: int = 4, percent: int = 85)
     # A set that shares too little with all others together is like none.
     hopeful = seen.groupBy("set_id").count().join(distinct, "set_id").where("count >= shared").select("set_id", "n", "shared", "first_id")
     hopeful, _ = save(hopeful, "open-sets")
-    table, _ = save(seen.join(hopeful.select("set_id", "shared"), "set_id"), "open-shingles")
+    table, _ = save(seen.join(hopeful.select("set_id", "n", "shared"), "set_id"), "open-shingles")
     contents, _ = save(_contents(docs, hopeful.select("first_id").distinct(), shingle), "contents")
 
-    def enough(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("set_id", "group").agg(F.count("*").alias("n"), F.first("shared").alias("shared")).where("n >= shared").select("set_id", "group")
-
-    first = table.groupBy("shingle").agg(F.min("set_id").alias("group"))
-    stars = table.join(first, "shingle").where("set_id <> group").select("set_id", "group").distinct()
+    first = table.groupBy("shingle").agg(F.min(F.struct("set_id", "n")).alias("first")).select("shingle", F.col("first.set_id").alias("group"), F.col("first.n").alias("size"))
+    stars = table.join(first, "shingle").where(like.sizes_fit("n", "size", "size") & (F.col("set_id") != F.col("group"))).select("set_id", "group").distinct()
     links, _ = save(_open_groups(stars, stars.select("group", F.col("group").alias("set_id")).distinct(), contents, like), "overlaps")
 
     known = connected_components(links).withColumnRenamed("node", "set_id")
@@ -227,9 +228,12 @@ def overlapping_documents(docs: DataFrame, shingle: int = 4, percent: int = 85)
     group = F.xxhash64("place", F.pmod(F.xxhash64("set_id"), "parts")).alias("group")
     members, _ = save(placed.join(parts, "place").select("set_id", "component", group), "set-groups")
     in_group = table.join(members, "set_id")
-    matrix = in_group.select("shingle", "group", F.col("component").alias("theirs")).distinct()
+    matrix = in_group.groupBy("shingle", "group", F.col("component").alias("theirs")).agg(F.min("n").alias("smallest"), F.max("n").alias("largest"), F.count("*").alias("sets"))
     apart = F.col("component").isNull() | F.col("theirs").isNull() | (F.col("component") != F.col("theirs"))
-    asks = enough(in_group.drop("group").join(matrix, "shingle").where(apart))
+    # A set that is alone with a shingle in its own group finds only itself there.
+    other = (F.col("own") != F.col("group")) | (F.col("sets") > 1)
+    pairs = in_group.withColumnRenamed("group", "own").join(matrix, "shingle").where(apart & other & like.sizes_fit("n", "smallest", "largest"))
+    asks = pairs.groupBy("set_id", "group").agg(F.count("*").alias("both"), F.first("shared").alias("shared")).where("both >= shared").select("set_id", "group")
     more = _open_groups(asks, members.join(asks.select("group").distinct(), "group", "left_semi"), contents, like)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
 
