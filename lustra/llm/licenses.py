@@ -30,10 +30,13 @@ STATEMENTS = (
     ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
     ("ISC", "Released under the ISC License."),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
+#: How files name a licence by its SPDX identifier.
+BY_IDENTIFIER = ("SPDX-License-Identifier: {}", "Distributed under the terms of the {} license", "{} License")
 _GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License "
     "as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.",
@@ -61,6 +64,7 @@ HEADERS = (
     ("CC-BY-SA-4.0", tuple(t.format("Attribution-ShareAlike") for t in _CREATIVE_COMMONS)),
     ("GPL-2.0", tuple(t.format("", 2) for t in _GNU)),
     ("GPL-3.0", tuple(t.format("", 3) for t in _GNU)),
+    ("LGPL-2.1", tuple(t.format("Lesser ", 2.1) for t in _GNU)),
     ("LGPL-3.0", tuple(t.format("Lesser ", 3) for t in _GNU)),
     ("MPL-2.0", (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
@@ -122,23 +126,19 @@ def stated_licenses(files: DataFrame, least: float = 0.7) -> DataFrame:
     Pieces are lines, paragraphs and comments, and the whole of a licence file.
 
     ``similarity`` is the cosine, at least ``least``; of equal ones the first
-    identifier counts. A word weighs more the fewer files and the fewer
-    licences' statements hold it, but never nothing, so that a licence which
-    most files state is still found in them. Files without a path or a
-    statement are not in the result. Files with one path count as one file.
+    identifier counts. A word weighs more the fewer licences' statements hold
+    it, whatever the files hold, so a file's licence doesn't depend on the
+    other files. Files without a path or a statement are not in the result. Files with one path count as one file.
     """
     spark = files.sparkSession
     headers = [(name, text) for name, parts in HEADERS for text in dict.fromkeys((parts[0], " ".join(parts)))]
-    anywhere = [*STATEMENTS, *headers, *((name, license_text(name)) for name in SHORT)]
+    named = [(name, form.format(name)) for name in sorted({name for name, _ in STATEMENTS}) for form in BY_IDENTIFIER]
+    anywhere = [*STATEMENTS, *named, *headers, *((name, license_text(name)) for name in SHORT)]
     statements = [(name, _counted(text)) for name, text in [*anywhere, *((name, license_text(name)) for name in LONG)]]
     users = Counter(w for _, w in {(name, w) for name, words in statements for w in words})
-    vocabulary = F.broadcast(spark.createDataFrame([(w,) for w in sorted(users)], "word string"))
-    held = files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(vocabulary, "word").groupBy("word").count()
-    # One row for each word of the statements above.
-    counts = {r["word"]: r["count"] for r in held.collect()}
-    total, names = max(files.count(), 1), len({name for name, _ in statements})
-    weights = {w: _rarity(counts.get(w, 0), total) * _rarity(n, names) for w, n in users.items()}
-    other = _rarity(0, total) * _rarity(0, names)
+    names = len({name for name, _ in statements})
+    weights = {w: _rarity(n, names) for w, n in users.items()}
+    other = _rarity(0, names)
     vectors = []
     for _, words in statements:
         length = math.sqrt(sum((n * weights[w]) ** 2 for w, n in words.items()))
