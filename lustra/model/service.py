@@ -9,7 +9,6 @@ or a repeated action never pays for a request twice.
 
 from __future__ import annotations
 
-import json
 import math
 import os
 import uuid

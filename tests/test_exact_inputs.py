@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lustra.functions.text import parse_decimal
 from lustra.model import reports, tasks
+from lustra.model.client import Reply
+from lustra.model.service import Models
 from lustra.operators.invoices import json_object_line
 from lustra.plans.sales_validation import email_rule
 from lustra.sinks.files import read_table_file, write_table
@@ -60,10 +62,18 @@ def test_invoice_reply_with_a_wrong_type_is_invalid():
         assert not tasks.invoice_record_valid(wrong)
 
 
-def test_rows_that_share_a_key_are_all_read(spark):
+def test_rows_that_share_a_key_are_all_read(spark, tmp_path):
+    class Silent:
+        provider, model, supports_vision = "silent", "s1", False
+
+        def complete(self, request):
+            return Reply(request.prompt.split("INPUT:\n", 1)[1], 1, 1, self.provider, self.model)
+
     rows = spark.createDataFrame([("R1", "first text"), ("R1", "second text"), ("R1", "second text")], "review_id string, review_text string")
-    batches = tasks.batch_texts(rows.withColumn("k", F.sha2("review_text", 256)), "k", "review_text")
-    assert sorted(i.text for b in batches.collect() for i in b["items"]) == ["first text", "second text"]
+    models = Models(lambda: [Silent()], str(tmp_path))
+    tasks.enrich(rows, "review_id", "review_text", models)
+    sent = [json.loads(r.reply)["items"] for r in models.cache(spark).collect()]
+    assert sorted(i["text"] for items in sent for i in items) == ["first text", "second text"]
 
 
 @pytest.mark.parametrize("fence", ["{}", "```json\n{}\n```", "```\n{}\n```"])
