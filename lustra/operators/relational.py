@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lustra.functions.text import quote
+from lustra.session import materialize
 
 # Largest measured size of a side that is broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -88,15 +89,27 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def value_distribution(df: DataFrame, column: str) -> DataFrame:
-    """Rows per value, largest first; rank breaks ties by value, null last.
+def number_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """The rows with their place in the given order, from 1, in column ``name``.
 
-    The ranking window runs over the aggregated values only (one row per
-    distinct value of a category column), never over input rows.
+    Spark sorts the rows by ranges, one task each. Every row is written with
+    its place in its range, and the sizes of the ranges (one number a task)
+    say how many rows come before it.
     """
+    placed = materialize(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "numbered-rows")
+    # These ids hold the number of the task above 33 bits of the row's place.
+    placed = placed.withColumns({"_range": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))})
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    starts = F.broadcast(sizes.select("_range", before.alias("_before")))
+    return placed.join(starts, "_range").withColumn(name, F.col("_before") + F.col("_at") + 1).drop("_range", "_at", "_before")
+
+
+def value_distribution(df: DataFrame, column: str) -> DataFrame:
+    """Rows per value, largest first; rank breaks ties by value, null last."""
     counts = df.groupBy(F.col(quote(column)).alias("value")).agg(F.count("*").alias("count"))
-    w = Window.orderBy(F.desc("count"), F.asc_nulls_last("value"))
-    return counts.select("value", "count", F.row_number().over(w).cast("int").alias("rank"))
+    ranked = number_rows(counts, [F.desc("count"), F.asc_nulls_last("value")])
+    return ranked.select("value", "count", F.col("rank").cast("int").alias("rank"))
 
 
 def usage_rollup(calls: DataFrame, ok: Column | None = None) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lustra.functions.text import WHITESPACE
 from lustra.operators import profile, quality
+from lustra.operators import profile_history as months
+from lustra.session import scratch_path
 from lustra.sources.tables import read_table
 
 # Time at which freshness is measured.
@@ -30,6 +33,20 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(read_table(spark, data_dir, "transactions"), approximate=True)
 
 
+def profile_history(spark: SparkSession, data_dir: str, store: str | None = None, since: dt.date | None = None) -> DataFrame:
+    """How the sales table's column profile changed month by month as deliveries arrived.
+
+    ``store`` keeps a summary of each month. With ``since`` (a month's first
+    day), only rows received from then on are read, the rest comes from there.
+    """
+    store = store or scratch_path(spark, "profile-history")
+    sales = read_table(spark, data_dir, "transactions")
+    if since:
+        sales = sales.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
+    months.store_months(months.summarize_months(sales, "received_at"), store)
+    return months.profiles_over_time(months.read_months(spark, store))
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile of the review table."""
     return profile.dataset_profile(read_table(spark, data_dir, "reviews"), "reviews")
