@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lustra.functions.text import strip_ws
 from lustra.model import tasks
+from lustra.model.digest import digest
 from lustra.model.service import LOG_COLUMNS, Models, pack
 from lustra.operators import invoices
 from lustra.session import scratch_path
@@ -116,6 +117,11 @@ def review_summary(spark: SparkSession, data_dir: str, models: Models) -> DataFr
     return _enrich(spark, data_dir, ["summary"], models)
 
 
+def review_digest(spark: SparkSession, data_dir: str, models: Models) -> DataFrame:
+    """One short summary of all reviews of each product."""
+    return digest(read_table(spark, data_dir, "reviews"), "product_id", "review_text", models)
+
+
 def contextual_pii(spark: SparkSession, data_dir: str, models: Models) -> DataFrame:
     """Personal data the fixed patterns miss (names, addresses), found by a model over whole cells."""
     found, unread = tasks.contextual_pii(read_table(spark, data_dir, "reviews"), "review_id", ["review_text", "customer_name"], models)
