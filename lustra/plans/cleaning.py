@@ -105,6 +105,8 @@ def _number_sql(col: str) -> str:
     return f"CASE WHEN regexp_full_match({col}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({col} AS DOUBLE) END"
 
 
+DATE_SQL = _date_sql("date")
+
 DROP_SPARSE_COLUMNS_SQL = (
     "WITH c AS (SELECT count(*) AS n, "
     + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in SALES_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lustra.functions.text import WHITESPACE
 from lustra.operators import profile, quality
 from lustra.operators import profile_history as months
+from lustra.operators.relationships import linked_columns
 from lustra.session import scratch_path
 from lustra.sources.tables import read_table
 
@@ -22,6 +23,9 @@ SCANNED_TABLES = [
     "invoice_scans", "passengers", "model_calls", "price_list", "portal_pages",
 ]
 
+# Tables whose text columns are searched for references to each other.
+RELATED_TABLES = ["transactions", "reviews", "catalog", "passengers", "model_calls", "price_list"]
+
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of every sales column with exact distinct counts."""
@@ -33,6 +37,11 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(read_table(spark, data_dir, "transactions"), approximate=True)
 
 
+def table_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of different tables that refer to the same things, and the rows whose reference leads nowhere."""
+    return linked_columns({name: read_table(spark, data_dir, name) for name in RELATED_TABLES})
+
+
 def profile_history(spark: SparkSession, data_dir: str, store: str | None = None, since: dt.date | None = None) -> DataFrame:
     """How the sales table's column profile changed month by month as deliveries arrived.
 

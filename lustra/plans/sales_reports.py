@@ -15,22 +15,28 @@ from lustra.sinks.tables import load_table
 from lustra.sources.tables import read_table
 
 
-def last_received(sales: DataFrame) -> DataFrame:
-    """One row per transaction_id: the last received, of the greatest file; ties go to the greatest other values."""
+def last_received(sales: DataFrame, *within: str) -> DataFrame:
+    """One row per transaction_id (and value of ``within``): the last received, of the greatest file; ties go to the greatest other values."""
     first = ["received_at", "source_file"]
-    order = first + [c for c in sales.columns if c not in ("transaction_id", *first)]
-    picked = sales.groupBy("transaction_id").agg(F.max(F.struct(*[F.col(quote(c)) for c in order])).alias("_row"))
-    return picked.select("transaction_id", "_row.*")
+    keys = ["transaction_id", *within]
+    order = first + [c for c in sales.columns if c not in (*keys, *first)]
+    picked = sales.groupBy(*keys).agg(F.max(F.struct(*[F.col(quote(c)) for c in order])).alias("_row"))
+    return picked.select(*keys, "_row.*")
 
 
-def judge_sales(sales: DataFrame) -> DataFrame:
-    """The last received row of each transaction, its ``day``, and the ``reason`` why it can't be used, null if it can."""
+def with_reason(sales: DataFrame) -> DataFrame:
+    """Each row with its ``day``, and the ``reason`` why it can't be used, null if it can."""
     reason = (
         F.when(F.col("_validation_failed"), "fails validation")
         .when(F.col("day").isNull(), "date cannot be read")
         .when(F.col("total").isNull(), "has no total")
     )
-    return validate_sales(last_received(sales)).rows.withColumn("day", parse_date("date")).withColumn("reason", reason).drop("_validation_failed")
+    return validate_sales(sales).rows.withColumn("day", parse_date("date")).withColumn("reason", reason).drop("_validation_failed")
+
+
+def judge_sales(sales: DataFrame) -> DataFrame:
+    """The last received row of each transaction, its ``day``, and the ``reason`` why it can't be used, null if it can."""
+    return with_reason(last_received(sales))
 
 
 def revenue_by_month(accepted: DataFrame, catalog: DataFrame) -> DataFrame:
