@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -70,3 +71,17 @@ def passing(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield table
     finally:
         remove(df.sparkSession, path)
+
+
+@contextmanager
+def dealt_out(df: DataFrame, key: str, purpose: str) -> Iterator[DataFrame]:
+    """A saved table in buckets by ``key``, whose rows stay in place when it is joined on that; deleted when the block ends."""
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    name = os.path.basename(path).replace("-", "_")
+    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).option("path", path).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+        remove(spark, path)
