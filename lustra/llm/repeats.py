@@ -13,6 +13,7 @@ the windows that they share.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,12 @@ from lustra.llm.tables import documents, save, utf8
 from lustra.llm.winnow import gram_hashes, window_minima
 
 PASSAGE = 50
-GRAM = 16
-#: Anchors with more different runs than this have their windows dealt one by one.
-CROWD = 1000
+#: Bytes of an anchor. Texts that only have some words in common seldom share so many.
+GRAM = 24
+#: Anchors with more different runs than this have their windows dealt one by one, which takes many times the room.
+CROWD = 20_000
+#: Short texts are hashed together up to this many bytes.
+PIECE = 1 << 16
 #: Stands for a null id, which comes after all others.
 LAST = (1 << 63) - 1
 
@@ -41,18 +45,44 @@ NONE = np.zeros(0, np.int64)
 
 def text_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each anchor its hash, the hash of its run of windows, and where the run starts and ends."""
-    if len(text) < PASSAGE:
-        return NONE, NONE, NONE, NONE
-    hashes = gram_hashes(np.frombuffer(text, np.uint8), GRAM)
+    return runs_of_texts([text])[:4]
+
+
+def runs_of_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``text_runs`` for many texts, with the number of the text that each run is in."""
+    before = np.cumsum([0, *map(len, texts)])
+    found, first = [(NONE,) * 5], 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(before, before[first] + PIECE, "right")) - 1)
+        found.append(_runs_end_to_end(texts[first:last], before[first : last + 1] - before[first], first))
+        first = last
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+def _runs_end_to_end(texts: list[bytes], before: np.ndarray, number: int) -> tuple[np.ndarray, ...]:
+    if before[-1] < PASSAGE:
+        return (NONE,) * 5
+    hashes = gram_hashes(np.frombuffer(b"".join(texts), np.uint8), GRAM)
     chosen = window_minima(hashes, PASSAGE - GRAM + 1)
-    start = np.flatnonzero(np.diff(chosen, prepend=-1))
-    end = np.r_[start[1:], len(chosen)] - 1 + PASSAGE
-    # A polynomial in the hashes of the run's grams, from sums over the whole text.
+    # Windows that reach into the next text don't count.
+    inside = np.flatnonzero(np.arange(PASSAGE, before[-1] + 1) <= np.repeat(before[1:], np.diff(before))[: len(chosen)])
+    new = np.flatnonzero(np.diff(chosen[inside], prepend=-1))
+    start, end = inside[new], inside[np.r_[new[1:], len(inside)][: len(new)] - 1] + PASSAGE
+    # A polynomial in the hashes of the run's grams, from sums over all texts.
     power = np.full(len(hashes), BASE, np.uint64).cumprod()
     sums = np.r_[np.uint64(0), (hashes * power).cumsum()]
     back = np.full(len(hashes), pow(BASE, -1, 1 << 64), np.uint64).cumprod()
     runs = (sums[end - GRAM + 1] - sums[start]) * back[start]
-    return hashes[chosen[start]].view(np.int64), runs.view(np.int64), start, end
+    text = np.searchsorted(before, start, "right") - 1
+    return hashes[chosen[start]].view(np.int64), runs.view(np.int64), start - before[text], end - before[text], text + number
+
+
+def _within_texts(runs: np.ndarray, text: np.ndarray, *lists: pa.Array) -> list[np.ndarray]:
+    """Numbers for runs, and for those that each text has in some lists; equal for equal runs of one text."""
+    runs = [runs, *(x.flatten().to_numpy() for x in lists)]
+    text = [text, *(np.repeat(np.arange(len(x)), pa.compute.list_value_length(x).fill_null(0).to_numpy()) for x in lists)]
+    number = np.unique(np.concatenate(runs), return_inverse=True)[1]
+    return np.split(np.concatenate(text) * len(number) + number, np.cumsum([len(r) for r in runs])[:-1])
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -81,9 +111,8 @@ def _document_anchors(buckets: int):
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text_runs(t or b"")[:2] for t in utf8(batch.column(1))]
-            ids = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
-            anchors, runs = (np.concatenate([NONE, *(f[i] for f in found)]).view(np.uint64) for i in (0, 1))
+            anchors, runs, _, _, text = runs_of_texts([t or b"" for t in utf8(batch.column(1))])
+            anchors, runs, ids = anchors.view(np.uint64), runs.view(np.uint64), batch.column(0).to_numpy()[text]
             order = np.lexsort((ids, runs, anchors))
             anchors, runs, ids = anchors[order], runs[order], ids[order]
             new = np.r_[True, (anchors[1:] != anchors[:-1]) | (runs[1:] != runs[:-1])][: len(ids)]
@@ -127,33 +156,28 @@ def _shared_runs(crowd: int):
 def _cut_runs(buckets: int):
     """The texts of the runs to sort, dealt to buckets by anchor.
 
-    Windows of crowded anchors are dealt one by one, by their first and last
-    grams too, which equal windows share. Equal ones are sent once a batch.
+    Windows of crowded anchors are dealt one by one, by their own bytes. Equal
+    texts are sent once a batch.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts: list[np.ndarray] = []
-            texts: list[bytes] = []
-            for own, text, asked, crowded in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2), batch.column(3), strict=True):
-                text = text or b""
-                anchors, runs, start, end = text_runs(text)
-                at = np.flatnonzero(np.isin(runs, np.r_[asked.values.to_numpy(), crowded.values.to_numpy()]))
-                at = at[np.unique(runs[at], return_index=True)[1]]
-                single = np.isin(runs[at], crowded.values.to_numpy())
-                windows = np.where(single, end[at] - start[at] - PASSAGE + 1, 1)
-                at, single = np.repeat(at, windows), np.repeat(single, windows)
-                offset = np.arange(len(at)) - np.repeat(np.cumsum(windows) - windows, windows)
-                first = start[at] + offset
-                last = np.where(single, first + PASSAGE, end[at])
-                deal = anchors[at].view(np.uint64)
-                if single.any():
-                    grams = gram_hashes(np.frombuffer(text, np.uint8), GRAM)
-                    mixed = (deal ^ grams[first]) * np.uint64(BASE) ^ grams[first + PASSAGE - GRAM]
-                    deal = np.where(single, mixed * np.uint64(BASE) >> np.uint64(20), deal)
-                parts.append(np.stack([(deal % np.uint64(buckets)).astype(np.int64), runs[at], np.full(len(at), own), last - first, offset]))
-                texts += [text[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-            bucket, *columns = np.concatenate(parts, axis=1) if parts else [NONE] * 5
+            whole = [t or b"" for t in utf8(batch.column(1))]
+            anchors, runs, start, end, text = runs_of_texts(whole)
+            own, asked, crowded = _within_texts(runs, text, batch.column(2), batch.column(3))
+            at = np.flatnonzero(np.isin(own, np.r_[asked, crowded]))
+            at = at[np.unique(own[at], return_index=True)[1]]
+            single = np.isin(own[at], crowded)
+            windows = np.where(single, end[at] - start[at] - PASSAGE + 1, 1)
+            at, single = np.repeat(at, windows), np.repeat(single, windows)
+            offset = np.arange(len(at)) - np.repeat(np.cumsum(windows) - windows, windows)
+            first = start[at] + offset
+            last = np.where(single, first + PASSAGE, end[at])
+            texts = [whole[i][a:b] for i, a, b in zip(text[at].tolist(), first.tolist(), last.tolist(), strict=True)]
+            deal = anchors[at].view(np.uint64)
+            deal[single] = [crc32(texts[i]) for i in np.flatnonzero(single).tolist()]
+            bucket = (deal % np.uint64(buckets)).astype(np.int64)
+            columns = runs[at], batch.column(0).to_numpy()[text[at]], last - first, offset
             for b, at in _parted(bucket):
                 places: dict[bytes, int] = {}
                 size, where = 0, []
@@ -215,27 +239,36 @@ def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     return docs.join(found.select("id", "whole").join(parts, "id", "left"), "id", "left").select("id", "text", "whole", "parts")
 
 
-def repeated_spans(text: bytes, whole: np.ndarray, parts: list[dict]) -> list[tuple[int, int]]:
-    """Start and end of each repeated run or part of a run in the text; they may overlap."""
-    if not len(whole) and not parts:
-        return []
-    _, runs, start, end = text_runs(text)
-    at = np.isin(runs, whole)
-    spans = list(zip(start[at].tolist(), end[at].tolist(), strict=True))
-    for part in parts:
-        spans += [(a + part["start"], a + part["end"]) for a in start[runs == part["run"]].tolist()]
-    return spans
-
-
-def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
-    """The text without some spans, and the number of separate stretches that this takes out."""
-    kept, at, cuts = [], 0, 0
-    for start, end in sorted(spans):
-        if start > at or not cuts:
-            kept.append(text[at:start])
-            cuts += 1
-        at = max(at, end)
-    return b"".join([*kept, text[at:]]), cuts
+def repeated_stretches(texts: list[bytes], whole: pa.Array, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches that repeated runs and parts of runs cover: the number of the text, start and end, in order."""
+    some = (pa.compute.list_value_length(whole).fill_null(0).to_numpy() > 0) | (pa.compute.list_value_length(parts).fill_null(0).to_numpy() > 0)
+    _, runs, start, end, text = runs_of_texts([t if s else b"" for t, s in zip(texts, some.tolist(), strict=True)])
+    part = parts.flatten()
+    lengths = pa.compute.list_value_length(parts).fill_null(0).to_numpy()
+    part_runs = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32)), part.field("run"))
+    own, repeated, partly = _within_texts(runs, text, whole, part_runs)
+    at = np.flatnonzero(np.isin(own, repeated))
+    # A text can have the run of a part several times.
+    order = np.argsort(own, kind="stable")
+    low, high = (np.searchsorted(own[order], partly, side) for side in ("left", "right"))
+    which = np.repeat(np.arange(len(partly)), high - low)
+    run = order[np.arange(len(which)) - np.repeat(np.cumsum(high - low) - high, high - low)]
+    first = np.r_[start[at], start[run] + part.field("start").to_numpy()[which]]
+    last = np.r_[end[at], start[run] + part.field("end").to_numpy()[which]]
+    text = np.r_[text[at], text[run]]
+    # Places in all texts laid out with a gap between them, so that no stretch goes on in the next text.
+    before = np.cumsum([0, *(len(t) + 1 for t in texts)])[text]
+    order = np.argsort(first + before)
+    first, last, before, text = first[order], last[order], before[order], text[order]
+    reach = np.maximum.accumulate(last + before)
+    new = np.flatnonzero(np.r_[True, (first + before)[1:] > reach[:-1]][: len(first)])
+    return text[new], first[new], (reach - before)[np.r_[new[1:], len(first)][: len(new)] - 1]
+
+
+def cut_stretches(text: bytes, stretches: list[tuple[int, int]]) -> bytes:
+    """The text without some stretches, which are in order and apart."""
+    edges = [0, *(edge for stretch in stretches for edge in stretch), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
 def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -247,11 +280,12 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or b"" for t in utf8(batch.column(1))]
-            whole = [w.values.to_numpy() if w.is_valid else NONE for w in batch.column(2)]
-            left = [cut_spans(t, repeated_spans(t, w, p or [])) for t, w, p in zip(texts, whole, batch.column(3).to_pylist(), strict=True)]
-            n = [len(t) for t in texts]
+            cuts: dict[int, list[tuple[int, int]]] = {}
+            for i, *stretch in zip(*(x.tolist() for x in repeated_stretches(texts, batch.column(2), batch.column(3))), strict=True):
+                cuts.setdefault(i, []).append(stretch)
+            left = [cut_stretches(t, cuts[i]) if i in cuts else t for i, t in enumerate(texts)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([None if i == LAST else i for i in batch.column(0).to_pylist()], pa.int64()), pa.array(n, pa.int64()), pa.array([a - len(k) for a, (k, _) in zip(n, left, strict=True)], pa.int64()), pa.array([c for _, c in left], pa.int64()), pa.array([k for k, _ in left], pa.binary())],
+                [pa.array([None if i == LAST else i for i in batch.column(0).to_pylist()], pa.int64()), pa.array(map(len, texts), pa.int64()), pa.array([len(t) - len(k) for t, k in zip(texts, left, strict=True)], pa.int64()), pa.array([len(cuts.get(i, ())) for i in range(len(texts))], pa.int64()), pa.array(left, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 

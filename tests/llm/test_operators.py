@@ -351,6 +351,16 @@ def test_windows_of_a_crowded_anchor_are_dealt_to_many_buckets():
     assert len(sizes) == 32 and max(sizes) < sum(sizes) / 8
 
 
+def test_a_short_phrase_in_common_is_no_anchor():
+    # Made-up texts around one phrase, too short to be a repeated passage.
+    texts = [hashlib.sha256(str(i).encode()).hexdigest().encode() + b" a phrase of words. " + hashlib.sha256(str(-i).encode()).hexdigest().encode() for i in range(1, 300)]
+    anchors = np.concatenate([np.unique(repeats.text_runs(t)[0]) for t in texts])
+    assert len(set(anchors.tolist())) == len(anchors)
+    together = repeats.runs_of_texts([b"", *texts, b"short", b""])
+    apart = [np.concatenate(c) for c in zip(*map(repeats.text_runs, texts), strict=True)]
+    assert all(np.array_equal(a, b) for a, b in zip(together, apart))
+
+
 def test_suffix_groups():
     text = np.random.default_rng(1).integers(0, 2, 3000).astype(np.uint8)
     text[1000:1100], text[2000:2500] = text[200:300], 0
