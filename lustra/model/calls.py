@@ -1,12 +1,13 @@
 """Model calls as a Spark job.
 
-Each input row is one request. ``mapInPandas`` runs the calls on the
+Each input row is one request. ``mapInArrow`` runs the calls on the
 executors: every partition builds its client chain once from the factory and
 works through its rows with a small thread pool, so the cluster's
 concurrency is bounded by partitions x threads. A request is tried on the
 primary client, then on the fallbacks in order, until one succeeds (and, for
 structured requests, until the reply validates). Output rows carry the reply,
-who answered, token counts, latency and ``_error``. Request bytes (images) are dropped right after the call.
+who answered, token counts, latency and ``_error``. Only some requests at a time
+leave the batch that Spark hands over, so prompts and replies don't pile up.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,13 @@ REPLY_SCHEMA = (
     "cost_usd double, latency_ms double, called_at timestamp_ntz, attempts int, _error string"
 )
 
+REPLY_TYPES = {
+    "reply": pa.string(), "provider": pa.string(), "model": pa.string(), "input_tokens": pa.int64(), "output_tokens": pa.int64(),
+    "cost_usd": pa.float64(), "latency_ms": pa.float64(), "called_at": pa.timestamp("us"), "attempts": pa.int32(), "_error": pa.string(),
+}
+#: Requests that each thread gets at a time.
+TURN = 16
+
 
 def _call_one(clients, req: Request, validate: Callable[[str], bool] | None, vision: bool) -> dict:
     last = "no client available"
@@ -86,20 +94,19 @@ def complete(
     schema_keep = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.select(*keep).schema.fields)
     out_schema = (schema_keep + ", " if schema_keep else "") + REPLY_SCHEMA
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clients = list(factory())
+        size = TURN * max(1, threads)
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            for pdf in batches:
-                reqs = []
-                for i in range(len(pdf)):
-                    imgs = ()
-                    if vision:
-                        b = pdf[images].iloc[i]
-                        imgs = ((bytes(b), pdf[media_types].iloc[i]),) if b is not None else ()
-                    reqs.append(Request(pdf[prompt].iloc[i] or "", system, temperature, max_tokens, imgs))
-                results = list(pool.map(lambda r: _call_one(clients, r, validate, vision), reqs))
-                out = pdf[keep].copy() if keep else pd.DataFrame(index=range(len(pdf)))
-                res = pd.DataFrame(results, index=out.index).astype({"cost_usd": "float64"})
-                yield pd.concat([out, res], axis=1)
+            for batch in batches:
+                for at in range(0, batch.num_rows, size):
+                    kept, sent = (batch.slice(at, size).columns[part] for part in (slice(len(keep)), slice(len(keep), None)))
+                    reqs = []
+                    for text, *image in zip(*(c.to_pylist() for c in sent), strict=True):
+                        imgs = (tuple(image),) if vision and image[0] is not None else ()
+                        reqs.append(Request(text or "", system, temperature, max_tokens, imgs))
+                    results = list(pool.map(lambda r: _call_one(clients, r, validate, vision), reqs))
+                    replies = [pa.array([r[name] for r in results], kind) for name, kind in REPLY_TYPES.items()]
+                    yield pa.RecordBatch.from_arrays([*kept, *replies], [*keep, *REPLY_TYPES])
 
-    return src.mapInPandas(run, out_schema)
+    return src.mapInArrow(run, out_schema)

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lustra.functions.matching import best_matching
-from lustra.model import reports, tasks
-from lustra.model.client import ModelCallError, Reply
+from lustra.model import calls, reports, tasks
+from lustra.model.client import ModelCallError, Reply, Request
 from lustra.model.service import Models, pack
 from lustra.plans import model_jobs, model_reports_jobs
 from lustra.streaming import jobs
@@ -208,3 +208,19 @@ def test_enrichment_upsert_calls_only_for_new_or_changed_texts(spark, tmp_path,
     changed = first.withColumn("review_text", F.when(F.col("review_id") == "R3", "bad broken").otherwise(F.col("review_text")))
     out = {r.review_id: r.sentiment_label for r in jobs.enrich_upsert(changed, target, ask, operations=["sentiment"]).collect()}
     assert len(prompts(notes)) == 3 and len(out) == 15 and out["R3"] == "negative" and out["R4"] == "positive"
+
+
+def test_replies_leave_a_batch_before_all_its_requests_are_sent(spark):
+    """Counts, in each reply, the requests whose prompts the worker still holds."""
+    import gc
+
+    class Counting:
+        provider, model, supports_vision = "test", "count", False
+
+        def complete(self, request):
+            held = sum(isinstance(o, Request) for o in gc.get_objects())
+            return Reply(str(held), 1, 1, "test", "count")
+
+    rows = spark.range(600).coalesce(1).selectExpr("id", "concat('prompt ', id) AS prompt")
+    out = calls.complete(rows, lambda: [Counting()], ["id"]).collect()
+    assert sorted(r.id for r in out) == list(range(600)) and max(int(r.reply) for r in out) < 200
