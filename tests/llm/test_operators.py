@@ -115,6 +115,17 @@ def test_toxicity(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, untrained).count() == 0 and 0 <= untrained.score(None) <= 1
 
 
+def test_toxicity_is_learnt_from_every_text(spark):
+    # Invented insults for the test.
+    rows = [(i, f"{i} went home {'grumbledork' if i % 2 else 'well'}", "en", i % 2) for i in range(10_000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    model = toxicity.learn_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    # One of four words is "went", so its share, with 0.1 added to each count, tells how many texts there were.
+    share = np.exp(float(model.usage[toxicity.word_codes(b"went")[0][0], 0]))
+    assert 0.1 * toxicity.BUCKETS * share / (1 - 4 * share) == pytest.approx(8000, rel=0.05)
+    assert model.score(b"went home grumbledork") > 0.5 > model.score(b"went home well")
+
+
 def test_near_duplicates(docs, nothing):
     def fingerprint(text):
         words = [w for w in re.split(f"[{SPACE}]+", (text or "").translate(LOWER)) if w]
