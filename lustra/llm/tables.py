@@ -46,6 +46,18 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(c.cast("string").cast("binary")) % folds
 
 
+@contextmanager
+def tidy_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that end in this block delete their shuffle files at once, not when Spark's driver next collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def save(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Write ``df`` to a new shared folder; the table read back, and the folder.
 

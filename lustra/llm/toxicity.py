@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lustra.llm.contamination import words
-from lustra.llm.tables import documents, fold, utf8
+from lustra.llm.tables import documents, fold, tidy_shuffles, utf8
 
 BUCKETS = 1 << 15
 STEM = 4
@@ -198,10 +198,10 @@ def _threshold(logits: np.ndarray, toxic: np.ndarray, others: np.ndarray) -> flo
 def _logits(shared):
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [word_codes(t) for t in utf8(batch.column(0))]
+            codes = [word_codes(t) for t in utf8(batch.column(1))]
             language = pa.array([shared.value.language(c) for c in codes], pa.int32())
             logit = np.floor(np.array([shared.value.logit(c) for c in codes], np.float64) * GRID) / GRID
-            yield pa.RecordBatch.from_arrays([language, pa.array(logit), batch.column(2)], ["language", "logit", "toxic"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), language, pa.array(logit)], ["doc_id", "language", "logit"])
 
     return judge
 
@@ -222,18 +222,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     # Some of the rarer label for each task, and about 4,000 texts a round.
     tasks = max(1, min(LEARNERS, sum(sizes.values()) // 20_000, min(sizes.values()) // 500))
 
-    def part(number: int) -> DataFrame:
+    def part(number: int) -> tuple[DataFrame, DataFrame]:
         here = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)) == number
-        texts = docs.where(here & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-        texts = texts.repartition(tasks, "doc_id") if number else texts
-        known = texts.join(labels.where(here), "doc_id")
-        return (known.sortWithinPartitions(F.xxhash64("doc_id"), "text", "toxic", "lang") if number else known).select("text", "lang", "toxic")
+        return docs.where(here & F.col("text").isNotNull()).select("doc_id", "text", "lang"), labels.where(here)
 
     usage: dict[str, np.ndarray] = {}
     for number in range(1, PARTS):
         learn = _learner(context.broadcast(model), 0.05 * (PARTS - number) / (PARTS - 1))
-        made = part(number).mapInArrow(learn, "lang string, place int, task int, numbers binary")
-        rows = made.groupBy("lang", "place").applyInArrow(_together, "lang string, place int, numbers binary").collect()
+        texts, known = part(number)
+        # A large join deals rows out anew, to more tasks than can learn well.
+        lessons = texts.repartition(tasks, "doc_id").join(known, "doc_id").coalesce(tasks).sortWithinPartitions(F.xxhash64("doc_id"), "text", "toxic", "lang")
+        made = lessons.select("text", "lang", "toxic").mapInArrow(learn, "lang string, place int, task int, numbers binary")
+        with tidy_shuffles(docs.sparkSession):
+            rows = made.groupBy("lang", "place").applyInArrow(_together, "lang string, place int, numbers binary").collect()
         changes = sorted((r["place"], r["numbers"]) for r in rows if r["lang"] is None)
         model.move(np.concatenate([np.frombuffer(n, np.float64) for _, n in changes]))
         for r in rows:
@@ -242,7 +243,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     model.languages = tuple(sorted(usage)) or ("",)
     counts = np.stack([usage[lang] for lang in model.languages], axis=1) if usage else np.full((BUCKETS, 1), 0.1)
     model.usage = np.log(counts / counts.sum(axis=0)).astype(np.float32)
-    found = part(0).mapInArrow(_logits(context.broadcast(model)), "language int, logit double, toxic int")
+    # Texts are judged where they are read; only their logits meet the labels.
+    texts, known = part(0)
+    judged = texts.select("doc_id", "text").mapInArrow(_logits(context.broadcast(model)), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, language int, logit double")
+    found = judged.join(known, "doc_id")
     found = found.groupBy("language", "logit").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("others")).orderBy("language", "logit").toPandas()
     model.thresholds = np.zeros(len(model.languages))
     for language, rows in found.groupby("language"):

@@ -126,6 +126,21 @@ def test_toxicity_is_learnt_from_every_text(spark):
     assert model.score(b"went home grumbledork") > 0.5 > model.score(b"went home well")
 
 
+def test_toxicity_is_learnt_alike_from_large_labels(spark):
+    # Invented insults for the test.
+    rows = [(i, f"{i} went home {'grumbledork' if i % 2 else 'well'}", "en", i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    small = toxicity.learn_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        large = toxicity.learn_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    finally:
+        spark.conf.set(key, before)
+    assert np.array_equal(small.weights(), large.weights()), "the join changes how many tasks learn"
+
+
 def test_near_duplicates(docs, nothing):
     def fingerprint(text):
         words = [w for w in re.split(f"[{SPACE}]+", (text or "").translate(LOWER)) if w]
