@@ -65,7 +65,8 @@ def save(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     lineage behind it.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with tidy_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
@@ -91,7 +92,8 @@ def dealt_out(df: DataFrame, key: str, purpose: str) -> Iterator[DataFrame]:
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     name = os.path.basename(path).replace("-", "_")
-    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).option("path", path).saveAsTable(name)
+    with tidy_shuffles(spark):
+        df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).option("path", path).saveAsTable(name)
     try:
         yield spark.table(name)
     finally:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
 
 from lustra.llm.overlap import overlapping_documents
+from lustra.llm.tables import save
 
 
 def plain_groups(rows, percent=85, shingle=4):
@@ -54,3 +56,18 @@ def test_repeated_rows_and_rows_without_an_id(spark):
     found = sorted(map(tuple, overlapping_documents(docs).collect()), key=str)
     assert found == sorted([(5, 2, 5), (5, 2, 5), (None, 2, 5), (2, 1, 2), (None, 0, None)], key=str)
     assert overlapping_documents(docs.limit(0)).count() == 0
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    before = shuffles()
+    table, _ = save(spark.range(1000).repartition(4, "id"), "test-tidy")
+    # Spark deletes them in the background.
+    end = time.monotonic() + 20
+    while (left := shuffles() - before) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left and table.count() == 1000
