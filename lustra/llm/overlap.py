@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lustra.llm.components import connected_components
-from lustra.llm.tables import dealt_out, documents, remove, save, utf8
+from lustra.llm.tables import dealt_out, documents, passing, remove, save, utf8
 from lustra.operators.relational import sized_broadcast
 
 #: So many of the most frequent shingles are told to all tasks, to be looked up last. This sets the speed, not the result.
@@ -204,13 +204,14 @@ def overlapping_documents(docs: DataFrame, shingle: int = 4, percent: int = 85)
     that are still apart are compared group by group.
     """
     spark, like = docs.sparkSession, Likeness(percent)
-    sets, _ = save(_sets(docs, shingle, like), "shingle-sets")
+    with passing(_sets(docs, shingle, like), "shingle-lists") as listed:
+        sets, _ = save(listed.drop("rarest"), "shingle-sets")
+        # Counting the ids, not the rows, leaves both sides of the join the same columns, so they are dealt out once.
+        rare = listed.where("rarest is not null").select("set_id", F.explode("rarest").alias("shingle")).repartition("shingle")
+        repeated = rare.groupBy("shingle").agg(F.count("set_id").alias("n")).where("n > 1").select("shingle")
+        seen, seen_path = save(rare.join(repeated, "shingle").distinct(), "rare-shingles")
     needs = F.greatest(F.lit(1), F.expr(f"(n * {percent} + 99) div 100 div 20"))
     distinct = sets.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.min("doc_id").alias("first_id")).withColumn("shared", needs)
-    # Counting the ids, not the rows, leaves both sides of the join the same columns, so they are dealt out once.
-    rare = sets.where("rarest is not null").select("set_id", F.explode("rarest").alias("shingle")).repartition("shingle")
-    repeated = rare.groupBy("shingle").agg(F.count("set_id").alias("n")).where("n > 1").select("shingle")
-    seen, seen_path = save(rare.join(repeated, "shingle").distinct(), "rare-shingles")
     # A set that shares too little with all others together is like none.
     hopeful = seen.groupBy("set_id").count().join(distinct, "set_id").where("count >= shared").select("set_id", "n", "shared", "first_id")
     hopeful, _ = save(hopeful, "open-sets")
@@ -219,7 +220,9 @@ def overlapping_documents(docs: DataFrame, shingle: int = 4, percent: int = 85)
     with dealt_out(_contents(docs, hopeful.select("first_id").distinct(), shingle), "set_id", "contents") as contents:
         first = table.groupBy("shingle").agg(F.min(F.struct("set_id", "n")).alias("first")).select("shingle", F.col("first.set_id").alias("group"), F.col("first.n").alias("size"))
         stars = table.join(first, "shingle").where(like.sizes_fit("n", "size", "size") & (F.col("set_id") != F.col("group"))).select("set_id", "group").distinct()
-        links, _ = save(_open_groups(stars, stars.select("group", F.col("group").alias("set_id")).distinct(), contents, like), "overlaps")
+        # Saved questions free the disk of the shuffles that found them before whole sets are shuffled.
+        with passing(stars, "star-questions") as stars:
+            links, _ = save(_open_groups(stars, stars.select("group", F.col("group").alias("set_id")).distinct(), contents, like), "overlaps")
 
         known = connected_components(links).withColumnRenamed("node", "set_id")
         home = table.join(first, "shingle").groupBy("set_id").agg(F.min("group").alias("home"))
@@ -234,8 +237,9 @@ def overlapping_documents(docs: DataFrame, shingle: int = 4, percent: int = 85)
         other = (F.col("own") != F.col("group")) | (F.col("sets") > 1)
         pairs = in_group.withColumnRenamed("group", "own").join(matrix, "shingle").where(apart & other & like.sizes_fit("n", "smallest", "largest"))
         asks = pairs.groupBy("set_id", "group").agg(F.count("*").alias("both"), F.first("shared").alias("shared")).where("both >= shared").select("set_id", "group")
-        more = _open_groups(asks, members.join(asks.select("group").distinct(), "group", "left_semi"), contents, like)
-        groups = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
+        with passing(asks, "group-questions") as asks:
+            more = _open_groups(asks, members.join(asks.select("group").distinct(), "group", "left_semi"), contents, like)
+            groups = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
     for path in (table_path, members_path):
         remove(spark, path)
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import time
+from pathlib import Path
 
 from lustra.llm.overlap import overlapping_documents
 from lustra.llm.tables import save
+from lustra.session import shared_dir
 
 
 def plain_groups(rows, percent=85, shingle=4):
@@ -71,3 +73,17 @@ def test_saved_tables_leave_no_shuffle_files(spark):
     while (left := shuffles() - before) and time.monotonic() < end:
         time.sleep(0.2)
     assert not left and table.count() == 1000
+
+
+def test_lists_of_shingles_do_not_stay_on_disk(spark):
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+
+    def size() -> int:
+        return sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+
+    rng, before = random.Random(4), size()
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(2000))) for i in range(100)], "doc_id long, text string")
+    found = overlapping_documents(docs)
+    # A fifth of the shingles of each text are looked up: 320 kB in all.
+    assert size() - before < 100_000
+    assert sorted(map(tuple, found.collect())) == [(i, 1997, i) for i in range(100)]
