@@ -135,6 +135,8 @@ class Models:
             hits = materialize(self.cache(spark).join(wanted, "key", "left_semi"), "model-hits")
             source = source.join(hits.select("key"), "key", "left_anti")
             self._log_hits(hits, task)
+        # Requests are small but slow to answer: dealt out by size, most would wait in one task.
+        source = source.repartition(spark.sparkContext.defaultParallelism, "key")
         made = calls.complete(source, self.clients, ["key"], prompt, system, temperature, max_tokens, images, media_types, validate, threads)
         rows = made.withColumns({"run": F.lit(self.run), "task": F.lit(task), "cache_hit": F.lit(False)})
         new = self._append(rows.select(*[c.split()[0] for c in CALL_COLUMNS.split(", ")]), "calls").drop("run", "task")

@@ -1,6 +1,7 @@
 """Summaries of many texts, by small clients whose replies are made up for the tests."""
 
 import json
+import threading
 from dataclasses import dataclass
 from functools import partial
 
@@ -67,3 +68,14 @@ def test_a_failing_job_does_not_stop_the_others(spark):
     for _ in range(2):
         rows = run_jobs(spark, {"first": (lambda: load(3), "job_rows"), "broken": (fail, "job_rows"), "last": (lambda: load(5), "job_rows")}).collect()
         assert [(r.job, r.status, r.rows_out) for r in rows] == [("first", "OK", 3), ("broken", "FAILED: no input", None), ("last", "OK", 5)]
+
+
+def test_jobs_with_tables_of_their_own_run_side_by_side(spark):
+    both = threading.Barrier(2)
+
+    def load(table):
+        both.wait(timeout=30)
+        spark.range(2).write.mode("overwrite").saveAsTable(table)
+
+    rows = run_jobs(spark, {t: (lambda t=t: load(t), t) for t in ("side_a", "side_b")}).collect()
+    assert [(r.job, r.status, r.rows_out) for r in rows] == [("side_a", "OK", 2), ("side_b", "OK", 2)]

@@ -102,6 +102,13 @@ def test_requests_are_paid_for_once_and_logged_once_per_run(spark, tmp_path, not
     assert sorted(log) == [(False, False, 0.25, 10, "noting")] * 3 + [(True, True, 0.0, 10, "noting")] * 3
 
 
+def test_requests_are_spread_over_tasks(spark, tmp_path, notes):
+    req = spark.createDataFrame([(i, f"prompt {i}") for i in range(60)], "id long, prompt string")
+    assert models(tmp_path, Noting(str(notes))).ask(req, ["id"], "text").where("reply like 'ok:%'").count() == 60
+    # Each task that has requests writes a file.
+    assert len(list((tmp_path / "models" / "calls").rglob("part-*.parquet"))) == spark.sparkContext.defaultParallelism
+
+
 def test_call_log_of_two_runs(spark, tmp_path, notes):
     spark.createDataFrame([("R1", "fine"), ("R2", "fine"), ("R3", "fine "), ("R4", None), ("R5", " ")], "review_id string, review_text string").write.parquet(str(tmp_path / "reviews.parquet"))
     rows = model_jobs.model_call_log(spark, str(tmp_path), models(tmp_path, Noting(str(notes)))).collect()
