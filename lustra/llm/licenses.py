@@ -120,6 +120,30 @@ def _telling(vector: dict[str, float], least: float) -> set[str]:
     return chosen
 
 
+def _weighed(pieces: DataFrame, weights: dict[str, float], other: float) -> DataFrame:
+    """Each piece's distinct words with their ``count`` and ``weight``, counted within its row; ``piece`` becomes a hash."""
+    by_weight: dict[float, list[str]] = {}
+    for word, weight in weights.items():
+        by_weight.setdefault(weight, []).append(word)
+
+    def weight_of(word: Column) -> Column:
+        return F.coalesce(*(F.when(word.isin(words), F.lit(weight)) for weight, words in by_weight.items()), F.lit(other))
+
+    # In sorted words, a word's count is the distance from its start to the next word's.
+    ordered = pieces.select("path", F.md5("piece").alias("piece"), F.sort_array("words").alias("words"))
+    starts = F.filter(
+        F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("start"))),
+        lambda s: ~s["word"].eqNullSafe(F.get("words", s["start"] - 1)))
+    counted = ordered.select("path", "piece", F.size("words").alias("end"), starts.alias("starts"))
+    return counted.select("path", "piece", F.transform("starts", lambda s, i: F.struct(
+        s["word"].alias("word"), (F.coalesce(F.get("starts", i + 1)["start"], "end") - s["start"]).alias("count"), weight_of(s["word"]).alias("weight"))).alias("words"))
+
+
+def _squares(words: Column) -> Column:
+    """The squared length of a vector of weighed words."""
+    return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.pow(w["count"] * w["weight"], F.lit(2)))
+
+
 def stated_licenses(files: DataFrame, least: float = 0.7) -> DataFrame:
     """The licence that a piece of each file states best: ``path``, ``license``, ``similarity``.
 
@@ -143,7 +167,6 @@ def stated_licenses(files: DataFrame, least: float = 0.7) -> DataFrame:
     for _, words in statements:
         length = math.sqrt(sum((n * weights[w]) ** 2 for w, n in words.items()))
         vectors.append({w: n * weights[w] / length for w, n in words.items()})
-    known = F.broadcast(spark.createDataFrame(sorted(weights.items()), "word string, weight double"))
     stated = F.broadcast(spark.createDataFrame(
         [(i, name, w, x) for i, ((name, _), vector) in enumerate(zip(statements, vectors, strict=True)) for w, x in vector.items()], "statement int, license string, word string, share double"))
     telling = F.array(*map(F.lit, sorted(set().union(*(_telling(v, least) for v in vectors[: len(anywhere)])))))
@@ -153,10 +176,13 @@ def stated_licenses(files: DataFrame, least: float = 0.7) -> DataFrame:
     likely = files.where("path is not null").where(whole | F.arrays_overlap(_words(F.col("text")), telling))
     pieces = likely.select("path", F.explode(_pieces(F.col("text"))).alias("piece")).select("path", "piece", _words(F.col("piece")).alias("words")).where(F.arrays_overlap("words", telling))
     pieces = pieces.unionByName(likely.where(whole).select("path", F.col("text").alias("piece"), _words(F.col("text")).alias("words")))
-    words = pieces.select("path", F.md5("piece").alias("piece"), F.explode("words").alias("word")).groupBy("path", "piece", "word").count().join(known, "word", "left")
-    words = words.select("path", "piece", "word", (F.col("count") * F.coalesce("weight", F.lit(other))).alias("own"))
-    sized = words.groupBy("path", "piece").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("size"), F.collect_list(F.struct("word", "own")).alias("of"))
-    alike = sized.select("path", "piece", "size", F.explode("of").alias("of")).select("path", "piece", "size", "of.*").join(stated, "word")
+    # Only words of some statement can be shared with one, so a piece that is mostly other words is like none.
+    words = _weighed(pieces, weights, other).withColumn("size", F.sqrt(_squares(F.col("words"))))
+    shared = F.filter("words", lambda w: w["weight"] < other)
+    plausible = F.sqrt(_squares(shared)) >= F.col("size") * (least - 1e-6)
+    # Copies of a file have equal pieces, of which one counts.
+    words = words.select("path", "piece", "size", F.when(plausible, shared).alias("shared")).groupBy("path", "piece").agg(F.first("size").alias("size"), F.first("shared").alias("shared"))
+    alike = words.select("path", "piece", "size", F.explode("shared").alias("of")).select("path", "piece", "size", "of.word", (F.col("of.count") * F.col("of.weight")).alias("own")).join(stated, "word")
     alike = alike.groupBy("path", "piece", "statement", "license").agg(F.round(F.sum(F.col("own") * F.col("share")) / F.first("size"), 6).alias("similarity"))
     return (
         alike.where(F.col("similarity") >= least).groupBy("path").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "license")).alias("best"))

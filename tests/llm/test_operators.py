@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import textwrap
+import time
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -234,6 +235,21 @@ def test_licence_texts_and_headers(spark):
     assert found == {path: name for path, (name, _) in files.items() if name}
 
 
+def test_licence_of_a_long_file_without_paragraphs(spark):
+    # Made-up code: one paragraph of 120,000 words, a few of them usual in licences. The time for it must not grow with its square.
+    code = "".join(f"value_{i % 9000} = read(the_table, {i})\n" for i in range(20000))
+    rows = [("a.py", code), ("b.py", "# Released under the MIT License.\n" + code)]
+    began = time.monotonic()
+    found = {r.path: r.license for r in licenses.stated_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {"b.py": "MIT"} and time.monotonic() - began < 60
+
+
+def test_copies_of_a_file_are_as_similar_as_one(spark):
+    text = "# This tool is released under the MIT License.\nprint(1)"
+    once, thrice = (licenses.stated_licenses(spark.createDataFrame([("a.py", text)] * n, "path string, text string")).collect() for n in (1, 3))
+    assert len(once) == 1 and once == thrice and once[0].similarity < 1
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
